@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import cleanse, history, marks, marts
-from strata.session import prepare
+from strata.operators import cleanse, health, history, marks, marts, quality
+from strata.session import prepare, run_dir
 
 # The moment the packaged reports describe (UTC): the close of the feed's period.
 REPORT_AS_OF = "2026-10-01 00:00:00"
@@ -234,3 +234,82 @@ def watermark_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     bounds = marks.batch_bounds(_bronze(spark, tables_dir), current)
     return marks.watermark_upsert(current, bounds, REPORT_AS_OF)
 
+
+
+# --- Quality -------------------------------------------------------------------
+
+
+def _rule_tables(spark, tables_dir) -> dict:
+    """Tables quality rules and freshness limits may name, by name."""
+    versions = _versions(spark, tables_dir)
+    return {
+        "order_versions": versions,
+        "bronze_orders": _bronze(spark, tables_dir),
+        "gold_orders_daily": marts.daily_orders(history.current_rows(versions), REPORT_AS_OF),
+    }
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At most 1% of current versions lack a user id."""
+    return quality.check_not_null(_current(spark, tables_dir), "user_id", 0.01, "order_versions")
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No order id occurs twice among current versions."""
+    return quality.check_unique(_current(spark, tables_dir), "order_id", "order_versions")
+
+
+def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current amounts lie within 0 and 1,000,000."""
+    return quality.check_range(_current(spark, tables_dir), "amount", 0.0, 1_000_000.0, "order_versions")
+
+
+def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze received rows within the last 24 hours."""
+    return quality.check_freshness(
+        _bronze(spark, tables_dir), "_bronze_ingestion_time", 24.0, REPORT_AS_OF, "bronze_orders"
+    )
+
+
+def quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configured rule, logged to quality_check_results; returns this run's results.
+
+    The packaged job reports failures as rows; ``quality.run_suite`` with
+    ``raise_on_failure=True`` (the default) fails the run after logging.
+    """
+    rules = quality.rules_from_table(read_table(prepare(spark), tables_dir, "quality_rules"))
+    path = f"{run_dir(spark, 'quality')}/quality_check_results"
+    saved = quality.run_suite(rules, _rule_tables(spark, tables_dir), path, REPORT_AS_OF, raise_on_failure=False)
+    return saved.select("rule_id", "check_name", "table_name", "layer", "passed", "message", "checked_at")
+
+
+# --- Health --------------------------------------------------------------------
+
+
+def ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of each Bronze source, appended to bronze_ingestion_metrics."""
+    rows = health.ingestion_metrics(_bronze(spark, tables_dir), REPORT_AS_OF)
+    return health.append_log(rows, f"{run_dir(spark, 'metrics')}/bronze_ingestion_metrics")
+
+
+def history_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the whole order history, appended to silver_quality_metrics."""
+    rows = health.history_metrics(_versions(spark, tables_dir), REPORT_AS_OF)
+    return health.append_log(rows, f"{run_dir(spark, 'metrics')}/silver_quality_metrics")
+
+
+def freshness_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each table of the freshness list against its age limit."""
+    slas = read_table(prepare(spark), tables_dir, "freshness_slas")
+    return health.freshness_sla(slas, _rule_tables(spark, tables_dir), REPORT_AS_OF)
+
+
+def processing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes between each source's newest Bronze row and its mark."""
+    return health.processing_lag(_bronze(spark, tables_dir), read_table(spark, tables_dir, "ingest_marks"))
+
+
+def health_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freshness and lag measurements appended to pipeline_metrics; never fails on a status."""
+    report = health.health_report(freshness_sla(spark, tables_dir), processing_lag(spark, tables_dir), REPORT_AS_OF)
+    return health.append_log(report, f"{run_dir(spark, 'monitor')}/pipeline_metrics")

@@ -20,7 +20,11 @@ PIPELINE_CONF = {
 
 def build_session(app_name: str = "strata", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or get a session with the pipeline's settings (the UI stays off)."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for k, v in {**PIPELINE_CONF, **(conf or {})}.items():
