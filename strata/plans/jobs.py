@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cleanse, health, history, marks, marts, quality
+from strata.sources import api, files, kafka
 from strata.session import prepare, run_dir
 
 # The moment the packaged reports describe (UTC): the close of the feed's period.
@@ -313,3 +314,129 @@ def health_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Freshness and lag measurements appended to pipeline_metrics; never fails on a status."""
     report = health.health_report(freshness_sla(spark, tables_dir), processing_lag(spark, tables_dir), REPORT_AS_OF)
     return health.append_log(report, f"{run_dir(spark, 'monitor')}/pipeline_metrics")
+
+
+# --- Order messages ------------------------------------------------------------
+
+
+def _messages(spark, tables_dir):
+    return read_table(prepare(spark), tables_dir, "order_messages")
+
+
+def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order message decoded into typed fields, with the reason when it cannot be."""
+    return kafka.decode_messages(_messages(spark, tables_dir)).select(*kafka.DECODED_COLUMNS)
+
+
+def ingest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages stamped with Bronze lineage at the reporting moment."""
+    decoded = kafka.decode_messages(_messages(spark, tables_dir)).select(*kafka.DECODED_COLUMNS)
+    return kafka.stamp_lineage(decoded, REPORT_AS_OF)
+
+
+def order_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kafka-sourced Bronze rows published as topic records; returns the records written."""
+    rows = _bronze(spark, tables_dir).filter("_source_system = 'kafka'")
+    records = kafka.encode_orders(rows, REPORT_AS_OF)
+    path = f"{run_dir(spark, 'publish')}/order-stream"
+    records.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def messages_in_offset_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order topic in delivery order."""
+    return kafka.messages_in_offset_order(_messages(spark, tables_dir))
+
+
+def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range, gaps and repeats per topic partition."""
+    return kafka.partition_offset_ranges(_messages(spark, tables_dir))
+
+
+def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads delivered at more than one topic position."""
+    return kafka.redelivered_messages(_messages(spark, tables_dir))
+
+
+def undecodable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters written to their own table; returns the table read back."""
+    path = f"{run_dir(spark, 'dead_letters')}/order_dead_letters"
+    kafka.undecodable_messages(_messages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- Landing files -------------------------------------------------------------
+
+
+def _landing(spark, tables_dir):
+    return read_table(prepare(spark), tables_dir, "landing_files")
+
+
+def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files grouped by header line."""
+    return files.header_drift(_landing(spark, tables_dir))
+
+
+def file_schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column seen in a landing-file header, its type and first appearance."""
+    return files.schema_evolution(_landing(spark, tables_dir))
+
+
+def file_rescued_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV lines whose values did not fit the Bronze file schema."""
+    return files.rescued_lines(_landing(spark, tables_dir))
+
+
+# --- REST responses ------------------------------------------------------------
+
+
+def _responses(spark, tables_dir):
+    return read_table(prepare(spark), tables_dir, "api_responses")
+
+
+def api_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recorded request classified as success or one failure kind."""
+    return api.request_outcomes(_responses(spark, tables_dir)).select(
+        "request_id", "endpoint", "method", "attempts", "final_status", "outcome", "order_rows"
+    )
+
+
+def api_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows of every successful response body."""
+    ok = api.request_outcomes(_responses(spark, tables_dir)).filter("outcome = 'success'")
+    return api.unwrap_bodies(ok.select("response_id", "body")).select(
+        "response_id", "element_index", *api.ORDER_MEMBERS, "_rescued_data"
+    )
+
+
+def api_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows of successful responses landed in the Bronze API table, read back.
+
+    The packaged job reports failed requests through ``api_request_outcomes``
+    instead of failing; ``api.land_api_responses`` fails the run by default.
+    """
+    target = f"{run_dir(spark, 'api')}/bronze_orders_api"
+    landed = api.land_api_responses(_responses(spark, tables_dir), target, raise_on_failure=False)
+    return landed.select(
+        "response_id", "element_index", *api.ORDER_MEMBERS, "_rescued_data", "_api_source",
+        "_api_ingestion_timestamp", "_load_id", "_source_system", "_bronze_ingestion_time",
+        "_bronze_ingestion_date", "_processing_timestamp",
+    )
+
+
+def append_evolving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API order rows appended in fetch order to one table whose columns grow."""
+    target = f"{run_dir(spark, 'evolving')}/bronze_orders_api"
+    out = api.append_evolving(_responses(spark, tables_dir), target)
+    cols = ["response_id", "element_index", "order_id", "user_id", "amount", "order_date", "status"]
+    return out.select(*cols, *[c for c in out.columns if c not in cols])
+
+
+def api_poll_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-poll the recorded requests from executors through the retrying poller.
+
+    Requests are answered from their recorded attempts, so the run exercises
+    the executor-side poller, its retries and refusals without a network.
+    """
+    requests = api.recorded_requests(_responses(spark, tables_dir))
+    return api.poll_endpoints(requests, api.replay_transport, sleep=api.no_sleep)

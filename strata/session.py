@@ -35,6 +35,8 @@ def build_session(app_name: str = "strata", master: str | None = None, conf: dic
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session settings that change results (the time zone)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # JSON objects repeating a member are valid JSON; the last value wins.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
