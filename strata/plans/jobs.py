@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cleanse, health, history, marks, marts, quality
-from strata.sources import api, files, kafka
+from strata.plans import gold, silver
+from strata.sources import api, files, kafka, tables
+from strata.streaming import landing, silver_stream
 from strata.session import prepare, run_dir
 
 # The moment the packaged reports describe (UTC): the close of the feed's period.
@@ -440,3 +442,118 @@ def api_poll_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     requests = api.recorded_requests(_responses(spark, tables_dir))
     return api.poll_endpoints(requests, api.replay_transport, sleep=api.no_sleep)
+
+
+# --- Layer tables, Gold refresh and views ---------------------------------------
+
+
+def setup_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the layer databases and tables if absent; lists what exists."""
+    return tables.create_layer_tables(prepare(spark), run_dir(spark, "layers"))
+
+
+def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh Gold from current history and publish the views; rows per written table."""
+    store = gold.refresh_gold(spark, _versions(spark, tables_dir), run_dir(spark, "gold"), REPORT_AS_OF)
+    gold.publish_views(store)
+    return gold.gold_table_counts(store)
+
+
+def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily Gold table written twice; the second write replaces the first."""
+    store = tables.VersionedTables(prepare(spark), run_dir(spark, "gold"))
+    daily = marts.daily_orders(_current(spark, tables_dir), REPORT_AS_OF)
+    for _ in range(2):
+        store.replace({"gold_orders_daily": daily}, gold.GOLD_PARTITIONS)
+    return store.read("gold_orders_daily").select(*daily.columns)
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three views published over freshly refreshed Gold tables; rows per view."""
+    store = gold.refresh_gold(spark, _versions(spark, tables_dir), run_dir(spark, "gold"), REPORT_AS_OF)
+    gold.publish_views(store)
+    return gold.view_counts(spark)
+
+
+# --- Silver loads ----------------------------------------------------------------
+
+
+def _silver_load(spark, tables_dir, sources) -> DataFrame:
+    store = silver.SilverStore(prepare(spark), run_dir(spark, "silver"))
+    return silver.load_sources(
+        _bronze(spark, tables_dir),
+        store,
+        sources,
+        _versions(spark, tables_dir),
+        read_table(spark, tables_dir, "ingest_marks"),
+        REPORT_AS_OF,
+    )
+
+
+def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One incremental Silver load of the Kafka source; returns the new history."""
+    return _silver_load(spark, tables_dir, ["bronze_orders_kafka"])
+
+
+def silver_from_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One Silver load over all three Bronze sources, each from its own mark."""
+    return _silver_load(spark, tables_dir, list(marks.SOURCE_SYSTEMS))
+
+
+def bronze_to_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze streamed into the history micro-batch by micro-batch; the final current versions."""
+    spark = prepare(spark)
+    root = run_dir(spark, "silver_stream")
+    bronze = _bronze(spark, tables_dir)
+    stream = (
+        spark.readStream.schema(bronze.schema)
+        .option("pathGlobFilter", "bronze_orders.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(tables_dir)
+    )
+    store = silver_stream.StreamHistory(spark, root)
+    q = silver_stream.keep_silver_current(stream, store, _versions(spark, tables_dir), f"{root}/_checkpoint")
+    landing.drain(q)
+    return silver_stream.current_versions(store.read("history", _versions(spark, tables_dir)))
+
+
+# --- Bronze landings -------------------------------------------------------------
+
+
+def _land_topic(spark, tables_dir, continuous: bool) -> DataFrame:
+    spark = prepare(spark)
+    root = run_dir(spark, "topic")
+    target, checkpoint = f"{root}/bronze_orders_kafka", f"{root}/_checkpoints/bronze_orders_kafka"
+    messages = landing.read_topic(spark, path=tables_dir, file_name="order_messages.parquet")
+    if continuous:
+        q = landing.land_topic(messages, target, checkpoint, continuous=True)
+        q.processAllAvailable()
+        q.stop()
+    else:
+        for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
+            landing.drain(landing.land_topic(messages, target, checkpoint))
+    return spark.read.parquet(target).select(*landing.TOPIC_BRONZE_COLUMNS)
+
+
+def kafka_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order topic drained into the Kafka Bronze table (twice: the rerun adds nothing)."""
+    return _land_topic(spark, tables_dir, continuous=False)
+
+
+def kafka_to_bronze_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order topic landed by an always-on stream, stopped once it has caught up."""
+    return _land_topic(spark, tables_dir, continuous=True)
+
+
+def files_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files loaded into the Bronze file table, twice: the rerun adds nothing."""
+    root = run_dir(prepare(spark), "files")
+    target = f"{root}/bronze_orders_files"
+    files_df = _landing(spark, tables_dir)
+    for _ in range(2):
+        out = landing.land_files_once(spark, files_df, target, f"{root}/_schema")
+    cols = ["order_id", "user_id", "amount", "order_date", "status"]
+    extra = [c for c in out.columns if c not in cols and not c.startswith("_")]
+    lineage = ["_rescued_data", "_file_path", "_bronze_ingestion_time", "_bronze_ingestion_date",
+               "_source_system", "_processing_timestamp", "_load_id"]
+    return out.select(*cols, *extra, *lineage)
