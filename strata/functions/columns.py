@@ -100,7 +100,7 @@ def money_avg(c: Column | str) -> Column:
     """Aggregate: mean of the non-null amounts on exact cents, rounded half away."""
     c = col_of(c)
     special = _special_sum(c)
-    exact = round_ratio(F.sum(cents(c)), F.count(cents(c)))
+    exact = round_ratio(F.sum(cents(c)), F.count(cents(c)) * 100)
     return F.when(special.isNotNull(), special).otherwise(exact)
 
 
