@@ -48,23 +48,37 @@ def header_columns(content: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
-    """CSV fields of one line, quotes removed; empty fields become null."""
-    parts = F.split(line, _FIELD_SPLIT, -1)
-    return F.transform(parts, lambda x: F.when(_unquote(x) != "", _unquote(x)))
+    """CSV fields of one line, quotes removed; empty fields become null.
+
+    Lines without a double quote (nearly all) take a plain split; only quoted
+    lines pay for the quote-aware pattern.
+    """
+    parts = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(line, _FIELD_SPLIT, -1))
+    return F.transform(F.transform(parts, _unquote), lambda x: F.nullif(x, F.lit("")))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty data line: path, line number (header is 1), header, fields."""
-    exploded = files.select(
+    # Decode each file and take its header once, before the explode; otherwise
+    # the header would be recomputed from the whole content for every line.
+    decoded = files.select(
         "path",
         "modificationTime",
-        header_columns(F.col("content")).alias("_header"),
-        F.posexplode(F.split(_text(F.col("content")), "\n", -1)).alias("_pos", "_line"),
+        _text(F.col("content")).alias("_text"),
+    ).select(
+        "path",
+        "modificationTime",
+        F.split(F.regexp_replace(F.substring_index("_text", "\n", 1), "\r$", ""), ",", -1).alias("_header"),
+        F.split("_text", "\n", -1).alias("_lines"),
+    )
+    exploded = decoded.select(
+        "path", "modificationTime", "_header", F.posexplode("_lines").alias("_pos", "_line")
     )
     line = F.regexp_replace(F.col("_line"), "\r$", "")
     return exploded.filter((F.col("_pos") >= 1) & (line != "")).select(
