@@ -27,9 +27,13 @@ def utc_text(as_of) -> str | None:
     if isinstance(as_of, dt.date):
         return f"{as_of.isoformat()}T00:00:00+00:00"
     text = str(as_of).strip()
-    if not _ZONE.search(text):
-        text = text.replace(" ", "T", 1) + "+00:00"
-    return text
+    try:
+        parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return text if _ZONE.search(text) else text + "+00:00"
+    if parsed.tzinfo is None:
+        parsed = parsed.replace(tzinfo=dt.timezone.utc)
+    return parsed.astimezone(dt.timezone.utc).isoformat()
 
 
 def as_timestamp(as_of=None) -> Column:
