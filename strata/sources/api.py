@@ -299,6 +299,9 @@ def urllib_transport(timeout: float = TIMEOUT_SECONDS) -> Transport:
 def replay_transport() -> Transport:
     """Answer each request from its recorded attempts (``_recorded``), in order.
 
+    When the recorded attempts are used up the transport answers ``None`` and
+    the poller stops, as the original run did.
+
     Re-polling a recorded log through the same retry logic reproduces it, which
     lets a backfill or a test exercise the poller without a network.
     """
@@ -306,7 +309,7 @@ def replay_transport() -> Transport:
     def send(req: dict):
         queue = req.setdefault("_queue", list(req.get("_recorded") or []))
         if not queue:
-            return None, None, None
+            return None
         a = queue.pop(0)
         return a["status_code"], a["content_type"], a["body"]
 
@@ -328,7 +331,10 @@ def _poll_one(req: dict, send: Transport, sleep: Callable[[float], None]) -> lis
     for attempt in range(1, MAX_RETRIES + 2):
         started = time.monotonic()
         at = pd.Timestamp.now(tz="UTC")
-        status, ctype, body = send(req)
+        answer = send(req)
+        if answer is None:  # a replay whose recorded attempts are used up
+            break
+        status, ctype, body = answer
         rows.append({**base, "attempt": attempt, "requested_at": at, "status_code": status,
                      "content_type": ctype, "body": body,
                      "elapsed_ms": int((time.monotonic() - started) * 1000)})

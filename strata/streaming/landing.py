@@ -41,6 +41,9 @@ TOPIC_BRONZE_COLUMNS = (
 
 DEFAULT_INTERVAL = "30 seconds"
 
+# Rows of the binaryFile source: one per file.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_topic(
     spark: SparkSession,
@@ -116,6 +119,7 @@ def read_landing_folder(spark: SparkSession, landing_dir: str, glob: str = "*.cs
     """New files of the landing folder (recursively) as ``binaryFile`` rows."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
     )
