@@ -77,52 +77,50 @@ def scd2_merge(
     One instant, ``effective_at``, closes the old and opens the new version, so
     versions meet without gap or overlap, and replaying a batch changes nothing.
 
-    Plan: the latest current version per key comes from a partial aggregation
-    (a hot key shrinks map-side), the batch is classified by a key-to-key join,
-    and history meets only the *changed* keys in a second join. Rows whose key
-    has a null part can never match a batch key, so they bypass both joins
-    instead of piling into one shuffle partition.
+    Plan: history and batch rows are united and shuffled once by key; one
+    window per key sees both the key's latest current version and its batch
+    row, and each row decides locally whether it is closed, kept or opened.
+    There is no join, so nothing is computed twice. Rows whose key has a null
+    part can never match a batch key, so they bypass the shuffle instead of
+    piling into one partition.
     """
     eff = as_timestamp(effective_at)
     keys = list(keys)
     tracked = list(tracked)
+    cols = list(HISTORY_COLUMNS)
+    matchable = history.filter(_key_not_null(keys))
+    unmatchable = history.filter(~_key_not_null(keys))
 
-    latest_current = (
-        current_rows(history)
-        .filter(_key_not_null(keys))
-        .groupBy(*keys)
-        .agg(F.max(F.struct("valid_from", *tracked)).alias("_latest"))
-        .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in tracked], F.lit(True).alias("_has_current"))
-    )
-    classified = batch.alias("b").join(latest_current.alias("c"), keys, "left")
-    has_current = F.col("c._has_current").isNotNull()
-    changed = has_current & _differs("b", "c", tracked)
-    opening = classified.filter(~has_current | changed)
-
-    new_versions = opening.select(
-        *[F.col(k) for k in keys],
-        *[F.col(f"b.{c}").alias(c) for c in batch.columns if c not in keys],
-    ).select(
-        *[F.col(c) for c in HISTORY_COLUMNS if c not in ("valid_from", "valid_to", "is_current", "_silver_processing_time")],
+    hist_rows = matchable.select(*cols, F.lit(False).alias("_is_batch"))
+    opened = batch.select(
+        *[F.col(c) for c in cols if c not in ("valid_from", "valid_to", "is_current", "_silver_processing_time")],
         eff.alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("is_current"),
         eff.alias("_silver_processing_time"),
-    )
+    ).select(*cols, F.lit(True).alias("_is_batch"))
 
-    closing_keys = classified.filter(changed).select(*keys).withColumn("_close", F.lit(True))
-    matchable = history.filter(_key_not_null(keys))
-    unmatchable = history.filter(~_key_not_null(keys))
-    joined = matchable.join(closing_keys, keys, "left")
-    close = F.coalesce(F.col("_close"), F.lit(False)) & (F.col("is_current") == F.lit(True))
-    kept = joined.withColumns(
+    per_key = Window.partitionBy(*keys)
+    is_current = F.col("is_current") == F.lit(True)
+    latest = F.max(F.when(~F.col("_is_batch") & is_current, F.struct("valid_from", *tracked))).over(per_key)
+    incoming = F.max(F.when(F.col("_is_batch"), F.struct(*tracked))).over(per_key)
+    both = hist_rows.unionByName(opened).withColumns({"_latest": latest, "_incoming": incoming})
+
+    has_current = F.col("_latest").isNotNull()
+    has_batch = F.col("_incoming").isNotNull()
+    differs = F.lit(False)
+    for c in tracked:
+        differs = differs | ~F.col(f"_latest.{c}").eqNullSafe(F.col(f"_incoming.{c}"))
+    changed = has_batch & has_current & differs
+    close = ~F.col("_is_batch") & changed & is_current
+    keep = ~F.col("_is_batch") | ~has_current | changed
+    merged = both.filter(keep).withColumns(
         {
             "valid_to": F.when(close, eff).otherwise(F.col("valid_to")),
             "is_current": F.when(close, F.lit(False)).otherwise(F.col("is_current")),
         }
-    ).drop("_close")
-    cols = list(HISTORY_COLUMNS)
-    return kept.select(*cols).unionByName(unmatchable.select(*cols)).unionByName(new_versions.select(*cols))
+    )
+    return merged.select(*cols).unionByName(unmatchable.select(*cols))
 
 
 def merge_outcomes(history: DataFrame, batch: DataFrame, keys: Sequence[str] = ORDER_KEY,
