@@ -5,7 +5,7 @@ whole input into a single partition. Here the value range is cut into buckets
 at approximate quantiles; each bucket is ranked in its own task, and the rows
 of all higher buckets are added as an offset. Equal values always fall in the
 same bucket, so ties keep one rank and the ranks are exact. The only values
-that reach the driver are the bucket bounds (``buckets - 1`` numbers).
+that reach the driver are the bucket bounds and sizes (one number per bucket).
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 
 def _bucket_of(value, bounds: list[float]):
     # Number of bounds above the value: 0 for the highest values.
@@ -31,33 +33,37 @@ def rank_descending(
 ) -> DataFrame:
     """Add ``out`` = 1 + the number of rows with a strictly greater ``value``.
 
-    Null values are not ranked (``out`` is null for them).
+    Null values are not ranked (``out`` is null for them). The input is
+    checkpointed once to the session's shared checkpoint folder, so the
+    quantile pass, the bucket sizes and the ranking read it instead of
+    recomputing it; only ``buckets - 1`` bounds and ``buckets`` sizes reach the
+    driver.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, int(buckets))
+    base = df.checkpoint(eager=True)
     v = F.col(value)
     bounds: list[float] = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        row = df.filter(v.isNotNull()).select(F.percentile_approx(v, probs, accuracy).alias("b")).first()
+        row = base.filter(v.isNotNull()).select(F.percentile_approx(v, probs, accuracy).alias("b")).first()
         if row is not None and row["b"] is not None:
             bounds = sorted({float(x) for x in row["b"] if x is not None})
-    keyed = df.withColumn("_bucket", F.when(v.isNotNull(), _bucket_of(v, bounds)))
-    sizes = keyed.filter(F.col("_bucket").isNotNull()).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    keyed = base.withColumn("_bucket", F.when(v.isNotNull(), _bucket_of(v, bounds)))
+    sizes = {
+        r["_bucket"]: r["n"]
+        for r in keyed.filter(F.col("_bucket").isNotNull()).groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    offsets, running = [], 0
+    for b in sorted(sizes):
+        offsets.extend([F.lit(b), F.lit(running)])
+        running += sizes[b]
+    offset = F.element_at(F.create_map(*offsets), F.col("_bucket")) if offsets else F.lit(None).cast("long")
     local = F.rank().over(Window.partitionBy("_bucket").orderBy(v.desc()))
-    ranked = keyed.withColumn("_local", F.when(v.isNotNull(), local))
-    # One row per bucket: bounded by ``buckets``, so broadcasting it is safe.
     return (
-        ranked.join(F.broadcast(offsets), "_bucket", "left")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_offset", "_local")
+        keyed.withColumn(out, F.when(v.isNotNull(), (offset + local).cast("long")))
+        .drop("_bucket")
     )

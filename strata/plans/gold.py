@@ -21,7 +21,9 @@ VIEW_NAMES = ("v_daily_orders", "v_top_customers", "v_hourly_trends")
 
 def refresh_gold(spark: SparkSession, order_history: DataFrame, root: str, as_of=None) -> VersionedTables:
     """Recompute and replace the Gold tables from current history; returns the store."""
-    current = history.current_rows(order_history).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the columns the three marts read are kept, which keeps the cache small.
+    needed = ["order_date", "user_id", "status", "amount", "order_timestamp"]
+    current = history.current_rows(order_history).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store = VersionedTables(spark, root)
         store.replace(

@@ -32,9 +32,19 @@ def build_session(app_name: str = "strata", master: str | None = None, conf: dic
     return builder.getOrCreate()
 
 
+# Runtime settings the jobs rely on for skew and small-shuffle handling.
+RUNTIME_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session settings that change results (the time zone)."""
+    """Pin the session settings that change results (the time zone) or the plan's resilience."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for k, v in RUNTIME_CONF.items():
+        spark.conf.set(k, v)
     # JSON objects repeating a member are valid JSON; the last value wins.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
