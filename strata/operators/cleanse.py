@@ -120,7 +120,7 @@ def quarantine_records(validated: DataFrame, as_of=None) -> DataFrame:
     and the quarantine time.
     """
     return invalid_rows(validated).select(
-        F.to_json(F.col("_original")).alias("original_data"),
+        F.to_json(F.col("_original"), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}).alias("original_data"),
         F.col("reason").alias("error_message"),
         F.lit("validation_error").alias("error_type"),
         F.coalesce(F.col("_load_id"), F.lit("unknown")).alias("bronze_load_id"),
