@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import money_avg, money_sum, round_money, round_ratio
+from strata.functions.columns import cents, is_finite, money_avg, money_sum, round_money, round_ratio
 from strata.operators.ranking import rank_descending
 from strata.plans.clock import as_date, as_timestamp
 
@@ -236,3 +236,58 @@ def approx_ingestion_profile(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("record_count"),
         F.approx_count_distinct("order_id", rsd).alias("approx_unique_orders"),
     )
+
+
+def revenue_by_source(deduped: DataFrame) -> DataFrame:
+    """Orders and completed revenue per Bronze source and order date.
+
+    Runs on rows deduplicated across all sources, so an order delivered by two
+    sources counts once, for the source whose row was kept.
+    """
+    return deduped.groupBy("_source_system", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("status") == COMPLETED).alias("completed_orders"),
+        F.coalesce(money_sum(_completed("amount")), F.lit(0.0)).alias("completed_revenue"),
+    )
+
+
+def customer_cohorts(current: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    Per cohort month and order month: customers with an order that month,
+    their orders and completed revenue. Rows are first reduced to one per
+    customer and month (map-side combined, so a customer with a large share of
+    orders shrinks to a few rows per task) before the per-customer window finds
+    each cohort; the window then sees at most one row per month per customer.
+    """
+    month = F.trunc("order_date", "month")
+    per_month = (
+        current.filter(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("user_id", month.alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("_orders"),
+            F.sum(cents(_completed("amount"))).alias("_cents"),
+            F.sum(F.when(~is_finite(_completed("amount")), _completed("amount"))).alias("_special"),
+        )
+    )
+    cohort = F.min("order_month").over(Window.partitionBy("user_id"))
+    return (
+        per_month.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", "order_month")
+        .agg(
+            F.count(F.lit(1)).alias("active_customers"),
+            F.sum("_orders").alias("orders"),
+            F.sum("_cents").alias("_c"),
+            F.sum("_special").alias("_s"),
+        )
+        .select(
+            "cohort_month",
+            "order_month",
+            F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
+            "active_customers",
+            F.col("orders").cast("long").alias("orders"),
+            F.when(F.col("_s").isNotNull(), F.col("_s"))
+            .otherwise(F.coalesce(F.col("_c"), F.lit(0)) / F.lit(100))
+            .alias("completed_revenue"),
+        )
+    )

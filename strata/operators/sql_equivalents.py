@@ -399,6 +399,28 @@ SELECT source_table, bronze_latest, mark,
 FROM j
 """
 
+REVENUE_BY_SOURCE_SQL = f"""
+SELECT _source_system, order_date, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'completed') AS completed_orders,
+       coalesce({money_sum(_completed('amount'))}, 0.0) AS completed_revenue
+FROM ({LATEST_VALID_ORDERS_SQL}) d GROUP BY _source_system, order_date
+"""
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH months AS (
+  SELECT user_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS n,
+         sum({_cents(_completed('amount'))}) AS c,
+         sum(CASE WHEN NOT isfinite({_completed('amount')}) THEN {_completed('amount')} END) AS s
+  FROM ({CURRENT_VERSIONS_SQL}) v WHERE user_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL
+), cohorts AS (
+  SELECT *, min(order_month) OVER (PARTITION BY user_id) AS cohort_month FROM months
+)
+SELECT cohort_month, order_month, CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS months_since_first,
+       count(*) AS active_customers, sum(n) AS orders,
+       CASE WHEN sum(s) IS NOT NULL THEN sum(s) ELSE CAST(coalesce(sum(c), 0) AS DOUBLE) / 100.0 END AS completed_revenue
+FROM cohorts GROUP BY cohort_month, order_month
+"""
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "normalize_orders": NORMALIZED_ORDERS_SQL,
@@ -434,4 +456,6 @@ BY_QUERY = {
     "history_metrics": HISTORY_PROFILE_SQL,
     "ingestion_metrics": BRONZE_PROFILE_SQL,
     "processing_lag": PROCESSING_LAG_SQL,
+    "revenue_by_source": REVENUE_BY_SOURCE_SQL,
+    "customer_cohorts": CUSTOMER_COHORTS_SQL,
 }

@@ -162,6 +162,16 @@ def late_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.late_orders(_deduped(spark, tables_dir))
 
 
+def revenue_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and completed revenue per Bronze source and order date, deduplicated across sources."""
+    return marts.revenue_by_source(_deduped(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by month of first order, followed month by month over current history."""
+    return marts.customer_cohorts(_current(spark, tables_dir))
+
+
 def approx_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers per order date."""
     return marts.approx_daily_customers(_current(spark, tables_dir))
