@@ -1,0 +1,20 @@
+"""Spread CPU-heavy row work over the session's cores when the input is narrow.
+
+A small table of large values (file contents, response bodies, message
+payloads) can arrive as a single partition; parsing it then runs in one task
+however many cores there are. ``spread`` adds a round-robin shuffle only in
+that case. Inputs that already have as many partitions as the session's
+parallelism, as any large table does, are left untouched.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.fanout import spread
 from strata.plans.clock import as_timestamp
 
 # Methods the poller can send.
@@ -121,7 +122,7 @@ def unwrap_bodies(successful: DataFrame) -> DataFrame:
 
     ``successful`` needs ``response_id`` and ``body``; other columns are kept.
     """
-    exploded = successful.select(
+    exploded = spread(successful).select(
         "*", F.posexplode(_elements(F.try_parse_json(F.col("body")))).alias("element_index", "_e")
     )
     e = F.col("_e")

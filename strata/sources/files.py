@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.fanout import spread
 from strata.plans.clock import as_timestamp
 
 # Columns the Bronze file table always has, in order; amount is the one number.
@@ -67,7 +68,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty data line: path, line number (header is 1), header, fields."""
     # Decode each file and take its header once, before the explode; otherwise
     # the header would be recomputed from the whole content for every line.
-    decoded = files.select(
+    decoded = spread(files).select(
         "path",
         "modificationTime",
         _text(F.col("content")).alias("_text"),
