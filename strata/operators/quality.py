@@ -1,4 +1,4 @@
-"""Data-quality checks whose verdicts stay in DataFrames.
+"""Data-quality checks whose results stay in DataFrames.
 
 Each check is one aggregation returning a single row of measurements and a
 ``passed`` flag. A rule suite fuses every check that targets the same table
@@ -224,7 +224,7 @@ def run_suite(
 ) -> DataFrame:
     """Evaluate the rules, append the results to ``results_path``, then fail if any failed.
 
-    Each run appends its own ``run_id`` partition, and the verdict is read back
+    Each run appends its own ``run_id`` partition, and the outcome is read back
     from what was written, so a failed run still leaves its evidence in the log.
     Returns this run's rows.
     """

@@ -173,7 +173,7 @@ def api_bronze_rows(responses: DataFrame, as_of=None) -> DataFrame:
 
 
 def land_api_responses(responses: DataFrame, target: str, as_of=None, raise_on_failure: bool = True) -> DataFrame:
-    """Append the rows of every successful request to the Bronze API table, then judge.
+    """Append the rows of every successful request to the Bronze API table, then report failures.
 
     All endpoints are landed in one write before any failure is raised, so one
     failing endpoint never blocks the others. New columns are added on append.
