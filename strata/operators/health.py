@@ -211,6 +211,11 @@ def health_report(freshness: DataFrame, lag: DataFrame, as_of=None) -> DataFrame
     )
 
 
+def newest_first(log: DataFrame, time_column: str) -> DataFrame:
+    """A log table in reading order for people: newest rows first (a distributed sort)."""
+    return log.orderBy(F.col(time_column).desc_nulls_last())
+
+
 def append_log(df: DataFrame, path: str) -> DataFrame:
     """Append rows to a log table (new columns are added) and return the log."""
     df.write.mode("append").option("mergeSchema", "true").parquet(path)

@@ -110,3 +110,11 @@ def test_freshness_statuses_and_lag(spark):
     rows = report.collect()
     assert len(rows) == 9
     assert all((r["alert"] is not None) == (r["severity"] is not None) for r in rows)
+
+
+def test_logs_read_newest_first(spark):
+    import datetime as dt
+
+    log = spark.createDataFrame([(1, dt.datetime(2026, 9, 1)), (2, dt.datetime(2026, 9, 3)), (3, None)],
+                                "id int, checked_at timestamp")
+    assert [r["id"] for r in health.newest_first(log, "checked_at").collect()] == [2, 1, 3]
