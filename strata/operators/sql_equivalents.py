@@ -51,7 +51,7 @@ def _utc_date(ts: str) -> str:
     return f"CAST(timezone('UTC', {ts}) AS DATE)"
 
 
-def _normalized_sql(extra: str = "") -> str:
+def _normalized_sql(extra: str = "", source: str = "bronze_orders") -> str:
     return f"""
 SELECT upper(trim(order_id, ' ')) AS order_id,
        upper(trim(user_id, ' ')) AS user_id,
@@ -62,11 +62,11 @@ SELECT upper(trim(order_id, ' ')) AS order_id,
        lower(trim(status, ' ')) AS status,
        _bronze_ingestion_time, _kafka_partition, _kafka_offset, _processing_timestamp,
        _source_system, _load_id{extra}
-FROM bronze_orders
+FROM {source}
 """
 
 
-def _validated_sql(extra: str = "") -> str:
+def _validated_sql(extra: str = "", source: str = "bronze_orders") -> str:
     return f"""
 SELECT *,
   CASE WHEN order_id IS NULL OR order_id = '' THEN 'missing_order_id'
@@ -77,29 +77,36 @@ SELECT *,
        WHEN order_date IS NULL THEN 'unparseable_order_date'
        WHEN status IS NULL OR status NOT IN ('pending', 'completed', 'failed', 'cancelled') THEN 'invalid_status'
   END AS reason
-FROM ({_normalized_sql(extra)}) n
+FROM ({_normalized_sql(extra, source)}) n
 """
 
 
 NORMALIZED_ORDERS_SQL = _normalized_sql()
 VALIDATED_ORDERS_SQL = _validated_sql()
 
-LATEST_VALID_ORDERS_SQL = f"""
+def _latest_valid_sql(source: str = "bronze_orders") -> str:
+    return f"""
 SELECT * EXCLUDE (reason, _rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY order_id, user_id
     ORDER BY _bronze_ingestion_time DESC, _kafka_offset DESC NULLS LAST,
              _kafka_partition DESC NULLS LAST, _processing_timestamp DESC NULLS LAST) AS _rn
-  FROM ({VALIDATED_ORDERS_SQL}) v WHERE reason IS NULL
+  FROM ({_validated_sql("", source)}) v WHERE reason IS NULL
 ) WHERE _rn = 1
 """
 
-FINALIZED_ORDERS_SQL = f"""
+
+def _finalized_sql(source: str = "bronze_orders") -> str:
+    return f"""
 SELECT order_id, user_id, amount, order_date, _bronze_ingestion_time AS order_timestamp, status,
        md5(order_id || '|' || user_id) AS order_key, {AS_OF} AS _silver_processing_time, _load_id
-FROM ({LATEST_VALID_ORDERS_SQL}) d
+FROM ({_latest_valid_sql(source)}) d
 """
 
+
+LATEST_VALID_ORDERS_SQL = _latest_valid_sql()
+FINALIZED_ORDERS_SQL = _finalized_sql()
+
 QUARANTINE_REASON_COUNTS_SQL = f"""
 SELECT reason AS error_message, count(*) AS rejected
 FROM ({VALIDATED_ORDERS_SQL}) v WHERE reason IS NOT NULL GROUP BY reason
@@ -270,8 +277,9 @@ GROUP BY order_id
 HAVING count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) >= 2
 """
 
-MERGED_HISTORY_SQL = f"""
-WITH batch AS ({FINALIZED_ORDERS_SQL}),
+def merged_history_sql(batch_sql: str) -> str:
+    return f"""
+WITH batch AS ({batch_sql}),
 cur AS (
   SELECT order_id, user_id,
          arg_max(struct_pack(amount := amount, status := status, order_date := order_date), valid_from) AS v
@@ -295,6 +303,26 @@ SELECT order_id, user_id, amount, order_date, order_timestamp, status, order_key
 FROM cls WHERE NOT has_cur OR changed
 """
 
+
+MERGED_HISTORY_SQL = merged_history_sql(FINALIZED_ORDERS_SQL)
+
+_KAFKA_AFTER_MARK = """(
+  SELECT * FROM bronze_orders
+  WHERE _source_system = 'kafka' AND _bronze_ingestion_time > coalesce(
+      (SELECT last_processed_time FROM ingest_marks WHERE source_table = 'bronze_orders_kafka'),
+      TIMESTAMPTZ '-infinity'))"""
+
+_ALL_SOURCES_AFTER_MARKS = """(
+  SELECT b.* FROM bronze_orders b
+  JOIN (VALUES ('bronze_orders_kafka', 'kafka'), ('bronze_orders_files', 'cloud_files'),
+               ('bronze_orders_api', 'api')) s(source_table, system) ON b._source_system = s.system
+  LEFT JOIN ingest_marks m ON m.source_table = s.source_table
+  WHERE b._bronze_ingestion_time IS NOT NULL
+    AND (m.last_processed_time IS NULL OR b._bronze_ingestion_time > m.last_processed_time))"""
+
+KAFKA_LOAD_HISTORY_SQL = merged_history_sql(_finalized_sql(_KAFKA_AFTER_MARK))
+ALL_SOURCES_LOAD_HISTORY_SQL = merged_history_sql(_finalized_sql(_ALL_SOURCES_AFTER_MARKS))
+
 INCREMENTAL_KAFKA_ROWS_SQL = """
 SELECT * FROM bronze_orders
 WHERE _source_system = 'kafka' AND _bronze_ingestion_time IS NOT NULL
@@ -446,6 +474,8 @@ BY_QUERY = {
     "status_transitions": STATUS_TRANSITIONS_SQL,
     "order_id_conflicts": ORDER_ID_CONFLICTS_SQL,
     "scd2_merge": MERGED_HISTORY_SQL,
+    "bronze_to_silver": KAFKA_LOAD_HISTORY_SQL,
+    "silver_from_all_sources": ALL_SOURCES_LOAD_HISTORY_SQL,
     "incremental_read": INCREMENTAL_KAFKA_ROWS_SQL,
     "batch_bounds": PENDING_BATCH_BOUNDS_SQL,
     "watermark_upsert": MOVED_MARKS_SQL,

@@ -1,12 +1,19 @@
 """Incremental Silver loads: Bronze rows after each source's mark become type-2 history.
 
+History is stored by order month. A load rewrites only the months it touches:
+those holding a current version of a key in its batch, and those receiving a
+new version. Orders change mostly while they are young, so a load rewrites a
+few recent months, not the whole history. A manifest per load names, for every
+month, the load folder that holds its latest rows.
+
 Without a transactional table format, each load writes in an order that makes
 retries safe. Load ``n`` writes, in this order:
 
 1. ``quarantine/load=n`` - rejected rows of the batch;
-2. ``history/load=n`` - the whole merged history;
-3. ``metrics/load=n`` - the history profile;
-4. ``marks/load=n`` - the moved marks. Its ``_SUCCESS`` file commits the load.
+2. ``history/load=n/order_month=...`` - the touched months, merged;
+3. ``manifests/load=n.json`` - month to load folder, for every month;
+4. ``metrics/load=n`` - the history profile;
+5. ``marks/load=n`` - the moved marks. Its ``_SUCCESS`` file commits the load.
 
 Readers use the newest load whose marks are committed. A failed load is
 simply run again: it gets the same number and overwrites its own folders, so
@@ -16,6 +23,7 @@ at a time, as for any table without a transaction log.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -23,10 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cleanse, health, history, marks
-from strata.sources.tables import path_exists
+from strata.sources.tables import path_exists, read_text, write_text
 
 HISTORY_SCHEMA_COLUMNS = history.HISTORY_COLUMNS
 
+# Folder-level grouping of history rows; a load rewrites whole months.
+MONTH = "order_month"
+
+
+def _month(col: str = "order_date"):
+    return F.trunc(F.col(col), "month")
+
 
 class SilverStore:
     """Folder layout of the Silver layer under ``root``."""
@@ -38,14 +53,17 @@ class SilverStore:
     def folder(self, kind: str, load: int) -> str:
         return f"{self.root}/{kind}/load={load}"
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
     def committed_load(self) -> int | None:
         """The newest load whose marks carry a ``_SUCCESS`` file."""
         fs_path = f"{self.root}/marks"
         if not path_exists(self.spark, fs_path):
             return None
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(fs_path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, p, jvm = self._fs(fs_path)
         loads = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
@@ -53,7 +71,33 @@ class SilverStore:
                 loads.append(int(name.split("=", 1)[1]))
         return max(loads) if loads else None
 
+    def manifest(self, load: int | None) -> dict[str, int] | None:
+        """Month folder name -> load number holding it, as of ``load``."""
+        if load is None:
+            return None
+        text = read_text(self.spark, f"{self.root}/manifests/load={load}.json")
+        return json.loads(text) if text else None
+
+    def history_paths(self, manifest: Mapping[str, int], months: set[str] | None = None) -> list[str]:
+        return [
+            f"{self.folder('history', n)}/{month}"
+            for month, n in sorted(manifest.items())
+            if months is None or month in months
+        ]
+
+    def history(self, initial: DataFrame | None = None, months: set[str] | None = None) -> DataFrame | None:
+        """The committed history (all months, or only ``months``); ``initial`` before any load."""
+        manifest = self.manifest(self.committed_load())
+        if manifest is None:
+            return initial
+        paths = self.history_paths(manifest, months)
+        if not paths:
+            return self.spark.createDataFrame([], _history_schema(self.spark))
+        return self.spark.read.parquet(*paths).select(*HISTORY_SCHEMA_COLUMNS)
+
     def read(self, kind: str, initial: DataFrame | None = None) -> DataFrame | None:
+        if kind == "history":
+            return self.history(initial)
         n = self.committed_load()
         if n is None:
             return initial
@@ -65,11 +109,51 @@ class SilverStore:
     def metrics(self) -> DataFrame:
         return self.spark.read.option("basePath", f"{self.root}/metrics").parquet(f"{self.root}/metrics/load=*")
 
+    def written_months(self, load: int) -> list[str]:
+        fs, p, _ = self._fs(self.folder("history", load))
+        if not fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith(f"{MONTH}=")]
+
+
+def _history_schema(spark: SparkSession):
+    from pyspark.sql.types import StructType
+
+    fields = {
+        "order_id": "string", "user_id": "string", "amount": "double", "order_date": "date",
+        "order_timestamp": "timestamp", "status": "string", "order_key": "string", "valid_from": "timestamp",
+        "valid_to": "timestamp", "is_current": "boolean", "_silver_processing_time": "timestamp",
+        "_load_id": "string",
+    }
+    return StructType.fromDDL(", ".join(f"{k} {fields[k]}" for k in HISTORY_SCHEMA_COLUMNS))
+
 
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _month_folder(value) -> str:
+    return f"{MONTH}={value}" if value is not None else f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
+
+
+def _touched_months(previous: DataFrame, finalized: DataFrame) -> set[str]:
+    """Months holding a current version of a batch key, or receiving a new version.
+
+    Only key columns, flags and dates of the history are scanned; the distinct
+    months that reach the driver are bounded by the history's time span.
+    """
+    keys = list(cleanse.ORDER_KEY)
+    holders = (
+        history.current_rows(previous)
+        .select(*keys, _month().alias(MONTH))
+        .join(finalized.select(*keys).distinct(), keys, "left_semi")
+        .select(MONTH)
+    )
+    incoming = finalized.select(_month().alias(MONTH))
+    rows = holders.unionByName(incoming).distinct().collect()
+    return {_month_folder(r[MONTH]) for r in rows}
+
+
 def load_sources(
     bronze: DataFrame,
     store: SilverStore,
@@ -86,7 +170,8 @@ def load_sources(
     sources keeps its latest row.
     """
     spark = bronze.sparkSession
-    current_history = store.read("history", initial_history)
+    committed = store.committed_load()
+    manifest = store.manifest(committed)
     current_marks = store.read("marks", initial_marks)
     chosen = {t: systems[t] for t in source_tables}
     bounds = (
@@ -96,7 +181,7 @@ def load_sources(
     )
     pending = {r["source_table"]: r["upper"] for r in bounds if r["batch_rows"] > 0}
     if not pending:
-        return current_history
+        return store.history(initial_history)
     mark_values = marks.read_marks(current_marks)
     ts = F.col("_bronze_ingestion_time")
     cond = F.lit(False)
@@ -108,16 +193,36 @@ def load_sources(
         cond = cond | sel
     batch = bronze.filter(cond)
 
-    load = (store.committed_load() or 0) + 1
+    load = (committed or 0) + 1
     validated = cleanse.validate_orders(cleanse.normalize_orders(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _write(cleanse.quarantine_records(validated, effective_at), store.folder("quarantine", load))
         finalized = cleanse.finalize_orders(cleanse.dedup_latest(cleanse.valid_rows(validated)), effective_at)
-        merged = history.scd2_merge(current_history, finalized, effective_at)
-        _write(merged.select(*HISTORY_SCHEMA_COLUMNS), store.folder("history", load))
+        finalized = finalized.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if manifest is None:
+                previous, touched = initial_history, None
+            else:
+                touched = _touched_months(store.history(), finalized)
+                previous = store.history(months=touched)
+            merged = history.scd2_merge(previous, finalized, effective_at).select(*HISTORY_SCHEMA_COLUMNS)
+            (
+                merged.withColumn(MONTH, _month())
+                .repartition(MONTH)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy(MONTH)
+                .parquet(store.folder("history", load))
+            )
+        finally:
+            finalized.unpersist()
     finally:
         validated.unpersist()
-    new_history = spark.read.parquet(store.folder("history", load))
+    written = store.written_months(load)
+    new_manifest = {} if manifest is None else {m: n for m, n in manifest.items() if touched is None or m not in touched}
+    new_manifest.update({m: load for m in written})
+    write_text(spark, f"{store.root}/manifests/load={load}.json", json.dumps(new_manifest, sort_keys=True))
+    new_history = spark.read.parquet(*store.history_paths(new_manifest)).select(*HISTORY_SCHEMA_COLUMNS)
     _write(health.history_metrics(new_history, effective_at), store.folder("metrics", load))
     sized = spark.createDataFrame(list(pending.items()), "source_table string, upper long").select(
         "source_table", F.lit(1).alias("batch_rows"), F.timestamp_micros("upper").alias("max_ingestion_time")
@@ -129,4 +234,3 @@ def load_sources(
 
 def marks_table(spark: SparkSession, store: SilverStore, initial_marks: DataFrame) -> DataFrame:
     return store.read("marks", initial_marks)
-

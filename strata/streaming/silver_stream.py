@@ -39,6 +39,13 @@ class StreamHistory(SilverStore):
         ]
         return max(loads) if loads else None
 
+    def history(self, initial: DataFrame | None = None, months=None) -> DataFrame | None:
+        """The history written by the newest committed micro-batch (a full snapshot)."""
+        n = self.committed_load()
+        if n is None:
+            return initial
+        return self.spark.read.parquet(self.folder("history", n))
+
 
 def merge_micro_batch(batch: DataFrame, batch_id: int, store: StreamHistory, initial_history: DataFrame) -> None:
     """Validate, quarantine, deduplicate, finalize and merge one micro-batch."""

@@ -135,3 +135,24 @@ def test_stamp_lineage(spark):
     df = spark.createDataFrame([(0, 1)], "_kafka_partition int, _kafka_offset long")
     r = kafka.stamp_lineage(df, AS_OF).collect()[0]
     assert str(r["_bronze_ingestion_date"]) == "2026-10-01" and r["_load_id"] is None and r["_source_system"] == "kafka"
+
+
+def test_second_load_rewrites_only_touched_months(spark, tmp_path):
+    hist = history(spark, [
+        version("A", "U", 1.0, "2026-06-15", "pending", "2026-08-01 00:00:00"),
+        version("B", "U", 2.0, "2026-09-01", "pending", "2026-08-01 00:00:00"),
+    ])
+    marks = spark.createDataFrame(
+        [("bronze_orders_kafka", dt.datetime(2026, 9, 1, 9), dt.datetime(2026, 9, 1, 9))],
+        "source_table string, last_processed_time timestamp, updated_at timestamp",
+    )
+    store = silver.SilverStore(spark, str(tmp_path / "silver"))
+    first = [bronze_row("B", "U", 3.0, "2026-09-01", "pending", at="2026-09-01 10:00:00", offset=1)]
+    silver.load_sources(bronze(spark, first), store, ["bronze_orders_kafka"], hist, marks, AS_OF)
+    assert set(store.manifest(1)) == {"order_month=2026-06-01", "order_month=2026-09-01"}
+    second = first + [bronze_row("C", "U", 4.0, "2026-09-02", "pending", at="2026-09-02 10:00:00", offset=2)]
+    out = silver.load_sources(bronze(spark, second), store, ["bronze_orders_kafka"], hist, marks, "2026-10-02")
+    assert store.manifest(2) == {"order_month=2026-06-01": 1, "order_month=2026-09-01": 2}
+    rows = sorted((r["order_id"], r["amount"], r["is_current"]) for r in out.collect())
+    assert rows == [("A", 1.0, True), ("B", 2.0, False), ("B", 3.0, True), ("C", 4.0, True)]
+    assert h.history_integrity(out).count() == 0
