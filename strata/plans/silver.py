@@ -90,6 +90,10 @@ class SilverStore:
         manifest = self.manifest(self.committed_load())
         if manifest is None:
             return initial
+        return self.history_from(manifest, months)
+
+    def history_from(self, manifest: Mapping[str, int], months: set[str] | None = None) -> DataFrame:
+        """The history a manifest describes (all months, or only ``months``)."""
         paths = self.history_paths(manifest, months)
         if not paths:
             return self.spark.createDataFrame([], _history_schema(self.spark))
@@ -154,6 +158,47 @@ def _touched_months(previous: DataFrame, finalized: DataFrame) -> set[str]:
     return {_month_folder(r[MONTH]) for r in rows}
 
 
+def merge_into(
+    store: SilverStore,
+    finalized: DataFrame,
+    load: int,
+    manifest: Mapping[str, int] | None,
+    initial_history: DataFrame,
+    effective_at=None,
+) -> dict[str, int]:
+    """Merge a finalized batch into the history of ``manifest`` as load ``load``.
+
+    Writes the touched months to ``history/load=<load>`` and the new manifest,
+    and returns it. Without a manifest the whole ``initial_history`` is merged
+    and written.
+    """
+    if manifest is None:
+        previous, touched = initial_history, None
+    else:
+        touched = _touched_months(store.history_from(manifest), finalized)
+        previous = store.history_from(manifest, touched)
+    merged = history.scd2_merge(previous, finalized, effective_at).select(*HISTORY_SCHEMA_COLUMNS)
+    (
+        merged.withColumn(MONTH, _month())
+        # Group rows by month for few files per folder; adaptive execution splits a
+        # month that holds a large share of the rows over several tasks.
+        .hint("rebalance", MONTH)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(MONTH)
+        .parquet(store.folder("history", load))
+    )
+    written = store.written_months(load)
+    new_manifest = {} if manifest is None else {m: n for m, n in manifest.items() if touched is None or m not in touched}
+    new_manifest.update({m: load for m in written})
+    write_manifest(store, load, new_manifest)
+    return new_manifest
+
+
+def write_manifest(store: SilverStore, load: int, manifest: Mapping[str, int]) -> None:
+    write_text(store.spark, f"{store.root}/manifests/load={load}.json", json.dumps(dict(manifest), sort_keys=True))
+
+
 def load_sources(
     bronze: DataFrame,
     store: SilverStore,
@@ -200,28 +245,11 @@ def load_sources(
         finalized = cleanse.finalize_orders(cleanse.dedup_latest(cleanse.valid_rows(validated)), effective_at)
         finalized = finalized.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if manifest is None:
-                previous, touched = initial_history, None
-            else:
-                touched = _touched_months(store.history(), finalized)
-                previous = store.history(months=touched)
-            merged = history.scd2_merge(previous, finalized, effective_at).select(*HISTORY_SCHEMA_COLUMNS)
-            (
-                merged.withColumn(MONTH, _month())
-                .repartition(MONTH)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy(MONTH)
-                .parquet(store.folder("history", load))
-            )
+            new_manifest = merge_into(store, finalized, load, manifest, initial_history, effective_at)
         finally:
             finalized.unpersist()
     finally:
         validated.unpersist()
-    written = store.written_months(load)
-    new_manifest = {} if manifest is None else {m: n for m, n in manifest.items() if touched is None or m not in touched}
-    new_manifest.update({m: load for m in written})
-    write_text(spark, f"{store.root}/manifests/load={load}.json", json.dumps(new_manifest, sort_keys=True))
     new_history = spark.read.parquet(*store.history_paths(new_manifest)).select(*HISTORY_SCHEMA_COLUMNS)
     _write(health.history_metrics(new_history, effective_at), store.folder("metrics", load))
     sized = spark.createDataFrame(list(pending.items()), "source_table string, upper long").select(

@@ -212,9 +212,9 @@ class VersionedTables:
             w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
             cols = (partition_by or {}).get(name) or ()
             if cols:
-                # One task per partition value: Gold tables are small per value, and
-                # this writes one file per folder instead of one per task and folder.
-                w = df.repartition(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                # Rows are grouped by partition value, so each folder gets few files;
+                # adaptive execution splits a value holding a large share of rows.
+                w = df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
                 w = w.partitionBy(*cols)
             w.parquet(f"{self.root}/{name}/{version}")
         committed = {**self.versions(), **{name: version for name in tables}}

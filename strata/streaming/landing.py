@@ -18,6 +18,7 @@ import json
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.sources import files, kafka
@@ -147,13 +148,30 @@ class SchemaLocation:
         return grown
 
 
-def land_file_batch(batch: DataFrame, target: str, schema: SchemaLocation, as_of=None) -> None:
-    """Parse one batch of landing files and append it, widening the table if needed."""
+def land_file_batch(batch: DataFrame, target: str, schema: SchemaLocation, as_of=None,
+                    batch_id: int | None = None) -> None:
+    """Parse one batch of landing files and append it, widening the table if needed.
+
+    With a ``batch_id`` (a stream's micro-batch) the rows go to their own
+    ``_landing_batch`` partition and replace it, so a micro-batch that Spark
+    runs again after a failure rewrites its output instead of adding it twice.
+    """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         columns = schema.widen(files.observed_columns(batch))
         rows = files.to_bronze(files.parse_files(batch, columns), columns, as_of)
-        rows.write.mode("append").option("mergeSchema", "true").partitionBy("_bronze_ingestion_date").parquet(target)
+        writer = rows.write.option("mergeSchema", "true")
+        if batch_id is None:
+            writer.mode("append").partitionBy("_bronze_ingestion_date").parquet(target)
+        else:
+            (
+                rows.withColumn("_landing_batch", F.lit(int(batch_id)))
+                .write.option("mergeSchema", "true")
+                .option("partitionOverwriteMode", "dynamic")
+                .mode("overwrite")
+                .partitionBy("_landing_batch", "_bronze_ingestion_date")
+                .parquet(target)
+            )
     finally:
         batch.unpersist()
 
@@ -169,14 +187,16 @@ def land_folder(
 
     Each folder has its own checkpoint (``checkpoint_root/<n>``); files already
     taken are never read again, and a file re-dropped under a new name is new.
+    Each micro-batch replaces its own ``_landing_batch`` partition, so a batch
+    run again after a failure is not landed twice.
     """
     schema = SchemaLocation(spark, schema_dir)
     errors = []
     for i, folder in enumerate(landing_dirs):
-        def batch_fn(df: DataFrame, batch_id: int) -> None:
+        def batch_fn(df: DataFrame, batch_id: int, folder_no: int = i) -> None:
             if not df.isEmpty():
                 stamp = dt.datetime.now(dt.timezone.utc)
-                land_file_batch(df, target, schema, stamp)
+                land_file_batch(df, target, schema, stamp, batch_id=folder_no * 1_000_000_000 + batch_id)
 
         try:
             q = (

@@ -1,11 +1,13 @@
 """Continuous Silver: each micro-batch of Bronze is merged into the history as one load.
 
-Micro-batch ``n`` reads the history written by batch ``n - 1`` (or the
-initial history), and writes ``history/load=n+1`` and ``quarantine/load=n+1``
-with overwrite. Spark commits the batch in its checkpoint only after both
-writes, so a restart re-runs an uncommitted batch into the same folders:
-nothing is lost and nothing is repeated. The source must deliver Bronze in
-ingestion order (the file source takes files oldest first).
+Micro-batch ``n`` merges into the history committed by batch ``n - 1`` (or
+the initial history) and writes, as load ``n + 1``, its quarantine rows, the
+order months it touches and a manifest, which commits the batch's history.
+Spark commits the batch in its checkpoint only after that, so a restart
+re-runs an uncommitted batch into the same folders: nothing is lost and
+nothing is repeated. An empty micro-batch only copies the manifest. The source
+must deliver Bronze in ingestion order (the file source takes files oldest
+first).
 """
 
 from __future__ import annotations
@@ -13,44 +15,35 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cleanse, history
-from strata.plans.silver import SilverStore
+from strata.plans.silver import SilverStore, merge_into, write_manifest
 from strata.streaming.landing import drain
 
 
 class StreamHistory(SilverStore):
-    """History snapshots per micro-batch; a batch's history folder commits it."""
+    """History loads committed by their manifest (a stream keeps marks in its checkpoint)."""
 
     def committed_load(self) -> int | None:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/history")
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifests")
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(p):
             return None
         loads = [
-            int(st.getPath().getName().split("=", 1)[1])
+            int(st.getPath().getName()[len("load="):-len(".json")])
             for st in fs.listStatus(p)
-            if st.getPath().getName().startswith("load=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            if st.getPath().getName().startswith("load=") and st.getPath().getName().endswith(".json")
         ]
         return max(loads) if loads else None
 
-    def history(self, initial: DataFrame | None = None, months=None) -> DataFrame | None:
-        """The history written by the newest committed micro-batch (a full snapshot)."""
-        n = self.committed_load()
-        if n is None:
-            return initial
-        return self.spark.read.parquet(self.folder("history", n))
-
 
 def merge_micro_batch(batch: DataFrame, batch_id: int, store: StreamHistory, initial_history: DataFrame) -> None:
     """Validate, quarantine, deduplicate, finalize and merge one micro-batch."""
-    spark = batch.sparkSession
-    previous = initial_history if batch_id == 0 else spark.read.parquet(store.folder("history", batch_id))
+    previous = None if batch_id == 0 else store.manifest(batch_id)
     load = batch_id + 1
     effective_at = dt.datetime.now(dt.timezone.utc)
     validated = cleanse.validate_orders(cleanse.normalize_orders(batch)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -58,8 +51,7 @@ def merge_micro_batch(batch: DataFrame, batch_id: int, store: StreamHistory, ini
         quarantine = cleanse.quarantine_records(validated, effective_at)
         quarantine.write.mode("overwrite").parquet(store.folder("quarantine", load))
         finalized = cleanse.finalize_orders(cleanse.dedup_latest(cleanse.valid_rows(validated)), effective_at)
-        merged = history.scd2_merge(previous, finalized, effective_at)
-        merged.select(*history.HISTORY_COLUMNS).write.mode("overwrite").parquet(store.folder("history", load))
+        merge_into(store, finalized, load, previous, initial_history, effective_at)
     finally:
         validated.unpersist()
 
@@ -75,7 +67,7 @@ def keep_silver_current(
     """Start merging Bronze micro-batches into the history."""
 
     def run(df: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and not _exists(store, batch_id):
+        if batch_id > 0 and store.manifest(batch_id) is None:
             raise RuntimeError(f"history of micro-batch {batch_id - 1} is missing under {store.root}")
         if df.isEmpty():
             _carry_forward(store, batch_id, initial_history)
@@ -87,16 +79,13 @@ def keep_silver_current(
     return w.start()
 
 
-def _exists(store: StreamHistory, load: int) -> bool:
-    from strata.sources.tables import path_exists
-
-    return path_exists(store.spark, f"{store.folder('history', load)}/_SUCCESS")
-
-
 def _carry_forward(store: StreamHistory, batch_id: int, initial_history: DataFrame) -> None:
-    spark = store.spark
-    previous = initial_history if batch_id == 0 else spark.read.parquet(store.folder("history", batch_id))
-    previous.select(*history.HISTORY_COLUMNS).write.mode("overwrite").parquet(store.folder("history", batch_id + 1))
+    if batch_id > 0:
+        write_manifest(store, batch_id + 1, store.manifest(batch_id))
+        return
+    # Nothing merged yet: the initial history becomes load 1 unchanged.
+    no_rows = initial_history.select(*cleanse.SILVER_COLUMNS).limit(0)
+    merge_into(store, no_rows, 1, None, initial_history)
 
 
 def current_versions(order_history: DataFrame) -> DataFrame:
@@ -110,6 +99,3 @@ def current_versions(order_history: DataFrame) -> DataFrame:
         .select(*keys, "_v.amount", "_v.order_date", "_v.status", "_v.order_key")
     )
 
-
-def run_to_completion(spark: SparkSession, query: StreamingQuery) -> None:
-    drain(query)

@@ -74,3 +74,12 @@ def test_batch_landing_skips_seen_paths(spark, tmp_path):
     landing.land_files_once(spark, df, target, str(tmp_path / "schema"))
     out = landing.land_files_once(spark, df, target, str(tmp_path / "schema"))
     assert out.count() == 4
+
+
+def test_rerun_micro_batch_replaces_its_output(spark, tmp_path):
+    df = _files(spark, [("a.csv", PLAIN)])
+    target = str(tmp_path / "bronze")
+    schema = landing.SchemaLocation(spark, str(tmp_path / "schema"))
+    landing.land_file_batch(df, target, schema, "2026-10-01 00:00:00", batch_id=0)
+    landing.land_file_batch(df, target, schema, "2026-10-01 00:00:00", batch_id=0)
+    assert spark.read.parquet(target).count() == 2
