@@ -143,3 +143,17 @@ def test_order_id_conflicts(spark):
     ])
     got = h.order_id_conflicts(h.current_rows(hist)).collect()
     assert [(r["order_id"], r["users"], r["rows"], r["user_ids"]) for r in got] == [("A", 3, 3, ["U", "V"])]
+
+
+def test_merge_outcomes_classify_batch_keys(spark):
+    hist = history(spark, [
+        version("A", "U", 1.0, "2026-09-01", "pending", "2026-09-01 00:00:00"),
+        version("B", "U", 2.0, "2026-09-01", "pending", "2026-09-01 00:00:00"),
+    ])
+    batch = _batch(spark, [
+        bronze_row("A", "U", 1.0, "2026-09-01", "failed", offset=1),
+        bronze_row("B", "U", 2.0, "2026-09-01", "pending", offset=2),
+        bronze_row("C", "U", 3.0, "2026-09-01", "pending", offset=3),
+    ])
+    got = {r["order_id"]: r["outcome"] for r in h.merge_outcomes(hist, batch).collect()}
+    assert got == {"A": "changed", "B": "unchanged", "C": "new"}
