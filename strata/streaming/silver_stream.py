@@ -21,7 +21,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cleanse, history
 from strata.plans.silver import SilverStore, merge_into, write_manifest
-from strata.streaming.landing import drain
 
 
 class StreamHistory(SilverStore):
