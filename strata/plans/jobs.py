@@ -445,13 +445,14 @@ def append_evolving(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_poll_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-poll the recorded requests from executors through the retrying poller.
+    """Re-poll the recorded requests from executors; one row per request (its final response).
 
     Requests are answered from their recorded attempts, so the run exercises
     the executor-side poller, its retries and refusals without a network.
     """
     requests = api.recorded_requests(_responses(spark, tables_dir))
-    return api.poll_endpoints(requests, api.replay_transport, sleep=api.no_sleep)
+    polled = api.poll_endpoints(requests, api.replay_transport, sleep=api.no_sleep)
+    return api.final_responses(polled)
 
 
 # --- Layer tables, Gold refresh and views ---------------------------------------

@@ -373,6 +373,16 @@ def poll_endpoints(requests: DataFrame, transport: Callable[[], Transport] = url
     return requests.mapInPandas(run, RESPONSE_SCHEMA)
 
 
+def final_responses(polled: DataFrame) -> DataFrame:
+    """One row per request: its last attempt, with the number of attempts sent."""
+    cols = [c for c in polled.columns if c != "request_id"]
+    return (
+        polled.groupBy("request_id")
+        .agg(F.count_if(F.col("attempt") >= 1).alias("attempts"), F.max(F.struct("attempt", *[c for c in cols if c != "attempt"])).alias("_last"))
+        .select("request_id", *[F.col(f"_last.{c}").alias(c) for c in cols], "attempts")
+    )
+
+
 def recorded_requests(responses: DataFrame) -> DataFrame:
     """Requests of a response log, each with its recorded attempts for replay."""
     attempts = F.array_sort(

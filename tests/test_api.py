@@ -86,3 +86,12 @@ def test_poller_retries_and_refuses(spark):
     assert [r["status_code"] for r in sorted(by_req[13], key=lambda r: r["attempt"])] == [429, 200]
     assert by_req[11][0]["attempt"] == 0 and by_req[12][0]["attempt"] == 0
     assert len(by_req[9]) == 1
+
+
+def test_final_response_per_request(spark):
+    requests = api.recorded_requests(_responses(spark, LOG))
+    final = {r["request_id"]: r for r in api.final_responses(
+        api.poll_endpoints(requests, api.replay_transport, sleep=api.no_sleep)).collect()}
+    assert len(final) == 13
+    assert final[13]["status_code"] == 200 and final[13]["attempts"] == 2
+    assert final[11]["attempt"] == 0 and final[11]["attempts"] == 0
