@@ -183,6 +183,9 @@ def merge_into(
         # Group rows by month for few files per folder; adaptive execution splits a
         # month that holds a large share of the rows over several tasks.
         .hint("rebalance", MONTH)
+        # Current versions cluster at the end of each file, so the is_current filter
+        # of the next load's month lookup skips row groups of closed versions.
+        .sortWithinPartitions(MONTH, "is_current", "order_id", "user_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(MONTH)
