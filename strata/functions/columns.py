@@ -47,8 +47,11 @@ def lenient_date(raw: Column | str) -> Column:
 
 
 def md5_key(*cols: Column | str, sep: str = "|") -> Column:
-    """Lower-case hex MD5 of the UTF-8 text of the columns joined by ``sep``."""
-    return F.md5(F.concat_ws(sep, *[col_of(c) for c in cols]))
+    """Lower-case hex MD5 of the UTF-8 text of the columns joined by ``sep``.
+
+    A null part counts as empty text, so every key keeps all its separators.
+    """
+    return F.md5(F.concat_ws(sep, *[F.coalesce(col_of(c), F.lit("")) for c in cols]))
 
 
 def is_finite(c: Column | str) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.columns import md5_key
 from strata.operators import cleanse, history
 from strata.plans.silver import SilverStore, merge_into, write_manifest
 
@@ -88,13 +89,13 @@ def _carry_forward(store: StreamHistory, batch_id: int, initial_history: DataFra
 
 
 def current_versions(order_history: DataFrame) -> DataFrame:
-    """One row per key: its current version with the latest ``valid_from``."""
+    """One row per key: its current version with the latest ``valid_from``, keyed by the hash rule."""
     keys = list(cleanse.ORDER_KEY)
-    latest = F.max(F.struct("valid_from", "amount", "order_date", "status", "order_key")).alias("_v")
+    latest = F.max(F.struct("valid_from", "amount", "order_date", "status")).alias("_v")
     return (
         history.current_rows(order_history)
         .groupBy(*keys)
         .agg(latest)
-        .select(*keys, "_v.amount", "_v.order_date", "_v.status", "_v.order_key")
+        .select(*keys, "_v.amount", "_v.order_date", "_v.status", md5_key(*keys).alias("order_key"))
     )
 

@@ -34,3 +34,13 @@ def test_ratio_rounding(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (5, 0), (2, 3)], "n long, d long")
     got = [r["r"] for r in df.select(round_ratio(F.col("n"), F.col("d")).alias("r")).collect()]
     assert got == [0.13, -0.13, None, 0.67]
+
+
+def test_hash_key_keeps_separators_for_missing_parts(spark):
+    import hashlib
+
+    from strata.functions.columns import md5_key
+
+    df = spark.createDataFrame([("ORD-1", "USR-1"), ("ORD-2", None)], "a string, b string")
+    got = [r["k"] for r in df.select(md5_key("a", "b").alias("k")).collect()]
+    assert got == [hashlib.md5(b"ORD-1|USR-1").hexdigest(), hashlib.md5(b"ORD-2|").hexdigest()]
