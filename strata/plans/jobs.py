@@ -511,6 +511,16 @@ def silver_from_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _silver_load(spark, tables_dir, list(marks.SOURCE_SYSTEMS))
 
 
+def silver_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two Silver loads (the Kafka source, then all sources a day later) and the log of both."""
+    store = silver.SilverStore(prepare(spark), run_dir(spark, "silver"))
+    bronze_df, versions = _bronze(spark, tables_dir), _versions(spark, tables_dir)
+    initial_marks = read_table(spark, tables_dir, "ingest_marks")
+    silver.load_sources(bronze_df, store, ["bronze_orders_kafka"], versions, initial_marks, REPORT_AS_OF)
+    silver.load_sources(bronze_df, store, list(marks.SOURCE_SYSTEMS), versions, initial_marks, "2026-10-02 00:00:00")
+    return silver.load_log(store)
+
+
 def bronze_to_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze streamed into the history micro-batch by micro-batch; the final current versions."""
     spark = prepare(spark)

@@ -263,5 +263,80 @@ def load_sources(
     return new_history
 
 
+def committed_loads(store: SilverStore) -> list[int]:
+    """Numbers of all committed loads, ascending (a listing of the marks folder)."""
+    last = store.committed_load()
+    if last is None:
+        return []
+    fs, p, jvm = store._fs(f"{store.root}/marks")
+    loads = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("load=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            loads.append(int(name.split("=", 1)[1]))
+    return sorted(loads)
+
+
+def load_log(store: SilverStore) -> DataFrame:
+    """One row per committed load: when it took effect, its marks, quarantine and history changes.
+
+    ``versions_opened`` and ``versions_closed`` count history rows whose
+    ``valid_from`` or ``valid_to`` is the load's effective time; both come from
+    one aggregation of the committed history by those two columns, joined to
+    the (small) list of loads.
+    """
+    spark = store.spark
+    loads = committed_loads(store)
+    if not loads:
+        schema = (
+            "load int, effective_at timestamp, marks map<string,timestamp>, quarantined_rows bigint, "
+            "months_rewritten int, versions_opened bigint, versions_closed bigint, total_rows bigint, "
+            "current_rows bigint"
+        )
+        return spark.createDataFrame([], schema)
+    metrics = store.metrics().select(
+        F.col("load").cast("int").alias("load"),
+        F.col("metric_time").alias("effective_at"),
+        "total_rows",
+        "current_rows",
+    ).filter(F.col("load").isin(*loads))
+    marks_by_load = (
+        spark.read.option("basePath", f"{store.root}/marks")
+        .parquet(*[store.folder("marks", n) for n in loads])
+        .groupBy(F.col("load").cast("int").alias("load"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("source_table", "last_processed_time"))).alias("marks"))
+    )
+    quarantined = store.quarantine().groupBy(F.col("load").cast("int").alias("load")).agg(
+        F.count(F.lit(1)).alias("quarantined_rows")
+    )
+    rewritten = spark.createDataFrame(
+        [(n, sum(1 for v in (store.manifest(n) or {}).values() if v == n)) for n in loads],
+        "load int, months_rewritten int",
+    )
+    hist = store.history()
+    opened = hist.groupBy(F.col("valid_from").alias("effective_at")).agg(F.count(F.lit(1)).alias("versions_opened"))
+    closed = hist.filter(F.col("valid_to").isNotNull()).groupBy(F.col("valid_to").alias("effective_at")).agg(
+        F.count(F.lit(1)).alias("versions_closed")
+    )
+    return (
+        metrics.join(marks_by_load, "load", "left")
+        .join(quarantined, "load", "left")
+        .join(rewritten, "load", "left")
+        .join(opened, "effective_at", "left")
+        .join(closed, "effective_at", "left")
+        .select(
+            "load",
+            "effective_at",
+            "marks",
+            F.coalesce("quarantined_rows", F.lit(0)).alias("quarantined_rows"),
+            "months_rewritten",
+            F.coalesce("versions_opened", F.lit(0)).alias("versions_opened"),
+            F.coalesce("versions_closed", F.lit(0)).alias("versions_closed"),
+            "total_rows",
+            "current_rows",
+        )
+    )
+
+
 def marks_table(spark: SparkSession, store: SilverStore, initial_marks: DataFrame) -> DataFrame:
     return store.read("marks", initial_marks)

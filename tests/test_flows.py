@@ -156,3 +156,17 @@ def test_second_load_rewrites_only_touched_months(spark, tmp_path):
     rows = sorted((r["order_id"], r["amount"], r["is_current"]) for r in out.collect())
     assert rows == [("A", 1.0, True), ("B", 2.0, False), ("B", 3.0, True), ("C", 4.0, True)]
     assert h.history_integrity(out).count() == 0
+
+
+def test_load_log_is_consistent(spark, data_root):
+    from compare import data_dir
+
+    from strata.plans import jobs
+
+    log = sorted(jobs.silver_load_log(spark, data_dir("sf0.001")).collect(), key=lambda r: r["load"])
+    initial = spark.read.parquet(f"{data_dir('sf0.001')}/order_versions.parquet").count()
+    assert [r["load"] for r in log] == [1, 2]
+    assert log[0]["total_rows"] == initial + log[0]["versions_opened"]
+    assert log[1]["total_rows"] == log[0]["total_rows"] + log[1]["versions_opened"]
+    assert log[1]["months_rewritten"] <= log[0]["months_rewritten"]
+    assert "bronze_orders_api" in log[1]["marks"] and "bronze_orders_api" not in log[0]["marks"]
