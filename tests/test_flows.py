@@ -170,3 +170,26 @@ def test_load_log_is_consistent(spark, data_root):
     assert log[1]["total_rows"] == log[0]["total_rows"] + log[1]["versions_opened"]
     assert log[1]["months_rewritten"] <= log[0]["months_rewritten"]
     assert "bronze_orders_api" in log[1]["marks"] and "bronze_orders_api" not in log[0]["marks"]
+
+
+@pytest.mark.parametrize("kept", ["quarantine", "history", "manifests", "metrics"])
+def test_rerun_after_a_crash_at_each_write(spark, tmp_path, kept):
+    hist, marks = _initial(spark)
+    root = str(tmp_path / "silver")
+    store = silver.SilverStore(spark, root)
+    b = bronze(spark, FEED)
+    silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
+    expected = sorted(map(str, store.read("history").collect()))
+    # Undo every write after ``kept``, as if the load had stopped right after it.
+    order = ["quarantine", "history", "manifests", "metrics", "marks"]
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for kind in order[order.index(kept) + 1:]:
+        path = f"{root}/{kind}/load=1" + (".json" if kind == "manifests" else "")
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+    assert store.committed_load() is None
+    silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
+    assert store.committed_load() == 1
+    assert sorted(map(str, store.read("history").collect())) == expected
+    assert store.quarantine().count() == 1 and store.metrics().count() == 1
