@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -205,18 +206,31 @@ class VersionedTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def replace(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None) -> dict:
-        """Write all tables as new versions, then commit them in one manifest write."""
+    def replace(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None,
+                parallel: int = 4) -> dict:
+        """Write all tables as new versions, then commit them in one manifest write.
+
+        The writes are independent Spark jobs, so up to ``parallel`` of them are
+        submitted at once and share the cluster; the manifest is written only
+        after every write succeeded.
+        """
         version = f"v-{uuid.uuid4().hex[:16]}"
-        for name, df in tables.items():
-            w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+        def write(item):
+            name, df = item
             cols = (partition_by or {}).get(name) or ()
             if cols:
                 # Rows are grouped by partition value, so each folder gets few files;
                 # adaptive execution splits a value holding a large share of rows.
-                w = df.hint("rebalance", *cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                df = df.hint("rebalance", *cols)
+            w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            if cols:
                 w = w.partitionBy(*cols)
             w.parquet(f"{self.root}/{name}/{version}")
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for future in [pool.submit(write, item) for item in tables.items()]:
+                future.result()
         committed = {**self.versions(), **{name: version for name in tables}}
         write_text(self.spark, self.manifest, json.dumps(committed, sort_keys=True))
         return committed
