@@ -6,8 +6,9 @@ one Parquet table per name (``bronze_orders.parquet``, ``order_versions.parquet`
 under the session's shared folder (see ``strata.session.shared_dir``) and
 return what they wrote, read back.
 
-Reports are pinned to ``REPORT_AS_OF`` so that a rerun reproduces them; call
-the operators directly with another ``as_of`` for live runs.
+Reports are pinned to ``REPORT_AS_OF`` so that a rerun reproduces them; set
+``spark.strata.asOf`` on the session (or call the operators with ``as_of``) to report
+at another moment.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from strata.streaming import landing, silver_stream
 from strata.session import prepare, run_dir
 
 # The moment the packaged reports describe (UTC): the close of the feed's period.
+# A session can report at another moment by setting AS_OF_SETTING.
 REPORT_AS_OF = "2026-10-01 00:00:00"
+AS_OF_SETTING = "spark.strata.asOf"
 
 # Point-in-time and change-feed moments used by the packaged history reports (UTC).
 HISTORY_AS_OF = "2026-08-10 00:00:00"
@@ -44,6 +47,11 @@ NORMALIZED_COLUMNS = (
 )
 
 
+def _as_of(spark: SparkSession) -> str:
+    """The reporting moment: the session's ``spark.strata.asOf`` setting, else ``REPORT_AS_OF``."""
+    return spark.conf.get(AS_OF_SETTING, None) or REPORT_AS_OF
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table of the pipeline."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -84,7 +92,7 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine records of the rejected Bronze rows."""
-    return cleanse.quarantine_records(_validated(spark, tables_dir), REPORT_AS_OF)
+    return cleanse.quarantine_records(_validated(spark, tables_dir), _as_of(spark))
 
 
 def dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +102,7 @@ def dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def finalize_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated valid orders as Silver rows with a hash key."""
-    return cleanse.finalize_orders(_deduped(spark, tables_dir), REPORT_AS_OF)
+    return cleanse.finalize_orders(_deduped(spark, tables_dir), _as_of(spark))
 
 
 def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,33 +120,33 @@ def load_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily order facts over current history."""
-    return marts.daily_orders(_current(spark, tables_dir), REPORT_AS_OF)
+    return marts.daily_orders(_current(spark, tables_dir), _as_of(spark))
 
 
 def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer facts over current history."""
-    return marts.customer_summary(_current(spark, tables_dir), REPORT_AS_OF)
+    return marts.customer_summary(_current(spark, tables_dir), _as_of(spark))
 
 
 def hourly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly order facts over current history."""
-    return marts.hourly_orders(_current(spark, tables_dir), REPORT_AS_OF)
+    return marts.hourly_orders(_current(spark, tables_dir), _as_of(spark))
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The calendar around the reporting date."""
-    return marts.date_dimension(prepare(spark), REPORT_AS_OF)
+    return marts.date_dimension(prepare(spark), _as_of(spark))
 
 
 def daily_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily facts with day name and weekend flag (the daily-orders view)."""
-    daily = marts.daily_orders(_current(spark, tables_dir), REPORT_AS_OF)
-    return marts.daily_calendar(daily, marts.date_dimension(spark, REPORT_AS_OF))
+    daily = marts.daily_orders(_current(spark, tables_dir), _as_of(spark))
+    return marts.daily_calendar(daily, marts.date_dimension(spark, _as_of(spark)))
 
 
 def customer_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with positive lifetime value, ranked (the top-customers view)."""
-    return marts.customer_rank(marts.customer_summary(_current(spark, tables_dir), REPORT_AS_OF))
+    return marts.customer_rank(marts.customer_summary(_current(spark, tables_dir), _as_of(spark)))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,13 +156,13 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts with the previous non-empty hour and the change (the hourly-trends view)."""
-    return marts.hourly_trend(marts.hourly_orders(_current(spark, tables_dir), REPORT_AS_OF))
+    return marts.hourly_trend(marts.hourly_orders(_current(spark, tables_dir), _as_of(spark)))
 
 
 def daily_orders_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily facts straight from dirty Bronze: validate, deduplicate, aggregate."""
-    finalized = cleanse.finalize_orders(_deduped(spark, tables_dir), REPORT_AS_OF)
-    return marts.daily_orders(finalized, REPORT_AS_OF)
+    finalized = cleanse.finalize_orders(_deduped(spark, tables_dir), _as_of(spark))
+    return marts.daily_orders(finalized, _as_of(spark))
 
 
 def late_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,8 +225,8 @@ def order_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order history after merging all of Bronze, finalized, as one batch."""
-    batch = cleanse.finalize_orders(_deduped(spark, tables_dir), REPORT_AS_OF)
-    return history.scd2_merge(_versions(spark, tables_dir), batch, REPORT_AS_OF)
+    batch = cleanse.finalize_orders(_deduped(spark, tables_dir), _as_of(spark))
+    return history.scd2_merge(_versions(spark, tables_dir), batch, _as_of(spark))
 
 
 def history_backfill_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +253,7 @@ def watermark_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mark table after moving every source with pending rows."""
     current = read_table(prepare(spark), tables_dir, "ingest_marks")
     bounds = marks.batch_bounds(_bronze(spark, tables_dir), current)
-    return marks.watermark_upsert(current, bounds, REPORT_AS_OF)
+    return marks.watermark_upsert(current, bounds, _as_of(spark))
 
 
 
@@ -258,7 +266,7 @@ def _rule_tables(spark, tables_dir) -> dict:
     return {
         "order_versions": versions,
         "bronze_orders": _bronze(spark, tables_dir),
-        "gold_orders_daily": marts.daily_orders(history.current_rows(versions), REPORT_AS_OF),
+        "gold_orders_daily": marts.daily_orders(history.current_rows(versions), _as_of(spark)),
     }
 
 
@@ -280,7 +288,7 @@ def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze received rows within the last 24 hours."""
     return quality.check_freshness(
-        _bronze(spark, tables_dir), "_bronze_ingestion_time", 24.0, REPORT_AS_OF, "bronze_orders"
+        _bronze(spark, tables_dir), "_bronze_ingestion_time", 24.0, _as_of(spark), "bronze_orders"
     )
 
 
@@ -292,7 +300,7 @@ def quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rules = quality.rules_from_table(read_table(prepare(spark), tables_dir, "quality_rules"))
     path = f"{run_dir(spark, 'quality')}/quality_check_results"
-    saved = quality.run_suite(rules, _rule_tables(spark, tables_dir), path, REPORT_AS_OF, raise_on_failure=False)
+    saved = quality.run_suite(rules, _rule_tables(spark, tables_dir), path, _as_of(spark), raise_on_failure=False)
     return saved.select("rule_id", "check_name", "table_name", "layer", "passed", "message", "checked_at")
 
 
@@ -301,20 +309,20 @@ def quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of each Bronze source, appended to bronze_ingestion_metrics."""
-    rows = health.ingestion_metrics(_bronze(spark, tables_dir), REPORT_AS_OF)
+    rows = health.ingestion_metrics(_bronze(spark, tables_dir), _as_of(spark))
     return health.append_log(rows, f"{run_dir(spark, 'metrics')}/bronze_ingestion_metrics")
 
 
 def history_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the whole order history, appended to silver_quality_metrics."""
-    rows = health.history_metrics(_versions(spark, tables_dir), REPORT_AS_OF)
+    rows = health.history_metrics(_versions(spark, tables_dir), _as_of(spark))
     return health.append_log(rows, f"{run_dir(spark, 'metrics')}/silver_quality_metrics")
 
 
 def freshness_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each table of the freshness list against its age limit."""
     slas = read_table(prepare(spark), tables_dir, "freshness_slas")
-    return health.freshness_sla(slas, _rule_tables(spark, tables_dir), REPORT_AS_OF)
+    return health.freshness_sla(slas, _rule_tables(spark, tables_dir), _as_of(spark))
 
 
 def processing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +332,7 @@ def processing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def health_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Freshness and lag measurements appended to pipeline_metrics; never fails on a status."""
-    report = health.health_report(freshness_sla(spark, tables_dir), processing_lag(spark, tables_dir), REPORT_AS_OF)
+    report = health.health_report(freshness_sla(spark, tables_dir), processing_lag(spark, tables_dir), _as_of(spark))
     return health.append_log(report, f"{run_dir(spark, 'monitor')}/pipeline_metrics")
 
 
@@ -343,13 +351,13 @@ def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages stamped with Bronze lineage at the reporting moment."""
     decoded = kafka.decode_messages(_messages(spark, tables_dir)).select(*kafka.DECODED_COLUMNS)
-    return kafka.stamp_lineage(decoded, REPORT_AS_OF)
+    return kafka.stamp_lineage(decoded, _as_of(spark))
 
 
 def order_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kafka-sourced Bronze rows published as topic records; returns the records written."""
     rows = _bronze(spark, tables_dir).filter("_source_system = 'kafka'")
-    records = kafka.encode_orders(rows, REPORT_AS_OF)
+    records = kafka.encode_orders(rows, _as_of(spark))
     path = f"{run_dir(spark, 'publish')}/order-stream"
     records.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -465,7 +473,7 @@ def setup_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh Gold from current history and publish the views; rows per written table."""
-    store = gold.refresh_gold(spark, _versions(spark, tables_dir), run_dir(spark, "gold"), REPORT_AS_OF)
+    store = gold.refresh_gold(spark, _versions(spark, tables_dir), run_dir(spark, "gold"), _as_of(spark))
     gold.publish_views(store)
     return gold.gold_table_counts(store)
 
@@ -473,7 +481,7 @@ def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily Gold table written twice; the second write replaces the first."""
     store = tables.VersionedTables(prepare(spark), run_dir(spark, "gold"))
-    daily = marts.daily_orders(_current(spark, tables_dir), REPORT_AS_OF)
+    daily = marts.daily_orders(_current(spark, tables_dir), _as_of(spark))
     for _ in range(2):
         store.replace({"gold_orders_daily": daily}, gold.GOLD_PARTITIONS)
     return store.read("gold_orders_daily").select(*daily.columns)
@@ -481,7 +489,7 @@ def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three views published over freshly refreshed Gold tables; rows per view."""
-    store = gold.refresh_gold(spark, _versions(spark, tables_dir), run_dir(spark, "gold"), REPORT_AS_OF)
+    store = gold.refresh_gold(spark, _versions(spark, tables_dir), run_dir(spark, "gold"), _as_of(spark))
     gold.publish_views(store)
     return gold.view_counts(spark)
 
@@ -497,7 +505,7 @@ def _silver_load(spark, tables_dir, sources) -> DataFrame:
         sources,
         _versions(spark, tables_dir),
         read_table(spark, tables_dir, "ingest_marks"),
-        REPORT_AS_OF,
+        _as_of(spark),
     )
 
 
@@ -516,7 +524,7 @@ def silver_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = silver.SilverStore(prepare(spark), run_dir(spark, "silver"))
     bronze_df, versions = _bronze(spark, tables_dir), _versions(spark, tables_dir)
     initial_marks = read_table(spark, tables_dir, "ingest_marks")
-    silver.load_sources(bronze_df, store, ["bronze_orders_kafka"], versions, initial_marks, REPORT_AS_OF)
+    silver.load_sources(bronze_df, store, ["bronze_orders_kafka"], versions, initial_marks, _as_of(spark))
     silver.load_sources(bronze_df, store, list(marks.SOURCE_SYSTEMS), versions, initial_marks, "2026-10-02 00:00:00")
     return silver.load_log(store)
 

@@ -44,3 +44,16 @@ def test_hash_key_keeps_separators_for_missing_parts(spark):
     df = spark.createDataFrame([("ORD-1", "USR-1"), ("ORD-2", None)], "a string, b string")
     got = [r["k"] for r in df.select(md5_key("a", "b").alias("k")).collect()]
     assert got == [hashlib.md5(b"ORD-1|USR-1").hexdigest(), hashlib.md5(b"ORD-2|").hexdigest()]
+
+
+def test_session_setting_moves_the_reporting_moment(spark, data_root):
+    from compare import data_dir
+
+    from strata.plans import jobs
+
+    spark.conf.set(jobs.AS_OF_SETTING, "2026-09-15 00:00:00")
+    try:
+        row = jobs.daily_orders(spark, data_dir("sf0.001")).select("processing_timestamp").first()
+    finally:
+        spark.conf.unset(jobs.AS_OF_SETTING)
+    assert str(row["processing_timestamp"]) == "2026-09-15 00:00:00"
