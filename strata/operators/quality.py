@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,12 +54,23 @@ def check_not_null(df: DataFrame, column: str, threshold: float = 0.0, table_nam
     )
 
 
-def check_unique(df: DataFrame, column: str, table_name: str = "") -> DataFrame:
-    """No value of ``column`` occurs twice, and none is null."""
-    m = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(column)).alias("distinct_values"))
+def _unique_columns(column: str | Sequence[str]) -> list[str]:
+    if isinstance(column, str):
+        return [c.strip() for c in column.split(",")]
+    return list(column)
+
+
+def check_unique(df: DataFrame, column: str | Sequence[str], table_name: str = "") -> DataFrame:
+    """No value of ``column`` occurs twice, and none is null.
+
+    ``column`` may name several columns (a list, or names joined by commas):
+    the combination must be unique, and a row with any null part fails.
+    """
+    cols = _unique_columns(column)
+    m = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*[F.col(c) for c in cols]).alias("distinct_values"))
     return m.select(
         F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("column_name"),
+        F.lit(",".join(cols)).alias("column_name"),
         "rows",
         "distinct_values",
         ((F.col("rows") > 0) & (F.col("distinct_values") == F.col("rows"))).alias("passed"),
@@ -144,7 +155,8 @@ def _measures(rule: Rule, as_of) -> tuple[list[Column], Column, Column]:
         passed = (rows > 0) & F.coalesce(share <= F.lit(limit), F.lit(False))
         msg = F.format_string(f"%d of %d rows null (share %s, limit {limit})", nulls, rows, share.cast("string"))
     elif rule.check == "unique":
-        aggs = [F.count(F.lit(1)).alias(p + "rows"), F.count_distinct(c).alias(p + "distinct")]
+        parts = [F.col(x) for x in _unique_columns(rule.column_name)]
+        aggs = [F.count(F.lit(1)).alias(p + "rows"), F.count_distinct(*parts).alias(p + "distinct")]
         rows, distinct = F.col(p + "rows"), F.col(p + "distinct")
         passed = (rows > 0) & (distinct == rows)
         msg = F.format_string("%d distinct non-null values in %d rows", distinct, rows)

@@ -118,3 +118,12 @@ def test_logs_read_newest_first(spark):
     log = spark.createDataFrame([(1, dt.datetime(2026, 9, 1)), (2, dt.datetime(2026, 9, 3)), (3, None)],
                                 "id int, checked_at timestamp")
     assert [r["id"] for r in health.newest_first(log, "checked_at").collect()] == [2, 1, 3]
+
+
+def test_unique_over_several_columns(spark):
+    df = spark.createDataFrame([("A", "U"), ("A", "V"), ("B", "U")], "order_id string, user_id string")
+    assert not quality.check_unique(df, "order_id").collect()[0]["passed"]
+    both = quality.check_unique(df, ["order_id", "user_id"]).collect()[0]
+    assert both["passed"] and both["column_name"] == "order_id,user_id"
+    with_null = spark.createDataFrame([("A", "U"), ("A", None)], "order_id string, user_id string")
+    assert not quality.check_unique(with_null, "order_id,user_id").collect()[0]["passed"]
