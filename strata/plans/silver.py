@@ -11,7 +11,7 @@ retries safe. Load ``n`` writes, in this order:
 
 1. ``quarantine/load=n`` - rejected rows of the batch;
 2. ``history/load=n/order_month=...`` - the touched months, merged;
-3. ``manifests/load=n.json`` - month to load folder, for every month;
+3. ``manifests/load=n/`` - month to load folder, for every month (a retry adds a newer version);
 4. ``metrics/load=n`` - the history profile;
 5. ``marks/load=n`` - the moved marks. Its ``_SUCCESS`` file commits the load.
 
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cleanse, health, history, marks
-from strata.sources.tables import path_exists, read_text, write_text
+from strata.sources.tables import path_exists, read_latest, write_version
 
 HISTORY_SCHEMA_COLUMNS = history.HISTORY_COLUMNS
 
@@ -75,7 +75,7 @@ class SilverStore:
         """Month folder name -> load number holding it, as of ``load``."""
         if load is None:
             return None
-        text = read_text(self.spark, f"{self.root}/manifests/load={load}.json")
+        text = read_latest(self.spark, f"{self.root}/manifests/load={load}")
         return json.loads(text) if text else None
 
     def history_paths(self, manifest: Mapping[str, int], months: set[str] | None = None) -> list[str]:
@@ -199,7 +199,7 @@ def merge_into(
 
 
 def write_manifest(store: SilverStore, load: int, manifest: Mapping[str, int]) -> None:
-    write_text(store.spark, f"{store.root}/manifests/load={load}.json", json.dumps(dict(manifest), sort_keys=True))
+    write_version(store.spark, f"{store.root}/manifests/load={load}", json.dumps(dict(manifest), sort_keys=True))
 
 
 def load_sources(

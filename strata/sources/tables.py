@@ -2,13 +2,14 @@
 
 Tables are Parquet folders. Appends add columns (``mergeSchema``). A
 replacing write never touches the files readers use: it writes a new version
-folder and then flips a one-line pointer, so a failed write leaves the table as
-it was and a rerun does not accumulate rows.
+folder and then adds a new manifest version naming it, so a failed write leaves
+the table as it was and a rerun does not accumulate rows. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
@@ -144,17 +145,38 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: write beside it, then rename over it."""
-    fs, target = _fs(spark, path)
+def write_version(spark: SparkSession, folder: str, text: str) -> str:
+    """Add a new version of a small text file to ``folder``; nothing is overwritten.
+
+    The text is written under a hidden name and then renamed to a fresh name
+    that sorts after every earlier version (time first), so readers see either
+    no new version or a complete one.
+    """
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    fs, base = _fs(spark, folder)
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+    tmp = jvm.org.apache.hadoop.fs.Path(base, f"_{name}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(base, name)):
+        raise OSError(f"could not publish {name} in {folder}")
+    return name
+
+
+def read_latest(spark: SparkSession, folder: str) -> str | None:
+    """The newest version written by ``write_version`` in ``folder``, or None."""
+    fs, base = _fs(spark, folder)
+    if not fs.exists(base):
+        return None
+    names = sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(base)
+        if st.getPath().getName().endswith(".json") and not st.getPath().getName().startswith(("_", "."))
+    )
+    if not names:
+        return None
+    return read_text(spark, f"{folder.rstrip('/')}/{names[-1]}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -191,10 +213,10 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.manifest = f"{self.root}/_manifest.json"
+        self.manifests = f"{self.root}/_manifests"
 
     def versions(self) -> dict[str, str]:
-        text = read_text(self.spark, self.manifest)
+        text = read_latest(self.spark, self.manifests)
         return json.loads(text) if text else {}
 
     def path(self, name: str) -> str:
@@ -232,7 +254,7 @@ class VersionedTables:
             for future in [pool.submit(write, item) for item in tables.items()]:
                 future.result()
         committed = {**self.versions(), **{name: version for name in tables}}
-        write_text(self.spark, self.manifest, json.dumps(committed, sort_keys=True))
+        write_version(self.spark, self.manifests, json.dumps(committed, sort_keys=True))
         return committed
 
 

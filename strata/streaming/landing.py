@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.sources import files, kafka
-from strata.sources.tables import read_text, write_text
+from strata.sources.tables import read_latest, write_version
 
 # Kafka source columns, as the stand-in file source must provide them.
 MESSAGE_SCHEMA = (
@@ -134,17 +134,17 @@ class SchemaLocation:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.file = f"{folder.rstrip('/')}/columns.json"
+        self.folder = folder.rstrip("/")
 
     def columns(self) -> list[str]:
-        text = read_text(self.spark, self.file)
+        text = read_latest(self.spark, self.folder)
         return json.loads(text) if text else list(files.BASE_COLUMNS)
 
     def widen(self, seen: list[str]) -> list[str]:
         known = self.columns()
         grown = [*known, *[c for c in seen if c not in known]]
         if grown != known:
-            write_text(self.spark, self.file, json.dumps(grown))
+            write_version(self.spark, self.folder, json.dumps(grown))
         return grown
 
 

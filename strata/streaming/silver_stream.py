@@ -34,9 +34,9 @@ class StreamHistory(SilverStore):
         if not fs.exists(p):
             return None
         loads = [
-            int(st.getPath().getName()[len("load="):-len(".json")])
+            int(st.getPath().getName()[len("load="):])
             for st in fs.listStatus(p)
-            if st.getPath().getName().startswith("load=") and st.getPath().getName().endswith(".json")
+            if st.getPath().getName().startswith("load=") and self.manifest(int(st.getPath().getName()[5:])) is not None
         ]
         return max(loads) if loads else None
 

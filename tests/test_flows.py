@@ -185,7 +185,7 @@ def test_rerun_after_a_crash_at_each_write(spark, tmp_path, kept):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for kind in order[order.index(kept) + 1:]:
-        path = f"{root}/{kind}/load=1" + (".json" if kind == "manifests" else "")
+        path = f"{root}/{kind}/load=1"
         p = jvm.org.apache.hadoop.fs.Path(path)
         p.getFileSystem(conf).delete(p, True)
     assert store.committed_load() is None
