@@ -359,7 +359,7 @@ def order_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _bronze(spark, tables_dir).filter("_source_system = 'kafka'")
     records = kafka.encode_orders(rows, _as_of(spark))
     path = f"{run_dir(spark, 'publish')}/order-stream"
-    records.write.mode("overwrite").parquet(path)
+    records.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -381,7 +381,7 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def undecodable_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters written to their own table; returns the table read back."""
     path = f"{run_dir(spark, 'dead_letters')}/order_dead_letters"
-    kafka.undecodable_messages(_messages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    kafka.undecodable_messages(_messages(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

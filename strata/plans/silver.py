@@ -9,21 +9,23 @@ month, the load folder that holds its latest rows.
 Without a transactional table format, each load writes in an order that makes
 retries safe. Load ``n`` writes, in this order:
 
-1. ``quarantine/load=n`` - rejected rows of the batch;
-2. ``history/load=n/order_month=...`` - the touched months, merged;
-3. ``manifests/load=n/`` - month to load folder, for every month (a retry adds a newer version);
-4. ``metrics/load=n`` - the history profile;
-5. ``marks/load=n`` - the moved marks. Its ``_SUCCESS`` file commits the load.
-
-Readers use the newest load whose marks are committed. A failed load is
-simply run again: it gets the same number and overwrites its own folders, so
-nothing is repeated. An empty batch writes nothing. There must be one writer
-at a time, as for any table without a transaction log.
+1. ``quarantine/load=n/attempt=a`` - rejected rows of the batch;
+2. ``history/load=n/attempt=a/order_month=...`` - the touched months, merged;
+3. ``manifests/load=n/`` - a new version naming, for every month, its history folder;
+4. ``metrics/load=n/attempt=a`` - the history profile;
+5. ``marks/load=n/attempt=a`` - the moved marks. Its ``_SUCCESS`` file commits the load.
+
+Readers use the newest load whose marks are committed, and that attempt's
+folders. A failed load is simply run again: it gets the same number and a new
+attempt, so nothing is repeated, and nothing an earlier attempt wrote is
+overwritten or deleted. An empty batch writes nothing. There must be one
+writer at a time, as for any table without a transaction log.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -44,44 +46,64 @@ def _month(col: str = "order_date"):
 
 
 class SilverStore:
-    """Folder layout of the Silver layer under ``root``."""
+    """Folder layout of the Silver layer under ``root``.
+
+    Every attempt at a load writes into its own ``load=<n>/attempt=<id>``
+    folders, so a retry never overwrites or deletes what an earlier attempt
+    left; the commit marker names the attempt readers use.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def folder(self, kind: str, load: int) -> str:
-        return f"{self.root}/{kind}/load={load}"
+    def folder(self, kind: str, load: int, attempt: str) -> str:
+        return f"{self.root}/{self.relative(kind, load, attempt)}"
+
+    @staticmethod
+    def relative(kind: str, load: int, attempt: str) -> str:
+        return f"{kind}/load={load}/attempt={attempt}"
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
-    def committed_load(self) -> int | None:
-        """The newest load whose marks carry a ``_SUCCESS`` file."""
+    def committed(self) -> dict[int, str]:
+        """Committed loads and the attempt each committed: marks with a ``_SUCCESS`` file."""
         fs_path = f"{self.root}/marks"
         if not path_exists(self.spark, fs_path):
-            return None
+            return {}
         fs, p, jvm = self._fs(fs_path)
-        loads = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("load=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                loads.append(int(name.split("=", 1)[1]))
+        out = {}
+        for load_dir in fs.listStatus(p):
+            name = load_dir.getPath().getName()
+            if not name.startswith("load="):
+                continue
+            for attempt_dir in fs.listStatus(load_dir.getPath()):
+                attempt = attempt_dir.getPath().getName()
+                if attempt.startswith("attempt=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(attempt_dir.getPath(), "_SUCCESS")
+                ):
+                    out[int(name.split("=", 1)[1])] = attempt.split("=", 1)[1]
+        return out
+
+    def committed_load(self) -> int | None:
+        """The newest committed load."""
+        loads = self.committed()
         return max(loads) if loads else None
 
-    def manifest(self, load: int | None) -> dict[str, int] | None:
-        """Month folder name -> load number holding it, as of ``load``."""
+    def manifest(self, load: int | None) -> dict[str, str] | None:
+        """Month folder name -> history folder holding its rows, as of ``load``."""
         if load is None:
             return None
         text = read_latest(self.spark, f"{self.root}/manifests/load={load}")
         return json.loads(text) if text else None
 
-    def history_paths(self, manifest: Mapping[str, int], months: set[str] | None = None) -> list[str]:
+    def history_paths(self, manifest: Mapping[str, str], months: set[str] | None = None) -> list[str]:
         return [
-            f"{self.folder('history', n)}/{month}"
-            for month, n in sorted(manifest.items())
+            f"{self.root}/{rel}/{month}"
+            for month, rel in sorted(manifest.items())
             if months is None or month in months
         ]
 
@@ -92,7 +114,7 @@ class SilverStore:
             return initial
         return self.history_from(manifest, months)
 
-    def history_from(self, manifest: Mapping[str, int], months: set[str] | None = None) -> DataFrame:
+    def history_from(self, manifest: Mapping[str, str], months: set[str] | None = None) -> DataFrame:
         """The history a manifest describes (all months, or only ``months``)."""
         paths = self.history_paths(manifest, months)
         if not paths:
@@ -102,19 +124,26 @@ class SilverStore:
     def read(self, kind: str, initial: DataFrame | None = None) -> DataFrame | None:
         if kind == "history":
             return self.history(initial)
-        n = self.committed_load()
-        if n is None:
+        loads = self.committed()
+        if not loads:
             return initial
-        return self.spark.read.parquet(self.folder(kind, n))
+        n = max(loads)
+        return self.spark.read.parquet(self.folder(kind, n, loads[n]))
+
+    def _all_committed(self, kind: str) -> DataFrame:
+        paths = [self.folder(kind, n, a) for n, a in sorted(self.committed().items())]
+        return self.spark.read.option("basePath", f"{self.root}/{kind}").parquet(*paths)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.option("basePath", f"{self.root}/quarantine").parquet(f"{self.root}/quarantine/load=*")
+        """Quarantine rows of every committed load (with ``load`` and ``attempt`` columns)."""
+        return self._all_committed("quarantine")
 
     def metrics(self) -> DataFrame:
-        return self.spark.read.option("basePath", f"{self.root}/metrics").parquet(f"{self.root}/metrics/load=*")
+        """History profiles of every committed load (with ``load`` and ``attempt`` columns)."""
+        return self._all_committed("metrics")
 
-    def written_months(self, load: int) -> list[str]:
-        fs, p, _ = self._fs(self.folder("history", load))
+    def written_months(self, load: int, attempt: str) -> list[str]:
+        fs, p, _ = self._fs(self.folder("history", load, attempt))
         if not fs.exists(p):
             return []
         return [st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith(f"{MONTH}=")]
@@ -133,7 +162,8 @@ def _history_schema(spark: SparkSession):
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    # Attempt folders are always new, so a write never replaces anything.
+    df.write.mode("errorifexists").parquet(path)
 
 
 def _month_folder(value) -> str:
@@ -162,15 +192,16 @@ def merge_into(
     store: SilverStore,
     finalized: DataFrame,
     load: int,
-    manifest: Mapping[str, int] | None,
+    attempt: str,
+    manifest: Mapping[str, str] | None,
     initial_history: DataFrame,
     effective_at=None,
-) -> dict[str, int]:
+) -> dict[str, str]:
     """Merge a finalized batch into the history of ``manifest`` as load ``load``.
 
-    Writes the touched months to ``history/load=<load>`` and the new manifest,
-    and returns it. Without a manifest the whole ``initial_history`` is merged
-    and written.
+    Writes the touched months to this attempt's history folder and a new
+    manifest version, and returns the manifest. Without a manifest the whole
+    ``initial_history`` is merged and written.
     """
     if manifest is None:
         previous, touched = initial_history, None
@@ -186,19 +217,18 @@ def merge_into(
         # Current versions cluster at the end of each file, so the is_current filter
         # of the next load's month lookup skips row groups of closed versions.
         .sortWithinPartitions(MONTH, "is_current", "order_id", "user_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .write.mode("errorifexists")
         .partitionBy(MONTH)
-        .parquet(store.folder("history", load))
+        .parquet(store.folder("history", load, attempt))
     )
-    written = store.written_months(load)
-    new_manifest = {} if manifest is None else {m: n for m, n in manifest.items() if touched is None or m not in touched}
-    new_manifest.update({m: load for m in written})
+    rel = store.relative("history", load, attempt)
+    new_manifest = {} if manifest is None else {m: r for m, r in manifest.items() if touched is None or m not in touched}
+    new_manifest.update({m: rel for m in store.written_months(load, attempt)})
     write_manifest(store, load, new_manifest)
     return new_manifest
 
 
-def write_manifest(store: SilverStore, load: int, manifest: Mapping[str, int]) -> None:
+def write_manifest(store: SilverStore, load: int, manifest: Mapping[str, str]) -> None:
     write_version(store.spark, f"{store.root}/manifests/load={load}", json.dumps(dict(manifest), sort_keys=True))
 
 
@@ -242,41 +272,28 @@ def load_sources(
     batch = bronze.filter(cond)
 
     load = (committed or 0) + 1
+    attempt = uuid.uuid4().hex[:12]
     validated = cleanse.validate_orders(cleanse.normalize_orders(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write(cleanse.quarantine_records(validated, effective_at), store.folder("quarantine", load))
+        _write(cleanse.quarantine_records(validated, effective_at), store.folder("quarantine", load, attempt))
         finalized = cleanse.finalize_orders(cleanse.dedup_latest(cleanse.valid_rows(validated)), effective_at)
         finalized = finalized.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new_manifest = merge_into(store, finalized, load, manifest, initial_history, effective_at)
+            new_manifest = merge_into(store, finalized, load, attempt, manifest, initial_history, effective_at)
         finally:
             finalized.unpersist()
     finally:
         validated.unpersist()
     new_history = spark.read.parquet(*store.history_paths(new_manifest)).select(*HISTORY_SCHEMA_COLUMNS)
-    _write(health.history_metrics(new_history, effective_at), store.folder("metrics", load))
+    _write(health.history_metrics(new_history, effective_at), store.folder("metrics", load, attempt))
     sized = spark.createDataFrame(list(pending.items()), "source_table string, upper long").select(
         "source_table", F.lit(1).alias("batch_rows"), F.timestamp_micros("upper").alias("max_ingestion_time")
     )
     moved = marks.watermark_upsert(current_marks, sized, effective_at)
-    _write(moved, store.folder("marks", load))
+    _write(moved, store.folder("marks", load, attempt))
     return new_history
 
 
-def committed_loads(store: SilverStore) -> list[int]:
-    """Numbers of all committed loads, ascending (a listing of the marks folder)."""
-    last = store.committed_load()
-    if last is None:
-        return []
-    fs, p, jvm = store._fs(f"{store.root}/marks")
-    loads = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("load=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            loads.append(int(name.split("=", 1)[1]))
-    return sorted(loads)
-
-
 def load_log(store: SilverStore) -> DataFrame:
     """One row per committed load: when it took effect, its marks, quarantine and history changes.
 
@@ -286,7 +303,8 @@ def load_log(store: SilverStore) -> DataFrame:
     the (small) list of loads.
     """
     spark = store.spark
-    loads = committed_loads(store)
+    committed = store.committed()
+    loads = sorted(committed)
     if not loads:
         schema = (
             "load int, effective_at timestamp, marks map<string,timestamp>, quarantined_rows bigint, "
@@ -301,8 +319,7 @@ def load_log(store: SilverStore) -> DataFrame:
         "current_rows",
     ).filter(F.col("load").isin(*loads))
     marks_by_load = (
-        spark.read.option("basePath", f"{store.root}/marks")
-        .parquet(*[store.folder("marks", n) for n in loads])
+        store._all_committed("marks")
         .groupBy(F.col("load").cast("int").alias("load"))
         .agg(F.map_from_entries(F.collect_list(F.struct("source_table", "last_processed_time"))).alias("marks"))
     )
@@ -310,7 +327,8 @@ def load_log(store: SilverStore) -> DataFrame:
         F.count(F.lit(1)).alias("quarantined_rows")
     )
     rewritten = spark.createDataFrame(
-        [(n, sum(1 for v in (store.manifest(n) or {}).values() if v == n)) for n in loads],
+        [(n, sum(1 for v in (store.manifest(n) or {}).values() if v == store.relative("history", n, committed[n])))
+         for n in loads],
         "load int, months_rewritten int",
     )
     hist = store.history()

@@ -245,7 +245,7 @@ class VersionedTables:
                 # Rows are grouped by partition value, so each folder gets few files;
                 # adaptive execution splits a value holding a large share of rows.
                 df = df.hint("rebalance", *cols)
-            w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            w = df.write.mode("errorifexists")
             if cols:
                 w = w.partitionBy(*cols)
             w.parquet(f"{self.root}/{name}/{version}")

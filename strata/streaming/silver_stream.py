@@ -1,11 +1,12 @@
 """Continuous Silver: each micro-batch of Bronze is merged into the history as one load.
 
 Micro-batch ``n`` merges into the history committed by batch ``n - 1`` (or
-the initial history) and writes, as load ``n + 1``, its quarantine rows, the
-order months it touches and a manifest, which commits the batch's history.
-Spark commits the batch in its checkpoint only after that, so a restart
-re-runs an uncommitted batch into the same folders: nothing is lost and
-nothing is repeated. An empty micro-batch only copies the manifest. The source
+the initial history) and writes, as load ``n + 1`` in a fresh attempt folder,
+its quarantine rows, the order months it touches and a manifest version, which
+commits the batch's history. Spark commits the batch in its checkpoint only
+after that, so a restart re-runs an uncommitted batch as a new attempt whose
+manifest supersedes any earlier one: nothing is lost, nothing is repeated and
+nothing is overwritten. An empty micro-batch only copies the manifest. The source
 must deliver Bronze in ingestion order (the file source takes files oldest
 first).
 """
@@ -13,6 +14,7 @@ first).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -45,13 +47,14 @@ def merge_micro_batch(batch: DataFrame, batch_id: int, store: StreamHistory, ini
     """Validate, quarantine, deduplicate, finalize and merge one micro-batch."""
     previous = None if batch_id == 0 else store.manifest(batch_id)
     load = batch_id + 1
+    attempt = uuid.uuid4().hex[:12]
     effective_at = dt.datetime.now(dt.timezone.utc)
     validated = cleanse.validate_orders(cleanse.normalize_orders(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine = cleanse.quarantine_records(validated, effective_at)
-        quarantine.write.mode("overwrite").parquet(store.folder("quarantine", load))
+        quarantine.write.mode("errorifexists").parquet(store.folder("quarantine", load, attempt))
         finalized = cleanse.finalize_orders(cleanse.dedup_latest(cleanse.valid_rows(validated)), effective_at)
-        merge_into(store, finalized, load, previous, initial_history, effective_at)
+        merge_into(store, finalized, load, attempt, previous, initial_history, effective_at)
     finally:
         validated.unpersist()
 
@@ -85,7 +88,7 @@ def _carry_forward(store: StreamHistory, batch_id: int, initial_history: DataFra
         return
     # Nothing merged yet: the initial history becomes load 1 unchanged.
     no_rows = initial_history.select(*cleanse.SILVER_COLUMNS).limit(0)
-    merge_into(store, no_rows, 1, None, initial_history)
+    merge_into(store, no_rows, 1, uuid.uuid4().hex[:12], None, initial_history)
 
 
 def current_versions(order_history: DataFrame) -> DataFrame:

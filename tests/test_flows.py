@@ -68,7 +68,7 @@ def test_silver_load_writes_in_order_and_replays_cleanly(spark, tmp_path):
     assert store.metrics().count() == 1
 
 
-def test_failed_load_is_rerun_into_the_same_folders(spark, tmp_path):
+def test_failed_load_is_rerun_as_a_new_attempt(spark, tmp_path):
     hist, marks = _initial(spark)
     root = str(tmp_path / "silver")
     store = silver.SilverStore(spark, root)
@@ -77,7 +77,8 @@ def test_failed_load_is_rerun_into_the_same_folders(spark, tmp_path):
     first = sorted(tuple(r) for r in store.read("history").collect())
     # Simulate a crash before the marks were committed: the load is not visible.
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/marks/load=1/_SUCCESS")
+    attempt = store.committed()[1]
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/marks/load=1/attempt={attempt}/_SUCCESS")
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)
     assert store.committed_load() is None
     silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
@@ -150,9 +151,12 @@ def test_second_load_rewrites_only_touched_months(spark, tmp_path):
     first = [bronze_row("B", "U", 3.0, "2026-09-01", "pending", at="2026-09-01 10:00:00", offset=1)]
     silver.load_sources(bronze(spark, first), store, ["bronze_orders_kafka"], hist, marks, AS_OF)
     assert set(store.manifest(1)) == {"order_month=2026-06-01", "order_month=2026-09-01"}
+    first_folder = store.manifest(1)["order_month=2026-06-01"]
     second = first + [bronze_row("C", "U", 4.0, "2026-09-02", "pending", at="2026-09-02 10:00:00", offset=2)]
     out = silver.load_sources(bronze(spark, second), store, ["bronze_orders_kafka"], hist, marks, "2026-10-02")
-    assert store.manifest(2) == {"order_month=2026-06-01": 1, "order_month=2026-09-01": 2}
+    m2 = store.manifest(2)
+    assert m2["order_month=2026-06-01"] == first_folder
+    assert m2["order_month=2026-09-01"].startswith("history/load=2/")
     rows = sorted((r["order_id"], r["amount"], r["is_current"]) for r in out.collect())
     assert rows == [("A", 1.0, True), ("B", 2.0, False), ("B", 3.0, True), ("C", 4.0, True)]
     assert h.history_integrity(out).count() == 0
