@@ -93,13 +93,22 @@ class SilverStore:
         loads = self.committed()
         return max(loads) if loads else None
 
-    def manifest(self, load: int | None) -> dict[str, str] | None:
-        """Month folder name -> history folder holding its rows, as of ``load``."""
+    def _manifest_doc(self, load: int | None) -> dict | None:
         if load is None:
             return None
         text = read_latest(self.spark, f"{self.root}/manifests/load={load}")
         return json.loads(text) if text else None
 
+    def manifest(self, load: int | None) -> dict[str, str] | None:
+        """Month folder name -> history folder holding its rows, as of ``load``."""
+        doc = self._manifest_doc(load)
+        return None if doc is None else doc["months"]
+
+    def manifest_attempt(self, load: int) -> str | None:
+        """The attempt whose manifest version is the newest for ``load``."""
+        doc = self._manifest_doc(load)
+        return None if doc is None else doc.get("attempt")
+
     def history_paths(self, manifest: Mapping[str, str], months: set[str] | None = None) -> list[str]:
         return [
             f"{self.root}/{rel}/{month}"
@@ -132,6 +141,7 @@ class SilverStore:
 
     def _all_committed(self, kind: str) -> DataFrame:
         paths = [self.folder(kind, n, a) for n, a in sorted(self.committed().items())]
+        paths = [p for p in paths if path_exists(self.spark, p)]
         return self.spark.read.option("basePath", f"{self.root}/{kind}").parquet(*paths)
 
     def quarantine(self) -> DataFrame:
@@ -224,12 +234,14 @@ def merge_into(
     rel = store.relative("history", load, attempt)
     new_manifest = {} if manifest is None else {m: r for m, r in manifest.items() if touched is None or m not in touched}
     new_manifest.update({m: rel for m in store.written_months(load, attempt)})
-    write_manifest(store, load, new_manifest)
+    write_manifest(store, load, new_manifest, attempt)
     return new_manifest
 
 
-def write_manifest(store: SilverStore, load: int, manifest: Mapping[str, str]) -> None:
-    write_version(store.spark, f"{store.root}/manifests/load={load}", json.dumps(dict(manifest), sort_keys=True))
+def write_manifest(store: SilverStore, load: int, manifest: Mapping[str, str], attempt: str) -> None:
+    """Add a manifest version for ``load``: its months and the attempt that wrote them."""
+    doc = {"attempt": attempt, "months": dict(manifest)}
+    write_version(store.spark, f"{store.root}/manifests/load={load}", json.dumps(doc, sort_keys=True))
 
 
 def load_sources(

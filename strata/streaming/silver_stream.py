@@ -42,6 +42,13 @@ class StreamHistory(SilverStore):
         ]
         return max(loads) if loads else None
 
+    def committed(self) -> dict[int, str]:
+        """Loads with a manifest, and the attempt that wrote the newest one."""
+        last = self.committed_load()
+        if last is None:
+            return {}
+        return {n: a for n in range(1, last + 1) if (a := self.manifest_attempt(n)) is not None}
+
 
 def merge_micro_batch(batch: DataFrame, batch_id: int, store: StreamHistory, initial_history: DataFrame) -> None:
     """Validate, quarantine, deduplicate, finalize and merge one micro-batch."""
@@ -84,7 +91,7 @@ def keep_silver_current(
 
 def _carry_forward(store: StreamHistory, batch_id: int, initial_history: DataFrame) -> None:
     if batch_id > 0:
-        write_manifest(store, batch_id + 1, store.manifest(batch_id))
+        write_manifest(store, batch_id + 1, store.manifest(batch_id), uuid.uuid4().hex[:12])
         return
     # Nothing merged yet: the initial history becomes load 1 unchanged.
     no_rows = initial_history.select(*cleanse.SILVER_COLUMNS).limit(0)

@@ -102,6 +102,7 @@ def test_stream_merges_each_micro_batch(spark, tmp_path):
     assert current["B"]["amount"] == 3.0
     final = store.read("history", hist)
     assert h.history_integrity(final).count() == 0
+    assert store.quarantine().count() == 0
 
 
 def test_gold_refresh_replaces_and_survives_a_failed_write(spark, tmp_path):
