@@ -21,14 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.bitsets import among, bit_set
 from strata.llm.staging import read_table, stage
 from strata.llm.words import NOT_ALPHANUMERIC, Words, text_slices
 
 WINDOW = 10
 RUN = 6
 RUNS_PER_WINDOW = WINDOW - RUN + 1
-# The bit set takes 8 MB whatever the size of the benchmark; a fuller set only lets more windows reach the join.
-BITS = 26
 
 WINDOWS = "array<struct<start:long,length:int,window:long>>"
 
@@ -75,24 +74,6 @@ def _item_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 )
 
 
-def _bit_set(runs: DataFrame) -> np.ndarray:
-    """The lowest ``BITS`` bits of all hashes as a bit set, put together by Spark in words of 32 bits."""
-    place = F.col("hash").bitwiseAND(2**BITS - 1)
-    parts = (
-        runs.groupBy(F.shiftright(place, 5).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast((hash & {2**BITS - 1}) % 32 AS INT))")).alias("bits"))
-        .toPandas()
-    )
-    words = np.zeros(2**BITS // 32, np.uint32)
-    words[parts["word"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64).astype(np.uint32)
-    return words
-
-
-def _among(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(2**BITS - 1)
-    return (words[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1 == 1
-
-
 def shared_windows(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each row of ``docs`` (doc_id, text) with its number of words, and all windows it shares with items.
 
@@ -108,7 +89,7 @@ def shared_windows(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Da
         "benchmark-windows",
     )
     lengths = sorted(r[0] for r in items.select("length").distinct().collect())
-    known = spark.sparkContext.broadcast(_bit_set(items.filter("kind = 'run'")))
+    known = spark.sparkContext.broadcast(bit_set(items.filter("kind = 'run'"), "hash"))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
@@ -117,10 +98,10 @@ def shared_windows(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Da
             for length in lengths:
                 windows, at = words.grams(length)
                 if length < WINDOW:
-                    near = _among(windows, known.value)
+                    near = among(windows, known.value)
                 else:
                     runs, run_at = kept_runs(words)
-                    run_at = run_at[_among(runs, known.value)]
+                    run_at = run_at[among(runs, known.value)]
                     close = np.zeros(len(words.starts) + WINDOW, bool)
                     for k in range(RUNS_PER_WINDOW):
                         close[run_at - k] = True  # before the first word this marks the spare places at the end
