@@ -99,8 +99,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = 1024, keep_ids: bo
             for begin in range(0, len(batch), 500):
                 rows = batch.slice(begin, 500)
                 of, piece, start, ids = [], [], [], []
-                for row, text in enumerate(rows.column("text")):
-                    whole = encode(text.as_py() or "") + end
+                for row, whole in enumerate(encode(rows.column("text").fill_null("").to_pylist())):
+                    whole += end
                     n = len(whole) // 4
                     first = (n - 1) % most + 1
                     for k, at in enumerate([0, *range(first, n, most)]):

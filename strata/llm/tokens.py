@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Parts kept by one Python worker; at about 200 bytes each.
-KEPT_PARTS = 400_000
+KEPT_PARTS = 1_000_000
 
 # A space before white space does not belong to the word after it.
 _UNEVEN = re.compile(r" (?=\s|$)")
@@ -54,8 +54,6 @@ class TextEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Keep the ids of new parts."""
-        if len(self.parts) + len(self.words) > KEPT_PARTS:
-            self.parts, self.words = {}, {}
         hard = []
         for part in parts:
             words = _SIMPLE.findall(part)
@@ -66,21 +64,13 @@ class TextEncoder:
         for part, encoding in zip(hard, self.tokenizer.encode_batch_fast(hard, add_special_tokens=False), strict=True):
             self.parts[part] = array("I", encoding.ids).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as unsigned 32-bit integers in the machine's (little-endian) order."""
-        if _UNEVEN.search(text):
-            parts = _CUT.split(text)
-        else:
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + x for x in rest]]
-        try:
-            return b"".join([self.parts[x] for x in parts])
-        except KeyError:
-            new = {x for x in parts if x not in self.parts}
-            known = {x: self.parts[x] for x in set(parts) - new}
-            self._learn(new)
-            known.update((x, self.parts[x]) for x in new)
-            return b"".join([known[x] for x in parts])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit integers in the machine's (little-endian) order."""
+        if len(self.parts) + len(self.words) > KEPT_PARTS:
+            self.parts, self.words = {}, {}
+        cut = [_CUT.split(t) if _UNEVEN.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for t in texts]
+        self._learn(set().union(*cut) - self.parts.keys())
+        return [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
 
 
 @cache
