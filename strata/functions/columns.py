@@ -59,10 +59,20 @@ def is_finite(c: Column | str) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+# Doubles from here on no longer tell neighbouring cents apart.
+EXACT_BELOW = 9e13
+
+
+def has_cents(c: Column | str) -> Column:
+    """Whether an amount is a number small enough to be known to the cent."""
+    c = col_of(c)
+    return is_finite(c) & (F.abs(c) < EXACT_BELOW)
+
+
 def cents(c: Column | str) -> Column:
-    """A money amount as whole cents (null for null, NaN and infinities)."""
+    """A money amount as whole cents (null for null and for amounts without exact cents)."""
     c = col_of(c)
-    return F.when(is_finite(c), F.round(c * 100).cast("long"))
+    return F.when(has_cents(c), F.round(c * 100).cast("long"))
 
 
 def round_ratio(num: Column, den: Column, scale: int = 2) -> Column:
@@ -82,29 +92,34 @@ def round_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     return F.when(d != 0, sign * mag / F.lit(factor))
 
 
-def _special_sum(c: Column) -> Column:
-    # Sum of the non-finite values only: NaN, or an infinity, or null when none.
-    return F.sum(F.when(~is_finite(c), c))
+def special_sum(c: Column) -> Column:
+    """Aggregate: sum of the amounts without exact cents (huge, infinite, NaN); null when none."""
+    return F.sum(F.when(~has_cents(c), c))
+
+
+def cents_sum(c: Column) -> Column:
+    """Aggregate: sum of whole cents as a double, exact up to 2 ** 53 and never overflowing."""
+    return F.sum(cents(c).cast("double"))
 
 
 def money_sum(c: Column | str) -> Column:
     """Aggregate: sum of amounts as if on exact cents; null when no amount.
 
-    A NaN or infinite amount makes the sum NaN or infinite, as plain double
-    arithmetic would.
+    Huge, infinite and NaN amounts are added as plain doubles.
     """
     c = col_of(c)
-    exact = F.sum(cents(c)) / F.lit(100)
-    special = _special_sum(c)
-    return F.when(special.isNotNull(), special).otherwise(exact)
+    exact = cents_sum(c) / F.lit(100)
+    special = special_sum(c)
+    return F.when(special.isNotNull(), special + F.coalesce(exact, F.lit(0.0))).otherwise(exact)
 
 
 def money_avg(c: Column | str) -> Column:
     """Aggregate: mean of the non-null amounts on exact cents, rounded half away."""
     c = col_of(c)
-    special = _special_sum(c)
-    exact = round_ratio(F.sum(cents(c)), F.count(cents(c)) * 100)
-    return F.when(special.isNotNull(), special).otherwise(exact)
+    total, count = cents_sum(c), F.count(cents(c)) * 100
+    # Integer arithmetic has room for sums below 4e16 cents.
+    exact = F.when(F.abs(total) < 4e16, round_ratio(total, count)).otherwise(total / count)
+    return F.when(special_sum(c).isNotNull(), money_sum(c) / F.count(c)).otherwise(exact)
 
 
 def round_money(c: Column | str) -> Column:

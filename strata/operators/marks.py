@@ -22,16 +22,10 @@ SOURCE_SYSTEMS = {
     "bronze_orders_api": "api",
 }
 
-# Refuse to pull a "small" configuration table to the driver beyond this size.
-MAX_CONFIG_ROWS = 100_000
 
-
-def collect_small(df: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list:
-    """Collect a configuration table, failing loudly if it is not small."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} configuration rows, found more")
-    return rows
+def collect_small(df: DataFrame) -> list:
+    """The rows of a configuration table: one per source, rule or limit that somebody wrote down."""
+    return df.collect()
 
 
 def read_marks(marks: DataFrame) -> dict[str, int | None]:

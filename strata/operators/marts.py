@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.columns import cents, is_finite, money_avg, money_sum, round_money, round_ratio
+from strata.functions.columns import cents_sum, money_avg, money_sum, round_money, round_ratio, special_sum
 from strata.operators.ranking import rank_descending
 from strata.plans.clock import as_date, as_timestamp
 
@@ -266,8 +266,8 @@ def customer_cohorts(current: DataFrame) -> DataFrame:
         .groupBy("user_id", month.alias("order_month"))
         .agg(
             F.count(F.lit(1)).alias("_orders"),
-            F.sum(cents(_completed("amount"))).alias("_cents"),
-            F.sum(F.when(~is_finite(_completed("amount")), _completed("amount"))).alias("_special"),
+            cents_sum(_completed("amount")).alias("_cents"),
+            special_sum(_completed("amount")).alias("_special"),
         )
     )
     cohort = F.min("order_month").over(Window.partitionBy("user_id"))
@@ -286,7 +286,7 @@ def customer_cohorts(current: DataFrame) -> DataFrame:
             F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
             "active_customers",
             F.col("orders").cast("long").alias("orders"),
-            F.when(F.col("_s").isNotNull(), F.col("_s"))
+            F.when(F.col("_s").isNotNull(), F.col("_s") + F.coalesce(F.col("_c"), F.lit(0.0)) / F.lit(100))
             .otherwise(F.coalesce(F.col("_c"), F.lit(0)) / F.lit(100))
             .alias("completed_revenue"),
         )

@@ -245,7 +245,7 @@ def run_suite(
     results.write.mode("append").partitionBy("run_id").option("mergeSchema", "true").parquet(results_path)
     saved = results.sparkSession.read.parquet(results_path).filter(F.col("run_id") == run_id).drop("run_id")
     if raise_on_failure:
-        failed = [r["check_name"] for r in saved.filter(~F.col("passed")).select("check_name").limit(100).collect()]
+        failed = [r["check_name"] for r in saved.filter(~F.col("passed")).select("check_name").collect()]
         if failed:
             raise QualityCheckFailed(f"quality checks failed: {', '.join(sorted(set(failed)))}")
     return saved

@@ -534,12 +534,7 @@ def bronze_to_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark = prepare(spark)
     root = run_dir(spark, "silver_stream")
     bronze = _bronze(spark, tables_dir)
-    stream = (
-        spark.readStream.schema(bronze.schema)
-        .option("pathGlobFilter", "bronze_orders.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    stream = landing.stream_table(spark, f"{tables_dir}/bronze_orders.parquet", bronze.schema)
     store = silver_stream.StreamHistory(spark, root)
     q = silver_stream.keep_silver_current(stream, store, _versions(spark, tables_dir), f"{root}/_checkpoint")
     landing.drain(q)
@@ -553,7 +548,7 @@ def _land_topic(spark, tables_dir, continuous: bool) -> DataFrame:
     spark = prepare(spark)
     root = run_dir(spark, "topic")
     target, checkpoint = f"{root}/bronze_orders_kafka", f"{root}/_checkpoints/bronze_orders_kafka"
-    messages = landing.read_topic(spark, path=tables_dir, file_name="order_messages.parquet")
+    messages = landing.read_topic(spark, path=f"{tables_dir}/order_messages.parquet")
     if continuous:
         q = landing.land_topic(messages, target, checkpoint, continuous=True)
         q.processAllAvailable()

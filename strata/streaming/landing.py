@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from strata.sources import files, kafka
 from strata.sources.tables import read_latest, write_version
@@ -46,19 +47,31 @@ DEFAULT_INTERVAL = "30 seconds"
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def stream_table(spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None) -> DataFrame:
+    """A whole Parquet table as a stream, whether it is one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(place):
+        return reader.parquet(path)
+    # The file source takes folders only: stream the one file out of its folder.
+    return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
+
+
 def read_topic(
     spark: SparkSession,
     topic: str | None = None,
     kafka_options: dict | None = None,
     path: str | None = None,
-    file_name: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """The order topic as a stream, from the earliest offset.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) this is
-    Spark's Kafka source and lost offsets are tolerated. Without it, Parquet
-    files of recorded messages under ``path`` stand in for the topic
-    (``file_name`` picks one file name in that folder).
+    Spark's Kafka source and lost offsets are tolerated. Without it, a Parquet
+    table of recorded messages at ``path`` stands in for the topic;
+    ``max_files`` bounds the files of one micro-batch.
     """
     if kafka_options:
         reader = (
@@ -70,10 +83,7 @@ def read_topic(
         for k, v in kafka_options.items():
             reader = reader.option(k, v)
         return reader.load()
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(path)
+    return stream_table(spark, path, MESSAGE_SCHEMA, max_files)
 
 
 def topic_to_bronze_rows(messages: DataFrame) -> DataFrame:

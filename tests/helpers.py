@@ -19,8 +19,8 @@ def ts(text):
     return dt.datetime.fromisoformat(text)
 
 
-def bronze_row(order_id, user_id, amount, order_date, status, at="2026-09-06 14:30:00",
-               partition=0, offset=None, load_id="load-1", system="kafka"):
+def bronze_row(order_id, user_id, amount, order_date, status, at="2025-03-11 08:15:00",
+               partition=0, offset=None, load_id="batch-a", system="kafka"):
     t = ts(at)
     return (order_id, user_id, amount, order_date, status, t, partition, offset, t, system, load_id, t.date())
 

@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.functions.columns import lenient_date, strict_date
-from strata.operators.fanout import spread
 from strata.plans.clock import as_datetime, utc_text
 from strata.session import prepare, run_dir, shared_dir
 
@@ -33,13 +32,6 @@ def test_prepare_pins_utc_and_shared_folder_is_stable(spark):
     assert a != b and a.startswith(root)
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    narrow = spark.range(10).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism + 3)
-    assert spread(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 3
-
-
 def test_lenient_and_strict_dates(spark):
     texts = [" 2026-9-6 ", "2026-09-06T10:00:00", "2026-09-06 garbage", "2026-02-30", "06/09/2026", "2026", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

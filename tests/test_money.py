@@ -57,3 +57,13 @@ def test_session_setting_moves_the_reporting_moment(spark, data_root):
     finally:
         spark.conf.unset(jobs.AS_OF_SETTING)
     assert str(row["processing_timestamp"]) == "2026-09-15 00:00:00"
+
+
+def test_huge_and_special_amounts_never_stop_a_sum(spark):
+    rows = [("a", 1e15), ("a", 0.1), ("b", 1e17), ("c", 1e300), ("d", float("nan")), ("d", 1.0), ("e", float("inf")), ("f", 0.1), ("f", 0.2)]
+    df = spark.createDataFrame(rows, "k string, amount double").groupBy("k")
+    got = {r["k"]: (r["s"], r["m"]) for r in df.agg(money_sum("amount").alias("s"), money_avg("amount").alias("m")).collect()}
+    assert got["a"] == (1e15 + 0.1, (1e15 + 0.1) / 2)
+    assert got["b"] == (1e17, 1e17) and got["c"] == (1e300, 1e300)
+    assert all(x != x for x in got["d"]) and got["e"] == (float("inf"),) * 2
+    assert got["f"] == (0.3, 0.15)
