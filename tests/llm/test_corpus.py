@@ -24,7 +24,8 @@ PROSE = (
 
 
 def text(n, begin=0):
-    return " ".join(PROSE[(begin + 7 * i * i + i) % len(PROSE)] + str((begin + i) % 13) for i in range(n))
+    """Words in an order that doesn't repeat."""
+    return " ".join(PROSE[zlib.crc32(f"{begin} {i}".encode()) % len(PROSE)] for i in range(n))
 
 
 @pytest.fixture(scope="module")
