@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.functions.columns import lenient_date
 from strata.operators.marks import SOURCE_SYSTEMS, collect_small
@@ -74,12 +75,6 @@ def history_metrics(history: DataFrame, as_of=None, table_name: str = "order_ver
     )
 
 
-_FRESHNESS_SCHEMA = (
-    "table_name string, layer string, max_age_minutes int, latest timestamp, "
-    "age_minutes double, status string, severity string"
-)
-
-
 def freshness_sla(
     slas: DataFrame,
     resolve: Callable[[str], DataFrame] | Mapping[str, DataFrame],
@@ -87,57 +82,45 @@ def freshness_sla(
 ) -> DataFrame:
     """Label each listed table FRESH, STALE, EMPTY or ERROR against its age limit.
 
-    A table or column that cannot be read gives an ERROR row instead of
-    failing the run.
+    Each table is measured by a job of its own, one row of which reaches the
+    driver, so a table or column that cannot be read gives an ERROR row whenever
+    that shows, and the others are still measured.
     """
     if isinstance(resolve, Mapping):
         tables = resolve
         resolve = tables.__getitem__
     spark: SparkSession = slas.sparkSession
-    parts = []
+    measured = []
     for sla in collect_small(slas):
-        name, column, limit = sla["table_name"], sla["timestamp_column"], sla["max_age_minutes"]
-        head = [F.lit(name).alias("table_name"), F.lit(sla["layer"]).alias("layer"),
-                F.lit(limit).cast("int").alias("max_age_minutes")]
+        name, column = sla["table_name"], sla["timestamp_column"]
+        latest, readable = None, True
         try:
-            df = resolve(name)
-            m = df.agg(F.count(F.lit(1)).alias("_n"), F.max(F.col(column)).alias("_latest"))
-            m.schema  # resolves the column now, so a missing one is an ERROR row
+            times = resolve(name).select(F.col(column).alias("t"))
+            if isinstance(times.schema["t"].dataType, StringType):
+                raise TypeError(f"column {column} is text")
+            latest = times.agg(F.unix_micros(F.max("t").cast("timestamp"))).first()[0]
         except Exception as exc:  # a monitor reports unreadable tables, it does not stop
             log.warning("freshness check of %s failed: %s", name, exc)
-            err = spark.range(1).select(
-                *head,
-                F.lit(None).cast("timestamp").alias("latest"),
-                F.lit(None).cast("double").alias("age_minutes"),
-                F.lit("ERROR").alias("status"),
-                F.lit(None).cast("string").alias("severity"),
-            )
-            parts.append(err)
-            continue
-        latest = F.col("_latest").cast("timestamp")
-        age = _minutes_between(as_timestamp(as_of), latest)
-        status = (
-            F.when((F.col("_n") == 0) | latest.isNull(), "EMPTY")
-            .when(age > F.lit(float(limit)), "STALE")
-            .otherwise("FRESH")
-        )
-        parts.append(
-            m.select(*head, latest.alias("latest"), age.alias("age_minutes"), status.alias("status")).select(
-                "table_name",
-                "layer",
-                "max_age_minutes",
-                F.when(F.col("status") != "EMPTY", F.col("latest")).alias("latest"),
-                F.when(F.col("status") != "EMPTY", F.col("age_minutes")).alias("age_minutes"),
-                "status",
-                F.when(F.col("status") == "STALE", "CRITICAL").cast("string").alias("severity"),
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], _FRESHNESS_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            readable = False
+        measured.append((name, sla["layer"], sla["max_age_minutes"], latest, readable))
+    latest = F.timestamp_micros("_latest")
+    age = _minutes_between(as_timestamp(as_of), latest)
+    status = (
+        F.when(~F.col("_readable"), "ERROR")
+        .when(latest.isNull(), "EMPTY")
+        .when(age > F.col("max_age_minutes"), "STALE")
+        .otherwise("FRESH")
+    )
+    schema = "table_name string, layer string, max_age_minutes int, _latest long, _readable boolean"
+    return spark.createDataFrame(measured, schema).select(
+        "table_name",
+        "layer",
+        "max_age_minutes",
+        latest.alias("latest"),
+        age.alias("age_minutes"),
+        status.alias("status"),
+        F.when(status == "STALE", "CRITICAL").alias("severity"),
+    )
 
 
 def processing_lag(

@@ -157,7 +157,7 @@ def daily_calendar(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def customer_rank(summary: DataFrame, buckets: int = 64) -> DataFrame:
+def customer_rank(summary: DataFrame, buckets: int | None = None) -> DataFrame:
     """Rank customers with positive lifetime value, highest first (ties share, gaps follow)."""
     ranked = rank_descending(
         summary.filter(F.col("customer_lifetime_value") > 0).drop("processing_timestamp"),

@@ -16,8 +16,9 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.operators.history import current_rows
 from strata.operators.marks import collect_small
@@ -181,12 +182,63 @@ def _measures(rule: Rule, as_of) -> tuple[list[Column], Column, Column]:
     return aggs, passed, F.coalesce(msg, F.lit("no measurement"))
 
 
+def _result(rule: Rule, passed: Column, message: Column) -> Column:
+    return F.struct(
+        F.lit(int(rule.rule_id)).alias("rule_id"),
+        F.lit(rule.check_name).alias("check_name"),
+        F.lit(rule.table_name).alias("table_name"),
+        F.lit(rule.layer or DEFAULT_LAYER).alias("layer"),
+        passed.alias("passed"),
+        message.alias("message"),
+    )
+
+
+def _require_comparable(df: DataFrame, rule: Rule) -> None:
+    """Text has no range and no age: comparing it would fail at its first odd value."""
+    if rule.check in ("range", "freshness") and isinstance(df.select(rule.column_name).schema[0].dataType, StringType):
+        raise TypeError(f"column {rule.column_name} is text")
+
+
+def _evaluate_group(rules: list[Rule], resolve: Callable[[str], DataFrame], as_of) -> DataFrame:
+    """One aggregation for rules on the same rows of one table."""
+    df = resolve(rules[0].table_name)
+    if rules[0].current_only:
+        df = current_rows(df)
+    aggs, rows = [], []
+    for r in rules:
+        _require_comparable(df, r)
+        a, passed, msg = _measures(r, as_of)
+        aggs.extend(a)
+        rows.append(_result(r, passed, msg))
+    out = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    out.schema  # resolves all columns now
+    return out
+
+
+def _evaluate_each(rules: list[Rule], resolve: Callable[[str], DataFrame], as_of, spark: SparkSession) -> list[DataFrame]:
+    """The rules one by one; one that cannot be measured gives a failed result that says why."""
+    parts = []
+    for r in rules:
+        try:
+            parts.append(_evaluate_group([r], resolve, as_of))
+        except Exception as exc:  # whatever a table's reader raises
+            reason = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            log.warning("quality rule %s cannot be measured: %s", r.rule_id, reason)
+            failed = _result(r, F.lit(False), F.lit(f"cannot be measured: {reason}"))
+            parts.append(spark.range(1).select(F.inline(F.array(failed))))
+    return parts
+
+
 def evaluate_rules(
     rules: list[Rule],
     resolve: Callable[[str], DataFrame] | Mapping[str, DataFrame],
     as_of=None,
 ) -> DataFrame:
-    """One result row per known rule; rules on the same table share one aggregation."""
+    """One result row per known rule; rules on the same table share one aggregation.
+
+    A rule whose table or column cannot be read fails, and the others still run.
+    """
+    spark = SparkSession.active()
     if isinstance(resolve, Mapping):
         tables = resolve
         resolve = tables.__getitem__
@@ -200,25 +252,11 @@ def evaluate_rules(
     for r in known:
         groups.setdefault((r.table_name, bool(r.current_only)), []).append(r)
     parts = []
-    for (table, only_current), group in groups.items():
-        df = resolve(table)
-        if only_current:
-            df = current_rows(df)
-        aggs, rows = [], []
-        for r in group:
-            a, passed, msg = _measures(r, as_of)
-            aggs.extend(a)
-            rows.append(
-                F.struct(
-                    F.lit(int(r.rule_id)).alias("rule_id"),
-                    F.lit(r.check_name).alias("check_name"),
-                    F.lit(r.table_name).alias("table_name"),
-                    F.lit(r.layer or DEFAULT_LAYER).alias("layer"),
-                    passed.alias("passed"),
-                    msg.alias("message"),
-                )
-            )
-        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+    for group in groups.values():
+        try:
+            parts.append(_evaluate_group(group, resolve, as_of))
+        except Exception:  # find out which of them
+            parts.extend(_evaluate_each(group, resolve, as_of, spark))
     if not parts:
         raise ValueError("no known quality rules to run")
     out = parts[0]

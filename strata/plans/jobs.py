@@ -13,6 +13,8 @@ at another moment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cleanse, health, history, marks, marts, quality
@@ -260,14 +262,10 @@ def watermark_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Quality -------------------------------------------------------------------
 
 
-def _rule_tables(spark, tables_dir) -> dict:
-    """Tables quality rules and freshness limits may name, by name."""
-    versions = _versions(spark, tables_dir)
-    return {
-        "order_versions": versions,
-        "bronze_orders": _bronze(spark, tables_dir),
-        "gold_orders_daily": marts.daily_orders(history.current_rows(versions), _as_of(spark)),
-    }
+def _rule_tables(spark, tables_dir) -> Callable[[str], DataFrame]:
+    """Opens a table that quality rules and freshness limits may name; only then is it read."""
+    known = {"order_versions": _versions, "bronze_orders": _bronze, "gold_orders_daily": daily_orders}
+    return lambda name: known[name](spark, tables_dir)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

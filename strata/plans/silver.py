@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cleanse, health, history, marks
+from strata.plans.clock import as_datetime
 from strata.sources.tables import path_exists, read_latest, write_version
 
 HISTORY_SCHEMA_COLUMNS = history.HISTORY_COLUMNS
@@ -260,6 +261,7 @@ def load_sources(
     sources keeps its latest row.
     """
     spark = bronze.sparkSession
+    effective_at = as_datetime(effective_at)  # one time for all steps of the load
     committed = store.committed_load()
     manifest = store.manifest(committed)
     current_marks = store.read("marks", initial_marks)
@@ -296,7 +298,7 @@ def load_sources(
             finalized.unpersist()
     finally:
         validated.unpersist()
-    new_history = spark.read.parquet(*store.history_paths(new_manifest)).select(*HISTORY_SCHEMA_COLUMNS)
+    new_history = store.history_from(new_manifest)
     _write(health.history_metrics(new_history, effective_at), store.folder("metrics", load, attempt))
     sized = spark.createDataFrame(list(pending.items()), "source_table string, upper long").select(
         "source_table", F.lit(1).alias("batch_rows"), F.timestamp_micros("upper").alias("max_ingestion_time")

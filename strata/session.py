@@ -53,13 +53,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``. When a session has none (a
-    local run), the SQL warehouse folder is used and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    It is the session's ``spark.checkpoint.dir``. When a local session has none,
+    the SQL warehouse folder is used and registered as the checkpoint folder, so
+    ``DataFrame.checkpoint`` works too. On a cluster the setting is required,
+    since its machines would each write to a disk of their own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
         if root.startswith("file:"):
             root = root[len("file:"):]

@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.plans.clock import as_timestamp
+from strata.session import run_dir
 
 # Methods the poller can send.
 SUPPORTED_METHODS = ("GET", "POST")
-# Status codes that are retried, with exponential backoff.
+# Status codes that are retried, as are requests without an answer, with exponential backoff.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 MAX_RETRIES = 3
 BACKOFF_FACTOR = 1.0
@@ -175,10 +176,15 @@ def land_api_responses(responses: DataFrame, target: str, as_of=None, raise_on_f
     """Append the rows of every successful request to the Bronze API table, then report failures.
 
     All endpoints are landed in one write before any failure is raised, so one
-    failing endpoint never blocks the others. New columns are added on append.
+    failing endpoint never blocks the others. The responses are saved first and
+    read back from there, so freshly polled requests are sent only once.
     """
+    spark = responses.sparkSession
+    saved = run_dir(spark, "api-responses")
+    responses.write.parquet(saved)
+    responses = spark.read.schema(responses.schema).parquet(saved)
     rows = api_bronze_rows(responses, as_of)
-    rows.write.mode("append").option("mergeSchema", "true").partitionBy("_bronze_ingestion_date").parquet(target)
+    rows.write.mode("append").partitionBy("_bronze_ingestion_date").parquet(target)
     if raise_on_failure:
         failed = (
             request_outcomes(responses).filter(F.col("outcome") != "success")
@@ -187,7 +193,8 @@ def land_api_responses(responses: DataFrame, target: str, as_of=None, raise_on_f
         if failed:
             detail = ", ".join(f"{r['endpoint']} ({r['count']})" for r in failed)
             raise ApiIngestionFailed(f"failed requests per endpoint: {detail}")
-    return responses.sparkSession.read.option("mergeSchema", "true").parquet(target)
+    # With the schema given, a table that has no rows yet can be read as well.
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def _member_columns(elements: DataFrame) -> list[tuple[str, str]]:
@@ -217,11 +224,10 @@ def _member_columns(elements: DataFrame) -> list[tuple[str, str]]:
 def _member_value(name: str, typ: str) -> Column:
     mv = F.variant_get(F.col("_element"), f"$['{name}']", "variant")
     t = _vtype(mv)
-    if name == "amount" or typ.startswith(("DECIMAL", "DOUBLE", "FLOAT", "BIGINT", "INT")):
+    if name == "amount" or name not in ORDER_MEMBERS and typ.startswith(("DECIMAL", "DOUBLE", "FLOAT", "BIGINT", "INT")):
         return F.when(_is_numeric(t), F.variant_get(mv, "$", "double"))
-    if typ.startswith(("OBJECT", "ARRAY")):
-        return F.when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(mv))
-    return F.when(t == "STRING", F.variant_get(mv, "$", "string"))
+    text = F.when(t == "STRING", F.variant_get(mv, "$", "string"))
+    return text if name in ORDER_MEMBERS else text.when(t != "VOID", F.to_json(mv))
 
 
 def _at_or_after(pos: tuple) -> Column:
@@ -232,7 +238,8 @@ def _at_or_after(pos: tuple) -> Column:
 def append_evolving(responses: DataFrame, target: str) -> DataFrame:
     """Append each response's order rows in fetch order, adding columns as they appear.
 
-    Members become columns (numbers as doubles, nested objects as JSON text).
+    Members become columns: numbers as doubles, all else as text, which is JSON
+    for flags, nested objects, lists, and numbers in a member that also has text.
     Consecutive responses that bring no new member are appended together, so
     the number of writes is the number of schema changes plus one, not the
     number of responses; each write adds the columns its rows first bring.
@@ -277,20 +284,21 @@ def urllib_transport(timeout: float = TIMEOUT_SECONDS) -> Transport:
     """An HTTP transport on the standard library: returns (status, content type, body)."""
 
     def send(req: dict):
+        import http.client
         import urllib.error
         import urllib.request
 
         headers = {"Accept": "application/json"}
         if req.get("auth_header"):
             headers["Authorization"] = req["auth_header"]
-        r = urllib.request.Request(req["url"], method=req["method"].upper(), headers=headers,
-                                   data=b"" if req["method"].upper() == "POST" else None)
         try:
+            r = urllib.request.Request(req["url"], method=req["method"].upper(), headers=headers,
+                                       data=b"" if req["method"].upper() == "POST" else None)
             with urllib.request.urlopen(r, timeout=timeout) as resp:
                 return resp.status, resp.headers.get("Content-Type"), resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as e:
             return e.code, e.headers.get("Content-Type"), e.read().decode("utf-8", "replace")
-        except OSError:
+        except (OSError, ValueError, http.client.HTTPException):  # no answer, or no usable address
             return None, None, None
 
     return send
@@ -338,7 +346,7 @@ def _poll_one(req: dict, send: Transport, sleep: Callable[[float], None]) -> lis
         rows.append({**base, "attempt": attempt, "requested_at": at, "status_code": status,
                      "content_type": ctype, "body": body,
                      "elapsed_ms": int((time.monotonic() - started) * 1000)})
-        if status not in RETRY_STATUSES or attempt > MAX_RETRIES:
+        if (status is not None and status not in RETRY_STATUSES) or attempt > MAX_RETRIES:
             break
         sleep(BACKOFF_FACTOR * (2 ** (attempt - 1)))
     return rows

@@ -28,14 +28,13 @@ from strata.plans.clock import as_timestamp
 BASE_COLUMNS = ("order_id", "user_id", "amount", "order_date", "status")
 NUMERIC_COLUMNS = ("amount",)
 
-# A comma outside double quotes (an even number of quotes follows it).
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _text(content: Column) -> Column:
-    return F.regexp_replace(F.decode(content, "UTF-8"), "^\ufeff", "")
+    """A file's text; bytes that are not UTF-8 become replacement characters."""
+    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "^\ufeff", "")
 
 
 def header_line(content: Column) -> Column:
@@ -56,15 +55,26 @@ def _unquote(field: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """CSV fields of one line, quotes removed; empty fields become null.
 
-    Lines without a double quote (nearly all) take a plain split; only quoted
-    lines pay for the quote-aware pattern.
+    A comma separates fields where an even number of double quotes follows it.
+    Lines without a double quote (nearly all) take a plain split. In the others
+    such commas become line breaks, which a line has none of, and split there.
     """
-    parts = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(line, _FIELD_SPLIT, -1))
+
+    def mark(between_quotes: Column) -> Column:
+        def part(text: Column, i: Column) -> Column:
+            outside = (F.size(between_quotes) - i) % 2 == 1
+            return F.when(outside, F.replace(text, F.lit(","), F.lit("\n"))).otherwise(text)
+
+        return F.array_join(F.transform(between_quotes, part), '"')
+
+    # Inside transform the line is cut at its quotes once, not again for every part.
+    marked = F.transform(F.array(F.split(line, '"', -1)), mark)[0]
+    parts = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(marked, "\n", -1))
     return F.transform(F.transform(parts, _unquote), lambda x: F.nullif(x, F.lit("")))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty data line: path, line number (header is 1), header, fields."""
+    """One row per non-empty data line: path, line number (header is 1), header in lower case, fields."""
     # Decode each file and take its header once, before the explode; otherwise
     # the header would be recomputed from the whole content for every line.
     decoded = files.select(
@@ -74,7 +84,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     ).select(
         "path",
         "modificationTime",
-        F.split(F.regexp_replace(F.substring_index("_text", "\n", 1), "\r$", ""), ",", -1).alias("_header"),
+        F.split(F.lower(F.regexp_replace(F.substring_index("_text", "\n", 1), "\r$", "")), ",", -1).alias("_header"),
         F.split("_text", "\n", -1).alias("_lines"),
     )
     exploded = decoded.select(
@@ -91,7 +101,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    pos = F.array_position(F.col("_header"), name)
+    pos = F.array_position(F.col("_header"), name.lower())
     return F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
 
 
@@ -131,6 +141,8 @@ def observed_columns(files: DataFrame) -> list[str]:
     """Every column name seen in any header, base columns first, then in first-seen order.
 
     Only distinct header names reach the driver, a set bounded by the schema.
+    An empty name is no column, and of names that differ only in case, which a
+    table cannot tell apart, the first one seen stands for all.
     """
     names = (
         files.select(F.posexplode(header_columns(F.col("content"))).alias("_i", "name"), "modificationTime", "path")
@@ -139,8 +151,11 @@ def observed_columns(files: DataFrame) -> list[str]:
         .orderBy("_first")
         .collect()
     )
-    seen = [r["name"] for r in names]
-    return [*BASE_COLUMNS, *[n for n in seen if n not in BASE_COLUMNS]]
+    columns = {c.lower(): c for c in BASE_COLUMNS}
+    for r in names:
+        if r["name"]:
+            columns.setdefault(r["name"].lower(), r["name"])
+    return list(columns.values())
 
 
 def to_bronze(parsed: DataFrame, columns: Sequence[str], as_of=None) -> DataFrame:

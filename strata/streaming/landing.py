@@ -152,7 +152,8 @@ class SchemaLocation:
 
     def widen(self, seen: list[str]) -> list[str]:
         known = self.columns()
-        grown = [*known, *[c for c in seen if c not in known]]
+        names = {c.lower() for c in known}
+        grown = [*known, *[c for c in seen if c.lower() not in names]]
         if grown != known:
             write_version(self.spark, self.folder, json.dumps(grown))
         return grown

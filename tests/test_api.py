@@ -95,3 +95,54 @@ def test_final_response_per_request(spark):
     assert len(final) == 13
     assert final[13]["status_code"] == 200 and final[13]["attempts"] == 2
     assert final[11]["attempt"] == 0 and final[11]["attempts"] == 0
+
+
+def _counting(folder, answer):
+    """A transport that leaves one file per call and always gives the same answer."""
+
+    def make():
+        import uuid
+
+        def send(req):
+            open(f"{folder}/{uuid.uuid4().hex}", "w").close()
+            return answer
+
+        return send
+
+    return make
+
+
+def test_landing_polled_requests_sends_each_once(spark, tmp_path):
+    import os
+
+    import pytest
+
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    requests = spark.createDataFrame([(1, "orders", "http://example.invalid", "POST", None)],
+                                     "request_id long, endpoint string, url string, method string, auth_header string")
+    polled = api.poll_endpoints(requests, _counting(str(calls), (404, "application/json", "{}")), sleep=api.no_sleep)
+    with pytest.raises(api.ApiIngestionFailed):
+        api.land_api_responses(polled, str(tmp_path / "failed"))
+    assert len(os.listdir(calls)) == 1
+    # Without an answer a request is tried again.
+    silent = api.poll_endpoints(requests, _counting(str(calls), (None, None, None)), sleep=api.no_sleep)
+    assert [r["attempt"] for r in silent.collect()] == [1, 2, 3, 4]
+
+
+def test_an_address_without_scheme_is_a_request_without_answer():
+    assert api.urllib_transport()({"url": "example.invalid/orders", "method": "GET"}) == (None, None, None)
+
+
+def test_landing_only_empty_answers(spark, tmp_path):
+    empty = _responses(spark, [(1, "GET", None, 1, 200, "application/json", "[]")])
+    assert api.land_api_responses(empty, str(tmp_path / "api")).count() == 0
+
+
+def test_evolving_append_keeps_members_of_any_type(spark, tmp_path):
+    # Made-up elements whose members are flags, lists, or numbers in one order and text in another.
+    body = '[{"order_id": "A", "gift": true, "size": 4, "tags": ["x"]}, {"order_id": "B", "gift": null, "size": "XL"}]'
+    out = api.append_evolving(_responses(spark, [(1, "GET", None, 1, 200, "application/json", body)]), str(tmp_path / "e"))
+    got = {r["order_id"]: r for r in out.collect()}
+    assert (got["A"]["gift"], got["A"]["size"], got["A"]["tags"]) == ("true", "4", '["x"]')
+    assert (got["B"]["gift"], got["B"]["size"], got["B"]["tags"]) == (None, "XL", None)

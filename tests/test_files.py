@@ -83,3 +83,29 @@ def test_rerun_micro_batch_replaces_its_output(spark, tmp_path):
     landing.land_file_batch(df, target, schema, "2026-10-01 00:00:00", batch_id=0)
     landing.land_file_batch(df, target, schema, "2026-10-01 00:00:00", batch_id=0)
     assert spark.read.parquet(target).count() == 2
+
+
+def test_odd_files_do_not_stop_the_others(spark, tmp_path):
+    # Made-up files: a Latin-1 byte, very many quotes, nothing at all, only a header, names in another case.
+    head = b"order_id,user_id,amount,order_date,status\n"
+    items = [
+        ("latin.csv", head + b"O1,Andr\xe9,1,2026-09-01,pending\n"),
+        ("quotes.csv", head + b"O2,U2,2,2026-09-01," + b'"a,b"' * 50_000 + b"\n"),
+        ("nothing.csv", b""),
+        ("header.csv", head),
+        ("upper.csv", b"Order_ID,user_id,amount,order_date,STATUS,Channel\nO3,U3,3,2026-09-01,pending,web\n"),
+        ("lower.csv", b"order_id,user_id,amount,order_date,status,channel\nO4,U4,4,2026-09-01,pending,app\n"),
+    ]
+    out = landing.land_files_once(spark, _files(spark, items), str(tmp_path / "bronze"), str(tmp_path / "schema"))
+    got = {r["order_id"]: r for r in out.collect()}
+    assert set(got) == {"O1", "O2", "O3", "O4"}
+    assert got["O1"]["user_id"] == "Andr\ufffd"
+    assert got["O2"]["status"].count("a,b") == 50_000 and got["O2"]["_rescued_data"] is None
+    assert got["O3"]["status"] == "pending" and {got["O3"]["Channel"], got["O4"]["Channel"]} == {"web", "app"}
+
+
+def test_fields_split_at_commas_before_an_even_number_of_quotes(spark):
+    lines = ['a,"b,c",d', 'a,"b,c', '"x ""y"", z",,', ',', '"",""', 'a,b"']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [r["f"] for r in df.orderBy("i").select(files.split_fields(df["line"]).alias("f")).collect()]
+    assert got == [["a", "b,c", "d"], ['a,"b', "c"], ['x "y", z', None, None], [None, None], [None, None], ['a,b"']]

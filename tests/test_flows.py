@@ -198,3 +198,26 @@ def test_rerun_after_a_crash_at_each_write(spark, tmp_path, kept):
     assert store.committed_load() == 1
     assert sorted(map(str, store.read("history").collect())) == expected
     assert store.quarantine().count() == 1 and store.metrics().count() == 1
+
+
+def test_topic_landing_reads_files_and_folders_alike(spark, data_root, tmp_path):
+    from strata.plans import jobs
+
+    whole = spark.read.parquet(f"{data_root}/sf0.001/order_messages.parquet")
+    whole.repartition(5).write.parquet(str(tmp_path / "order_messages.parquet"))
+    assert jobs.kafka_to_bronze(spark, str(tmp_path)).count() == whole.count()
+    assert jobs.kafka_to_bronze(spark, f"{data_root}/sf0.001").count() == whole.count()
+
+
+def test_silver_starts_from_nothing_with_only_rejected_rows(spark, tmp_path):
+    from helpers import bronze, bronze_row, history
+
+    from strata.plans import silver
+
+    rows = bronze(spark, [bronze_row(None, "U", 1.0, "2026-09-01", "pending")])
+    store = silver.SilverStore(spark, str(tmp_path / "silver"))
+    no_marks = spark.createDataFrame([], "source_table string, last_processed_time timestamp, updated_at timestamp")
+    load = [rows, store, ["bronze_orders_kafka"], history(spark, []), no_marks]
+    assert silver.load_sources(*load).count() == 0
+    assert store.committed_load() == 1 and store.quarantine().count() == 1
+    assert silver.load_sources(*load).count() == 0 and store.committed_load() == 1

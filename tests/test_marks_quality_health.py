@@ -127,3 +127,21 @@ def test_unique_over_several_columns(spark):
     assert both["passed"] and both["column_name"] == "order_id,user_id"
     with_null = spark.createDataFrame([("A", "U"), ("A", None)], "order_id string, user_id string")
     assert not quality.check_unique(with_null, "order_id,user_id").collect()[0]["passed"]
+
+
+def test_unreadable_tables_give_rows_and_the_rest_still_runs(spark, tmp_path):
+    import datetime as dt
+
+    df = spark.createDataFrame([("x", dt.datetime(2026, 9, 30, 23, 30))], "word string, t timestamp")
+    rules = [
+        quality.Rule(1, "there", "word", "not_null"),
+        quality.Rule(2, "gone", "word", "not_null"),
+        quality.Rule(3, "there", "missing", "unique"),
+        quality.Rule(4, "there", "word", "range", min_value=0.0),
+        quality.Rule(5, "there", "word", "freshness"),
+    ]
+    saved = quality.run_suite(rules, {"there": df}, str(tmp_path / "results"), AS_OF, raise_on_failure=False)
+    assert {r["rule_id"]: r["passed"] for r in saved.collect()} == {1: True, 2: False, 3: False, 4: False, 5: False}
+    slas = spark.createDataFrame([("there", "bronze", "t", 60), ("there", "bronze", "word", 60), ("gone", "bronze", "t", 60)],
+                                 "table_name string, layer string, timestamp_column string, max_age_minutes int")
+    assert [r["status"] for r in health.freshness_sla(slas, {"there": df}, AS_OF).collect()] == ["FRESH", "ERROR", "ERROR"]
