@@ -9,12 +9,18 @@ share three hashes, in a crowd of copies all of them.
 
 Candidates are then confirmed on the full sets. A document in a crowd has many,
 and most say nothing new, so first each document's best few are confirmed and
-connected. Of the other candidates those that would join two components follow.
+connected.
+
+That leaves documents that share a prefix, a region of an order, but lie in
+different components. All of them are compared by their labels, which rules out
+the dissimilar ones. An original may have thousands of copies that resemble it but
+not each other, so each document is first confirmed with the one that most others
+of its region resemble. All pairs that are still open then follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +41,11 @@ NEIGHBOURS = 3
 LEAST_DEPTH = 3
 # Candidates of each document that are confirmed first.
 FIRST = 3
+# Members of a region that are compared with as many others at once.
+CHUNK = 512
+# Hashes that two labels must share over all orders. Texts at the limit of similarity share 120 of 160 on
+# average and fewer than this about once in 20,000 pairs.
+LEAST_SHARED = 98
 
 _numbers = mix(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64))
 FACTORS, SHIFTS = _numbers[::2] | np.uint64(1), _numbers[1::2]
@@ -106,15 +117,10 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = table.slice(max(0, len(table) - NEIGHBOURS))
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
+def _candidates(classes: DataFrame) -> DataFrame:
     """Pairs of copy classes that are neighbours in some order, with the hashes they share over all orders."""
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    labels = (
-        signed.filter("copies IS NOT NULL")
-        .groupBy("copies")
-        .agg(F.min("labels").alias("labels"))
-        .select("copies", "labels", tree.alias("tree"))
-        .selectExpr("copies", "tree", f"substring(labels, tree * {2 * DEPTH} + 1, {2 * DEPTH}) AS label")
+    labels = classes.select("copies", "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).selectExpr(
+        "copies", "tree", f"substring(labels, tree * {2 * DEPTH} + 1, {2 * DEPTH}) AS label"
     )
     return (
         labels.repartitionByRange("tree", "label", "copies")
@@ -125,6 +131,85 @@ def _candidates(signed: DataFrame) -> DataFrame:
     )
 
 
+def _whole_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, sorted by unit, in tables that end where a unit does."""
+    waiting = []
+    for batch in batches:
+        if batch.num_rows:
+            unit = batch.column("unit").to_numpy()
+            last = int(np.searchsorted(unit, unit[-1]))
+            if last:
+                yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+                waiting = []
+            waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _look_alikes(every: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of a unit that lie in different components and share enough hashes.
+
+    Without ``every``, only each row's pair with the row that most others resemble.
+    """
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_units(batches):
+            unit, node, component = (table.column(x).to_numpy() for x in ("unit", "copies", "component"))
+            labels = np.frombuffer(b"".join(table.column("labels").to_pylist()), ">u2").reshape(len(unit), -1).astype(np.uint8)
+            found, resembled = [], np.zeros(len(unit), np.int64)
+            for k in range(1, len(unit)):
+                same = unit[k:] == unit[:-k]
+                if not same.any():
+                    break
+                x = np.flatnonzero(same & (component[k:] != component[:-k]))
+                shared = np.count_nonzero(labels[x] == labels[x + k], axis=1)
+                x, shared = x[shared >= LEAST_SHARED], shared[shared >= LEAST_SHARED]
+                if len(x):
+                    found.append((x, x + k, shared))
+                    resembled[x] += 1
+                    resembled[x + k] += 1
+            if not found:
+                continue
+            if every:
+                a, b = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+            else:
+                best = np.zeros(len(unit), np.int64)
+                for x, y, shared in found:
+                    best[x] = np.maximum(best[x], (resembled[y] << 8 | shared) << 32 | y)
+                    best[y] = np.maximum(best[y], (resembled[x] << 8 | shared) << 32 | x)
+                a = np.flatnonzero(best)
+                b = best[a] & 0xFFFFFFFF
+            yield pa.record_batch({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+
+    return find
+
+
+def _open_pairs(classes: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
+    """Pairs (a, b) of copy classes that share a prefix in some order and look alike, but lie in different components.
+
+    Large regions are cut into chunks, and each two chunks make a unit of their own.
+    """
+    prefix = f"substring(labels, tree * {2 * DEPTH} + 1, {2 * LEAST_DEPTH})"
+    members = (
+        classes.join(groups, classes["copies"] == groups["node"], "left")
+        .select("copies", "labels", F.coalesce("component", "copies").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+        .selectExpr("copies", "component", f"xxhash64(tree, {prefix}) AS region")
+    )
+    regions = members.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    chunks = regions.filter("low < high").selectExpr("region", f"ceil(n / {CHUNK}) AS chunks")
+    return (
+        members.join(chunks, "region")
+        .withColumn("own", F.expr("pmod(xxhash64(copies), chunks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, chunks - 1)")))
+        .select("copies", "component", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
+        .join(classes, "copies")
+        .repartition("unit")
+        .sortWithinPartitions("unit")
+        .mapInArrow(_look_alikes(every), "a long, b long")
+        .distinct()
+    )
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough, as edges (u, v)."""
     needed = docs.sparkSession.sparkContext.broadcast(
@@ -173,23 +258,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     without a ``doc_id``, a group takes the others' smallest.
     """
     signed = stage(docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, copies long, n_shingles long, labels binary"), "signatures")
-    pairs = stage(_candidates(signed), "candidates")
-    ranked = pairs.select("a", "b", "depth", F.explode(F.array("a", "b")).alias("of"))
+    classes = stage(signed.filter("copies IS NOT NULL").groupBy("copies").agg(F.min("labels").alias("labels")), "copy-classes")
+    ranked = stage(_candidates(classes), "candidates").select("a", "b", "depth", F.explode(F.array("a", "b")).alias("of"))
     best = Window.partitionBy("of").orderBy(F.desc("depth"), F.xxhash64("a", "b"))
-    first = stage(ranked.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= FIRST).select("a", "b").distinct(), "best-candidates")
-    links = stage(_confirmed(first, docs), "links")
-    groups = stage(components(links), "groups")
-
-    group_of = [groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab"]
-    open_pairs = stage(
-        pairs.join(first, ["a", "b"], "left_anti")
-        .join(group_of[0], "a", "left")
-        .join(group_of[1], "b", "left")
-        .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-        .select("a", "b"),
-        "other-candidates",
-    )
-    groups = stage(components(links.union(_confirmed(open_pairs, docs))), "groups")
+    tried = stage(ranked.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= FIRST).select("a", "b").distinct(), "best-candidates")
+    groups = stage(components(_confirmed(tried, docs)), "groups")
+    for every in (False, True):
+        pairs = stage(_open_pairs(classes, groups, every).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+        if not pairs.isEmpty():
+            known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+            groups = stage(components(known.union(_confirmed(pairs, docs))), "groups")
+            tried = tried.union(pairs)
 
     copies = signed.groupBy("copies").agg(F.min("doc_id").alias("least")).filter("copies IS NOT NULL")
     grouped = copies.join(groups, copies["copies"] == groups["node"], "left").select(

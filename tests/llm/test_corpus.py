@@ -146,6 +146,17 @@ def test_groups_equal_a_comparison_of_all(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_independent_copies_of_one_text_are_one_group(spark):
+    # Made-up copies: each has 16 words of its own, so it resembles the original (0.82) but no other copy.
+    words = [f"w{i}" for i in range(800)]
+    rows = [(0, " ".join(words))]
+    for i in range(1, 501):
+        at = {(50 * k + zlib.crc32(f"{i} {k}".encode()) % 45) for k in range(16)}
+        rows.append((i, " ".join(f"own{i}" if k in at else w for k, w in enumerate(words))))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 501 and {r["component_id"] for r in got} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 300).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
     assert {(r["node"], r["component"]) for r in components(chain).collect()} == {(i, 1) for i in range(1, 301)}
