@@ -116,6 +116,13 @@ def test_quality_counts(docs, none):
     assert len(kept) <= len(texts)
 
 
+def test_copies_do_not_set_the_band_of_a_language(spark):
+    others = [text(150 + i, 100 + i) for i in range(60)]
+    copied = " ".join(w[::-1] for w in text(300, 7).split())
+    docs = spark.createDataFrame([(t, "en") for t in [*others, *[copied] * 400]], "text string, lang string")
+    assert set(others) <= {r["text"] for r in quality.kept_documents(docs).collect()}
+
+
 def test_secrets_are_found_and_masked(docs, none):
     cut = credentials.text_likeness_cut(docs)
     row = docs.filter("doc_id = 15").select("text", credentials.secret_spans(F.col("text"), cut).alias("s")).first()
