@@ -163,12 +163,17 @@ def random_tokens(text: Column) -> Column:
 def text_likeness_cut(docs: DataFrame, text: str = "text", false_share: float = FALSE_SHARE) -> float:
     """The largest probability at which reported tokens hold at most ``false_share`` ordinary ones.
 
-    Counts the tokens of all rows per step of probability; 0 if no cut will do.
+    Counts the different tokens of all rows per step of probability; 0 if no cut will do.
+    A token is one test however often it occurs, so boilerplate doesn't move the cut.
     """
     step = F.floor(-F.log10(F.greatest(F.col("token.as_text"), F.lit(1e-300))) * STEPS)
+    found = F.transform(
+        random_tokens(F.col(text)),
+        lambda t: F.struct(t["as_text"].alias("as_text"), F.xxhash64(F.substring(F.col(text), t["start"] + 1, t["end"] - t["start"])).alias("key")),
+    )
     # The outer form spares a filter that would find the tokens a second time.
-    tokens = docs.select(F.explode_outer(random_tokens(F.col(text))).alias("token")).filter("token IS NOT NULL")
-    counts = tokens.groupBy(step.alias("step")).count().collect()
+    tokens = docs.select(F.explode_outer(found).alias("token")).filter("token IS NOT NULL")
+    counts = tokens.select(step.alias("step"), "token.key").distinct().groupBy("step").count().collect()
     total, within, cut = sum(n for _, n in counts), 0, 0.0
     for at, n in sorted(counts, reverse=True):
         within += n

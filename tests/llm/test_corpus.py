@@ -134,6 +134,18 @@ def test_secrets_are_found_and_masked(docs, none):
     assert credentials.redacted_documents(none).count() == 0
 
 
+def test_a_common_token_does_not_hide_secrets(spark):
+    # Made-up secrets, and boilerplate that a third of the rows share.
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    secrets = ["".join(signs[zlib.crc32(f"{i} {k}".encode()) % 62] for k in range(30)) for i in range(10)]
+    rows = [f"see {s} here" for s in secrets] + ["from 2024-Q3-Report-Final-v2 on"] * 3000 + [text(9)] * 6000
+    docs = spark.createDataFrame([(t,) for t in rows], "text string")
+    cut = credentials.text_likeness_cut(docs)
+    assert 0 < cut == credentials.text_likeness_cut(docs.distinct())
+    found = docs.filter(F.size(credentials.secret_spans(F.col("text"), cut)) > 0).count()
+    assert found >= 8
+
+
 def test_groups_equal_a_comparison_of_all(docs, none):
     def shingles(t):
         w = plain(t)
