@@ -85,9 +85,8 @@ def round_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     n = num.cast("long") * F.lit(factor).cast("long")
     d = den.cast("long")
     a = F.abs(n) * 2 + F.abs(d)
-    b = F.abs(d) * 2
-    # a - (a mod b) is an exact multiple of b, so the division below is exact.
-    mag = ((a - F.pmod(a, b)) / b).cast("long")
+    b = F.nullif(F.abs(d) * 2, F.lit(0).cast("long"))
+    mag = F.call_function("div", a, b)
     sign = F.signum(n) * F.signum(d)
     return F.when(d != 0, sign * mag / F.lit(factor))
 

@@ -184,3 +184,22 @@ def load_outcomes(validated: DataFrame) -> DataFrame:
         F.count_if(~bad).alias("valid"),
         F.count_if(bad).alias("quarantined"),
     )
+
+
+def replayed_quarantine(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows that today's rules accept, with the rule and time of their last rejection.
+
+    Rows are read back from their JSON text and judged anew; why they were rejected has no
+    influence. Records with one text are one row that was judged several times. Text
+    that is no JSON object never passes.
+    """
+    # The latest record, and of several the alphabetically first message.
+    last = F.min(F.struct(-F.unix_micros("quarantine_timestamp"), "error_message", "quarantine_timestamp")).alias("_last")
+    rows = quarantine.groupBy("original_data").agg(last).withColumn("_row", F.try_parse_json("original_data"))
+    member = {c: F.try_variant_get("_row", f"$.{c}", "double" if c == "amount" else "string") for c in ORIGINAL_COLUMNS}
+    raw = rows.filter(F.schema_of_variant("_row").startswith("OBJECT")).select("_last", *[v.alias(c) for c, v in member.items()])
+    return valid_rows(validate_orders(normalize_orders(raw))).select(
+        "order_id", "user_id", "amount", "order_date", "status",
+        F.col("_bronze_ingestion_time").try_cast("timestamp").alias("ingested_at"),
+        F.col("_last.error_message").alias("rejected_by"), F.col("_last.quarantine_timestamp").alias("rejected_at"),
+    )

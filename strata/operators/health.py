@@ -9,6 +9,7 @@ driver; the data tables are only ever aggregated.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -199,7 +200,12 @@ def newest_first(log: DataFrame, time_column: str) -> DataFrame:
     return log.orderBy(F.col(time_column).desc_nulls_last())
 
 
-def append_log(df: DataFrame, path: str) -> DataFrame:
-    """Append rows to a log table (new columns are added) and return the log."""
-    df.write.mode("append").option("mergeSchema", "true").parquet(path)
-    return df.sparkSession.read.option("mergeSchema", "true").parquet(path)
+def append_log(spark: SparkSession, folder: str, table: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to the log ``table`` under ``folder`` with the id of this run, and return them read back.
+
+    The log lies in one place for good, so later runs, also of other applications, add to it.
+    """
+    run = uuid.uuid4().hex
+    rows.withColumn("_run_id", F.lit(run)).write.mode("append").parquet(f"{folder}/{table}")
+    logged = spark.read.schema(rows.schema.add("_run_id", "string")).parquet(f"{folder}/{table}")
+    return logged.filter(F.col("_run_id") == run).drop("_run_id")

@@ -77,21 +77,20 @@ def scd2_merge(
     One instant, ``effective_at``, closes the old and opens the new version, so
     versions meet without gap or overlap, and replaying a batch changes nothing.
 
-    Plan: history and batch rows are united and shuffled once by key; one
-    window per key sees both the key's latest current version and its batch
-    row, and each row decides locally whether it is closed, kept or opened.
-    There is no join, so nothing is computed twice. Rows whose key has a null
-    part can never match a batch key, so they bypass the shuffle instead of
-    piling into one partition.
+    Plan: only current versions can match a batch row. They and the batch are
+    united and shuffled once by key; one window per key sees both, and each row
+    decides locally whether it is closed, kept or opened. There is no join, so
+    nothing is computed twice. Closed versions, and rows whose key has a null part,
+    never match and bypass the shuffle.
     """
     eff = as_timestamp(effective_at)
     keys = list(keys)
     tracked = list(tracked)
     cols = list(HISTORY_COLUMNS)
-    matchable = history.filter(_key_not_null(keys))
-    unmatchable = history.filter(~_key_not_null(keys))
+    can_match = F.coalesce(F.col("is_current"), F.lit(False)) & _key_not_null(keys)
+    others = history.filter(~can_match)
 
-    hist_rows = matchable.select(*cols, F.lit(False).alias("_is_batch"))
+    hist_rows = history.filter(can_match).select(*cols, F.lit(False).alias("_is_batch"))
     opened = batch.select(
         *[F.col(c) for c in cols if c not in ("valid_from", "valid_to", "is_current", "_silver_processing_time")],
         eff.alias("valid_from"),
@@ -120,7 +119,7 @@ def scd2_merge(
             "is_current": F.when(close, F.lit(False)).otherwise(F.col("is_current")),
         }
     )
-    return merged.select(*cols).unionByName(unmatchable.select(*cols))
+    return merged.select(*cols).unionByName(others.select(*cols))
 
 
 def merge_outcomes(history: DataFrame, batch: DataFrame, keys: Sequence[str] = ORDER_KEY,
@@ -199,6 +198,80 @@ def replay_daily_loads(
     )
 
 
+# An order's state from a moment on, as one Bronze row or one stored version gives it.
+STATE_COLUMNS = (*ORDER_KEY, "amount", "order_date", "status", "order_key", "starts_at", "preference")
+
+
+def bronze_states(valid: DataFrame) -> DataFrame:
+    """States that valid Bronze rows give from their ingestion on."""
+    # Later rows win as in ``dedup_latest``; any Bronze row wins over a stored version.
+    order = [F.col(c) if c in valid.columns else F.lit(None) for c in LATEST_ORDER]
+    types = ("timestamp", "long", "int", "timestamp")
+    names = ("ingested", "position", "part", "processed")
+    preference = F.struct(F.lit(True).alias("bronze"), *[c.cast(t).alias(n) for c, t, n in zip(order, types, names, strict=True)])
+    return valid.withColumns(
+        {"order_key": md5_key(*ORDER_KEY), "starts_at": F.col("_bronze_ingestion_time"), "preference": preference}
+    ).select(*STATE_COLUMNS)
+
+
+def version_states(history: DataFrame) -> DataFrame:
+    """States that stored versions give from their start on, whatever their end and flag say."""
+    preference = F.struct(
+        F.lit(False).alias("bronze"), F.lit(None).cast("timestamp").alias("ingested"), F.lit(None).cast("long").alias("position"),
+        F.lit(None).cast("int").alias("part"), F.col("_silver_processing_time").alias("processed"),
+    )
+    return history.withColumns({"starts_at": F.col("valid_from"), "preference": preference}).select(*STATE_COLUMNS)
+
+
+def state_timeline(states: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:
+    """The history that an order's states make, in order of their start.
+
+    Every state takes the place of its own moment, so it makes no difference in which
+    order, in how many loads or how often states arrived. Of states with one start the
+    preferred one counts; one that changes no tracked value opens no version. All
+    steps share one shuffle by key.
+    """
+    key = Window.partitionBy(*ORDER_KEY)
+    arrived = key.orderBy("starts_at", F.desc("preference"))
+    first = F.lag(F.struct("starts_at")).over(arrived).isNull() | ~F.lag("starts_at").over(arrived).eqNullSafe(F.col("starts_at"))
+    counted = states.withColumn("_first", first).filter("_first")
+    by_start = key.orderBy("starts_at")
+    same = F.lag(F.struct(*tracked)).over(by_start).eqNullSafe(F.struct(*tracked))
+    opened = counted.withColumn("_same", same).filter("NOT _same")
+    following = F.lead("starts_at").over(by_start)
+    return opened.withColumn("valid_to", following).select(
+        *ORDER_KEY, "amount", "order_date", "status", "order_key", F.col("starts_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+def repaired_history(history: DataFrame) -> DataFrame:
+    """Versions that meet without gap or overlap, exactly one of each order current.
+
+    Of versions with one start the latest written stays. Each ends where the next
+    begins, and the last is open, even if it was closed: orders are never deleted.
+    Null is a value like any other in an order's key.
+    """
+    key = Window.partitionBy(*ORDER_KEY)
+    latest = F.row_number().over(Window.partitionBy(*ORDER_KEY, "valid_from").orderBy(F.desc("_silver_processing_time")))
+    # Shuffled by order first, so that both windows find their rows in place.
+    kept = history.repartition(*ORDER_KEY).withColumn("_place", latest).filter("_place = 1").drop("_place")
+    following = F.lead("valid_from").over(key.orderBy("valid_from"))
+    return kept.withColumn("valid_to", following).withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
+
+
+def restored_history(history: DataFrame, t) -> DataFrame:
+    """The history as it was stored at moment ``t``: later versions are gone, those closed later are open again."""
+    ts = as_timestamp(t)
+    reopened = F.coalesce(F.col("valid_to") > ts, F.lit(False))
+    return history.filter(F.coalesce(F.col("valid_from") <= ts, F.lit(True))).withColumns(
+        {
+            "is_current": reopened | F.col("is_current"),
+            "valid_to": F.when(~reopened, F.col("valid_to")),
+        }
+    )
+
+
 def history_integrity(history: DataFrame, keys: Sequence[str] = ORDER_KEY) -> DataFrame:
     """Keys whose versions break the type-2 rules, one row per key and problem.
 

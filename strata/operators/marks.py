@@ -3,14 +3,14 @@
 A mark is the last ingestion time a source's Silver load consumed. Marks are a
 small configuration table (one row per source table), so they are read to the
 driver and applied as literals: the time predicate then reaches the Parquet
-scan as a pushed filter, and with ``prune_by_date`` also prunes date partitions.
+scan as a pushed filter and prunes the date partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.clock import as_timestamp
@@ -46,53 +46,40 @@ def _mark_literal(mark):
     return as_timestamp(mark)
 
 
-def select_after_mark(
-    bronze: DataFrame,
-    system: str,
-    mark,
-    upper=None,
-    prune_by_date: bool = False,
-) -> DataFrame:
-    """Rows of one source system ingested strictly after ``mark`` (all when it is None).
+def after_mark(system: str, mark=None, upper=None) -> Column:
+    """Whether a row of one source system was ingested after ``mark`` (any when it is None).
 
     ``upper`` bounds the batch from above (inclusive), so a load reads exactly
-    ``(mark, upper]`` even if rows keep arriving. ``prune_by_date`` adds the
-    matching predicate on ``_bronze_ingestion_date`` for tables partitioned by it.
+    ``(mark, upper]`` even if rows keep arriving. The ingestion date, by which Bronze is
+    partitioned, is bounded too, so that older partitions are not read.
     """
-    ts = F.col("_bronze_ingestion_time")
+    ts, day = F.col("_bronze_ingestion_time"), F.col("_bronze_ingestion_date")
     cond = (F.col("_source_system") == system) & ts.isNotNull()
-    lit = _mark_literal(mark)
-    if lit is not None:
-        cond = cond & (ts > lit)
-        if prune_by_date:
-            cond = cond & (F.col("_bronze_ingestion_date") >= F.to_date(lit))
+    if mark is not None:
+        cond = cond & (ts > _mark_literal(mark)) & (day >= F.to_date(_mark_literal(mark)))
     if upper is not None:
-        cond = cond & (ts <= _mark_literal(upper))
-    return bronze.filter(cond)
+        cond = cond & (ts <= _mark_literal(upper)) & (day <= F.to_date(_mark_literal(upper)))
+    return cond
+
+
+def up_to_mark(system: str, mark) -> Column:
+    """Whether a row of one source system should have been loaded by ``mark`` (none when it is None)."""
+    return after_mark(system, upper=mark) if mark is not None else F.lit(False)
 
 
 def incremental_read(
-    bronze: DataFrame,
-    marks: DataFrame,
-    source_table: str = "bronze_orders_kafka",
-    systems: Mapping[str, str] = SOURCE_SYSTEMS,
-    prune_by_date: bool = False,
+    bronze: DataFrame, marks: DataFrame, source_table: str = "bronze_orders_kafka", systems: Mapping[str, str] = SOURCE_SYSTEMS
 ) -> DataFrame:
     """The Bronze rows of ``source_table`` newer than its mark, or all when it has none."""
     mark = read_marks(marks.filter(F.col("source_table") == source_table)).get(source_table)
-    return select_after_mark(bronze, systems[source_table], mark, prune_by_date=prune_by_date)
+    return bronze.filter(after_mark(systems[source_table], mark))
 
 
-def pending_condition(current: Mapping[str, object], systems: Mapping[str, str] = SOURCE_SYSTEMS):
+def pending_condition(current: Mapping[str, object], systems: Mapping[str, str] = SOURCE_SYSTEMS) -> Column:
     """One predicate selecting every source's rows after its own mark."""
-    ts = F.col("_bronze_ingestion_time")
     cond = F.lit(False)
     for table, system in systems.items():
-        part = (F.col("_source_system") == system) & ts.isNotNull()
-        lit = _mark_literal(current.get(table))
-        if lit is not None:
-            part = part & (ts > lit)
-        cond = cond | part
+        cond = cond | after_mark(system, current.get(table))
     return cond
 
 
@@ -161,11 +148,12 @@ def marks_frame(spark: SparkSession, marks: Mapping[str, object], as_of=None) ->
 
 __all__: Sequence[str] = [
     "SOURCE_SYSTEMS",
+    "after_mark",
     "batch_bounds",
     "collect_small",
     "incremental_read",
     "marks_frame",
     "read_marks",
-    "select_after_mark",
+    "up_to_mark",
     "watermark_upsert",
 ]

@@ -118,22 +118,28 @@ def date_dimension(spark: SparkSession, as_of=None, span_days: int = CALENDAR_SP
     calendar is generated in parallel rather than on the driver.
     """
     day = F.date_add(F.date_sub(as_date(as_of), span_days), F.col("id").cast("int"))
-    return (
-        spark.range(0, 2 * span_days + 1)
-        .select(day.alias("full_date"))
-        .select(
-            F.date_format("full_date", "yyyyMMdd").alias("date_key"),
-            "full_date",
-            F.year("full_date").alias("year"),
-            F.month("full_date").alias("month"),
-            F.dayofmonth("full_date").alias("day"),
-            F.dayofweek("full_date").alias("day_of_week"),
-            F.quarter("full_date").alias("quarter"),
-            F.weekofyear("full_date").alias("week_of_year"),
-            F.dayofweek("full_date").isin(1, 7).alias("is_weekend"),
-            F.date_format("full_date", "MMMM").alias("month_name"),
-            F.date_format("full_date", "EEEE").alias("day_name"),
-        )
+    return _calendar(spark.range(0, 2 * span_days + 1).select(day.alias("full_date")))
+
+
+def calendar_of(dates: DataFrame) -> DataFrame:
+    """The calendar of all days from the first to the last in ``dates`` (order_date)."""
+    span = dates.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).filter("first IS NOT NULL")
+    return _calendar(span.select(F.explode(F.sequence("first", "last")).alias("full_date")))
+
+
+def _calendar(days: DataFrame) -> DataFrame:
+    return days.select(
+        F.date_format("full_date", "yyyyMMdd").alias("date_key"),
+        "full_date",
+        F.year("full_date").alias("year"),
+        F.month("full_date").alias("month"),
+        F.dayofmonth("full_date").alias("day"),
+        F.dayofweek("full_date").alias("day_of_week"),
+        F.quarter("full_date").alias("quarter"),
+        F.weekofyear("full_date").alias("week_of_year"),
+        F.dayofweek("full_date").isin(1, 7).alias("is_weekend"),
+        F.date_format("full_date", "MMMM").alias("month_name"),
+        F.date_format("full_date", "EEEE").alias("day_name"),
     )
 
 

@@ -178,6 +178,10 @@ SELECT strftime(d, '%Y%m%d') AS date_key, d AS full_date,
 FROM (SELECT CAST({AS_OF_DATE} - INTERVAL 1825 DAY + i * INTERVAL 1 DAY AS DATE) AS d FROM range(0, 3651) t(i))
 """
 
+ORDER_CALENDAR_SQL = CALENDAR_SQL[: CALENDAR_SQL.index("FROM")] + """
+FROM (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS d FROM order_versions)
+"""
+
 DAILY_CALENDAR_SQL = f"""
 SELECT c.full_date, c.day_name, c.is_weekend, d.total_orders, d.completed_orders, d.failed_orders,
        d.total_revenue, d.avg_order_value, d.unique_customers
@@ -277,13 +281,13 @@ GROUP BY order_id
 HAVING count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) >= 2
 """
 
-def merged_history_sql(batch_sql: str) -> str:
+def merged_history_sql(batch_sql: str, versions: str = "order_versions") -> str:
     return f"""
 WITH batch AS ({batch_sql}),
 cur AS (
   SELECT order_id, user_id,
          arg_max(struct_pack(amount := amount, status := status, order_date := order_date), valid_from) AS v
-  FROM order_versions WHERE is_current GROUP BY order_id, user_id
+  FROM {versions} WHERE is_current GROUP BY order_id, user_id
 ),
 cls AS (
   SELECT b.*, c.v IS NOT NULL AS has_cur,
@@ -296,7 +300,7 @@ SELECT h.order_id, h.user_id, h.amount, h.order_date, h.order_timestamp, h.statu
        CASE WHEN h.is_current AND k.order_id IS NOT NULL THEN {AS_OF} ELSE h.valid_to END AS valid_to,
        CASE WHEN h.is_current AND k.order_id IS NOT NULL THEN false ELSE h.is_current END AS is_current,
        h._silver_processing_time, h._load_id
-FROM order_versions h LEFT JOIN closing k ON h.order_id = k.order_id AND h.user_id = k.user_id
+FROM {versions} h LEFT JOIN closing k ON h.order_id = k.order_id AND h.user_id = k.user_id
 UNION ALL
 SELECT order_id, user_id, amount, order_date, order_timestamp, status, order_key, {AS_OF}, NULL, true,
        {AS_OF}, _load_id
@@ -306,6 +310,83 @@ FROM cls WHERE NOT has_cur OR changed
 
 MERGED_HISTORY_SQL = merged_history_sql(FINALIZED_ORDERS_SQL)
 
+# The history as stored at the moment before a mistake, then loaded again.
+RELOADED_HISTORY_SQL = merged_history_sql(
+    FINALIZED_ORDERS_SQL,
+    """(SELECT * REPLACE (CASE WHEN valid_to <= TIMESTAMPTZ '2026-08-10 00:00:00+00' THEN valid_to END AS valid_to,
+                          is_current OR coalesce(valid_to > TIMESTAMPTZ '2026-08-10 00:00:00+00', false) AS is_current)
+        FROM order_versions WHERE valid_from <= TIMESTAMPTZ '2026-08-10 00:00:00+00')""",
+)
+
+REPAIRED_HISTORY_SQL = """
+SELECT * REPLACE (lead(valid_from) OVER orders AS valid_to, lead(valid_from) OVER orders IS NULL AS is_current)
+FROM (SELECT * FROM order_versions
+      QUALIFY row_number() OVER (PARTITION BY order_id, user_id, valid_from ORDER BY _silver_processing_time DESC, _load_id) = 1)
+WINDOW orders AS (PARTITION BY order_id, user_id ORDER BY valid_from)
+"""
+
+# Every stored version and every valid Bronze row in the order in which they took effect.
+LATE_MERGED_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT order_id, user_id, amount, order_date, status, order_key, valid_from, 0 AS bronze, NULL::BIGINT AS _kafka_offset,
+         NULL::INTEGER AS _kafka_partition, _silver_processing_time AS processed FROM order_versions
+  UNION ALL
+  SELECT order_id, user_id, amount, order_date, status, md5(order_id || '|' || user_id), _bronze_ingestion_time, 1, _kafka_offset,
+         _kafka_partition, _processing_timestamp FROM ({VALIDATED_ORDERS_SQL}) v WHERE reason IS NULL
+),
+counted AS (
+  SELECT * FROM states QUALIFY row_number() OVER (PARTITION BY order_id, user_id, valid_from
+    ORDER BY bronze DESC, _kafka_offset DESC NULLS LAST, _kafka_partition DESC NULLS LAST, processed DESC NULLS LAST) = 1
+),
+opened AS (
+  SELECT * FROM counted WINDOW orders AS (PARTITION BY order_id, user_id ORDER BY valid_from)
+  QUALIFY row_number() OVER orders = 1 OR amount IS DISTINCT FROM lag(amount) OVER orders
+       OR status IS DISTINCT FROM lag(status) OVER orders OR order_date IS DISTINCT FROM lag(order_date) OVER orders
+)
+SELECT order_id, user_id, amount, order_date, status, order_key, valid_from, lead(valid_from) OVER orders AS valid_to,
+       lead(valid_from) OVER orders IS NULL AS is_current
+FROM opened WINDOW orders AS (PARTITION BY order_id, user_id ORDER BY valid_from)
+"""
+
+_BY_MARKS = """(
+  SELECT b.* FROM bronze_orders b JOIN ingest_marks m ON b._bronze_ingestion_time <= m.last_processed_time
+   AND m.source_table = CASE b._source_system WHEN 'kafka' THEN 'bronze_orders_kafka' WHEN 'cloud_files' THEN 'bronze_orders_files'
+                                              WHEN 'api' THEN 'bronze_orders_api' END)"""
+
+SILVER_GAPS_SQL = f"""
+WITH bronze AS ({_latest_valid_sql(_BY_MARKS)}),
+silver AS (
+  SELECT * FROM order_versions WHERE is_current
+  QUALIFY row_number() OVER (PARTITION BY order_id, user_id ORDER BY valid_from DESC, _silver_processing_time DESC) = 1
+)
+SELECT b.order_id, b.user_id, CASE WHEN s.valid_from IS NULL THEN 'missing' ELSE 'differs' END AS problem,
+       b._bronze_ingestion_time AS ingested_at, b.amount AS bronze_amount, s.amount AS silver_amount, b.status AS bronze_status,
+       s.status AS silver_status, b.order_date AS bronze_order_date, s.order_date AS silver_order_date
+FROM bronze b LEFT JOIN silver s ON b.order_id = s.order_id AND b.user_id = s.user_id
+WHERE s.valid_from IS NULL OR b.amount IS DISTINCT FROM s.amount OR b.status IS DISTINCT FROM s.status
+   OR b.order_date IS DISTINCT FROM s.order_date
+"""
+
+
+def _revenue(condition: str) -> str:
+    return f"coalesce({money_sum(f'CASE WHEN {condition} THEN {_completed('amount')} END')}, 0)"
+
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH reported AS (
+  SELECT *, valid_from <= TIMESTAMPTZ '2026-08-10 00:00:00+00' AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2026-08-10 00:00:00+00') AS before,
+         valid_from <= TIMESTAMPTZ '2026-08-15 00:00:00+00' AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2026-08-15 00:00:00+00') AS after
+  FROM order_versions
+),
+known AS (SELECT *, bool_or(before) OVER (PARTITION BY order_id, user_id) AS was_known FROM reported WHERE before OR after),
+sums AS (
+  SELECT order_date, {_revenue('before')} AS revenue_before, {_revenue('after')} AS revenue_after,
+         {_revenue('after AND NOT was_known')} AS from_new_orders
+  FROM known GROUP BY order_date
+)
+SELECT *, round(revenue_after - revenue_before - from_new_orders, 2) AS from_corrections FROM sums
+"""
+
 _KAFKA_AFTER_MARK = """(
   SELECT * FROM bronze_orders
   WHERE _source_system = 'kafka' AND _bronze_ingestion_time > coalesce(
@@ -460,7 +541,7 @@ BY_QUERY = {
     "daily_orders": DAILY_ORDER_FACTS_SQL,
     "customer_summary": CUSTOMER_FACTS_SQL,
     "hourly_orders": HOURLY_ORDER_FACTS_SQL,
-    "date_dimension": CALENDAR_SQL,
+    "date_dimension": ORDER_CALENDAR_SQL,
     "daily_calendar": DAILY_CALENDAR_SQL,
     "customer_rank": CUSTOMER_RANK_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
@@ -474,6 +555,11 @@ BY_QUERY = {
     "status_transitions": STATUS_TRANSITIONS_SQL,
     "order_id_conflicts": ORDER_ID_CONFLICTS_SQL,
     "scd2_merge": MERGED_HISTORY_SQL,
+    "restore_and_reload": RELOADED_HISTORY_SQL,
+    "history_repair": REPAIRED_HISTORY_SQL,
+    "merge_late_orders": LATE_MERGED_HISTORY_SQL,
+    "silver_reconcile": SILVER_GAPS_SQL,
+    "revenue_restatement": REVENUE_RESTATEMENT_SQL,
     "bronze_to_silver": KAFKA_LOAD_HISTORY_SQL,
     "silver_from_all_sources": ALL_SOURCES_LOAD_HISTORY_SQL,
     "incremental_read": INCREMENTAL_KAFKA_ROWS_SQL,

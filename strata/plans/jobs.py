@@ -13,25 +13,31 @@ at another moment.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators import cleanse, health, history, marks, marts, quality
+from strata.operators import audit, cleanse, health, history, marks, marts, quality
 from strata.plans import gold, silver
+from strata.session import prepare, run_dir, shared_dir
 from strata.sources import api, files, kafka, tables
-from strata.streaming import landing, silver_stream
-from strata.session import prepare, run_dir
+from strata.sources.lake import Lake
+from strata.streaming import landing, sales_stream, silver_stream
 
 # The moment the packaged reports describe (UTC): the close of the feed's period.
 # A session can report at another moment by setting AS_OF_SETTING.
 REPORT_AS_OF = "2026-10-01 00:00:00"
 AS_OF_SETTING = "spark.strata.asOf"
+DATABASE_SETTING = "spark.strata.database"
 
 # Point-in-time and change-feed moments used by the packaged history reports (UTC).
 HISTORY_AS_OF = "2026-08-10 00:00:00"
 CHANGES_FROM = "2026-08-10 00:00:00"
 CHANGES_TO = "2026-08-15 00:00:00"
+# The moment before a data mistake, to which the history is restored (UTC).
+RESTORE_TO = "2026-08-10 00:00:00"
 
 NORMALIZED_COLUMNS = (
     "order_id",
@@ -54,6 +60,21 @@ def _as_of(spark: SparkSession) -> str:
     return spark.conf.get(AS_OF_SETTING, None) or REPORT_AS_OF
 
 
+def lake(spark: SparkSession) -> Lake:
+    """The session's named tables.
+
+    With the setting ``spark.strata.database`` they last: a later run finds them and goes on
+    from there. Without it every run starts with a new, empty database.
+    """
+    database = prepare(spark).conf.get(DATABASE_SETTING, None) or f"strata_{uuid.uuid4().hex[:12]}"
+    return Lake(spark, database, f"{shared_dir(spark)}/strata/{database}")
+
+
+def _logged(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to the lasting log ``table`` and return them, read back."""
+    return health.append_log(prepare(spark), f"{shared_dir(spark)}/strata/logs", table, rows)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table of the pipeline."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -93,8 +114,13 @@ def validate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine records of the rejected Bronze rows."""
-    return cleanse.quarantine_records(_validated(spark, tables_dir), _as_of(spark))
+    """Quarantine records of the rejected Bronze rows, appended to the lasting quarantine."""
+    return _logged(spark, "orders_quarantine", cleanse.quarantine_records(_validated(spark, tables_dir), _as_of(spark)))
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows that today's rules accept, with the rule that last rejected them."""
+    return cleanse.replayed_quarantine(read_table(prepare(spark), tables_dir, "orders_quarantine"))
 
 
 def dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,8 +162,8 @@ def hourly_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The calendar around the reporting date."""
-    return marts.date_dimension(prepare(spark), _as_of(spark))
+    """The calendar of all days from the first order date of the history to the last."""
+    return marts.calendar_of(_versions(spark, tables_dir).select("order_date"))
 
 
 def daily_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,6 +257,45 @@ def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.scd2_merge(_versions(spark, tables_dir), batch, _as_of(spark))
 
 
+def merge_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order history after merging Bronze source by source, each row at the moment it arrived."""
+    store = lake(spark)
+    silver_stream.begin_states(store, _versions(spark, tables_dir))
+    bronze = _bronze(spark, tables_dir)
+    for system in marks.SOURCE_SYSTEMS.values():
+        silver_stream.add_states(store, bronze.filter(bronze["_source_system"] == system), system)
+    return store.replace("silver_orders", silver_stream.merged_history(store))
+
+
+def history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order history with versions that meet and one of each order current."""
+    store = lake(spark)
+    silver.replace_history(store, history.repaired_history(_versions(spark, tables_dir)))
+    return silver.order_history(store)
+
+
+def restore_and_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order history as it stood at ``RESTORE_TO``, with all of Bronze loaded again."""
+    store = lake(spark)
+    silver.replace_history(store, history.restored_history(_versions(spark, tables_dir), RESTORE_TO))
+    store.replace(silver.MARKS, read_table(spark, tables_dir, "ingest_marks").filter(~F.col("source_table").isin(*marks.SOURCE_SYSTEMS)))
+    return silver.load_sources(_bronze(spark, tables_dir), store, list(marks.SOURCE_SYSTEMS), _as_of(spark))
+
+
+def silver_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that Silver lost or shows with outdated values, up to each source's mark."""
+    given_marks = read_table(prepare(spark), tables_dir, "ingest_marks")
+    return audit.silver_gaps(_bronze(spark, tables_dir), _versions(spark, tables_dir), given_marks).select(
+        "order_id", "user_id", "problem", "ingested_at", "bronze_amount", "silver_amount", "bronze_status", "silver_status",
+        "bronze_order_date", "silver_order_date",
+    )
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How reported daily revenue changed between ``CHANGES_FROM`` and ``CHANGES_TO``, and why."""
+    return audit.revenue_restatement(_versions(spark, tables_dir), CHANGES_FROM, CHANGES_TO)
+
+
 def history_backfill_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order history rebuilt from empty by replaying Bronze one ingestion day at a time."""
     return history.replay_daily_loads(_bronze(spark, tables_dir))
@@ -297,7 +362,7 @@ def quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``raise_on_failure=True`` (the default) fails the run after logging.
     """
     rules = quality.rules_from_table(read_table(prepare(spark), tables_dir, "quality_rules"))
-    path = f"{run_dir(spark, 'quality')}/quality_check_results"
+    path = f"{shared_dir(spark)}/strata/logs/quality_check_results"
     saved = quality.run_suite(rules, _rule_tables(spark, tables_dir), path, _as_of(spark), raise_on_failure=False)
     return saved.select("rule_id", "check_name", "table_name", "layer", "passed", "message", "checked_at")
 
@@ -308,13 +373,13 @@ def quality_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of each Bronze source, appended to bronze_ingestion_metrics."""
     rows = health.ingestion_metrics(_bronze(spark, tables_dir), _as_of(spark))
-    return health.append_log(rows, f"{run_dir(spark, 'metrics')}/bronze_ingestion_metrics")
+    return _logged(spark, "bronze_ingestion_metrics", rows)
 
 
 def history_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the whole order history, appended to silver_quality_metrics."""
     rows = health.history_metrics(_versions(spark, tables_dir), _as_of(spark))
-    return health.append_log(rows, f"{run_dir(spark, 'metrics')}/silver_quality_metrics")
+    return _logged(spark, "silver_quality_metrics", rows)
 
 
 def freshness_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,7 +396,7 @@ def processing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def health_monitor_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Freshness and lag measurements appended to pipeline_metrics; never fails on a status."""
     report = health.health_report(freshness_sla(spark, tables_dir), processing_lag(spark, tables_dir), _as_of(spark))
-    return health.append_log(report, f"{run_dir(spark, 'monitor')}/pipeline_metrics")
+    return _logged(spark, "pipeline_metrics", report)
 
 
 # --- Order messages ------------------------------------------------------------
@@ -451,92 +516,79 @@ def append_evolving(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_poll_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-poll the recorded requests from executors; one row per request (its final response).
-
-    Requests are answered from their recorded attempts, so the run exercises
-    the executor-side poller, its retries and refusals without a network.
-    """
-    requests = api.recorded_requests(_responses(spark, tables_dir))
-    polled = api.poll_endpoints(requests, api.replay_transport, sleep=api.no_sleep)
-    return api.final_responses(polled)
+    """The final response of every request in the poll log; ``api.poll_endpoints`` writes such logs."""
+    return api.final_responses(_responses(spark, tables_dir))
 
 
 # --- Layer tables, Gold refresh and views ---------------------------------------
 
 
 def setup_layer_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the layer databases and tables if absent; lists what exists."""
-    return tables.create_layer_tables(prepare(spark), run_dir(spark, "layers"))
+    """Create the layer databases and tables if absent, put the given Bronze rows into them, and list them."""
+    listed = tables.create_layer_tables(prepare(spark), run_dir(spark, "layers"))
+    tables.fill_bronze_tables(_bronze(spark, tables_dir), marks.SOURCE_SYSTEMS)
+    return listed
 
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh Gold from current history and publish the views; rows per written table."""
-    store = gold.refresh_gold(spark, _versions(spark, tables_dir), run_dir(spark, "gold"), _as_of(spark))
+    store = lake(spark)
+    gold.refresh_gold(store, _versions(spark, tables_dir), _as_of(spark))
     gold.publish_views(store)
-    return gold.gold_table_counts(store)
+    return gold.table_counts(store, gold.GOLD_TABLES)
 
 
 def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily Gold table written twice; the second write replaces the first."""
-    store = tables.VersionedTables(prepare(spark), run_dir(spark, "gold"))
+    store = lake(spark)
     daily = marts.daily_orders(_current(spark, tables_dir), _as_of(spark))
     for _ in range(2):
-        store.replace({"gold_orders_daily": daily}, gold.GOLD_PARTITIONS)
-    return store.read("gold_orders_daily").select(*daily.columns)
+        store.replace("gold_orders_daily", daily, "order_date")
+    return store.read("gold_orders_daily")
 
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three views published over freshly refreshed Gold tables; rows per view."""
-    store = gold.refresh_gold(spark, _versions(spark, tables_dir), run_dir(spark, "gold"), _as_of(spark))
+    store = lake(spark)
+    gold.refresh_gold(store, _versions(spark, tables_dir), _as_of(spark))
     gold.publish_views(store)
-    return gold.view_counts(spark)
+    return gold.table_counts(store, gold.VIEW_NAMES, "view_name")
 
 
 # --- Silver loads ----------------------------------------------------------------
 
 
-def _silver_load(spark, tables_dir, sources) -> DataFrame:
-    store = silver.SilverStore(prepare(spark), run_dir(spark, "silver"))
-    return silver.load_sources(
-        _bronze(spark, tables_dir),
-        store,
-        sources,
-        _versions(spark, tables_dir),
-        read_table(spark, tables_dir, "ingest_marks"),
-        _as_of(spark),
-    )
+def _silver(spark, tables_dir) -> Lake:
+    store = lake(spark)
+    silver.begin(store, _versions(spark, tables_dir), read_table(spark, tables_dir, "ingest_marks"))
+    return store
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental Silver load of the Kafka source; returns the new history."""
-    return _silver_load(spark, tables_dir, ["bronze_orders_kafka"])
+    return silver.load_sources(_bronze(spark, tables_dir), _silver(spark, tables_dir), ["bronze_orders_kafka"], _as_of(spark))
 
 
 def silver_from_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One Silver load over all three Bronze sources, each from its own mark."""
-    return _silver_load(spark, tables_dir, list(marks.SOURCE_SYSTEMS))
+    return silver.load_sources(_bronze(spark, tables_dir), _silver(spark, tables_dir), list(marks.SOURCE_SYSTEMS), _as_of(spark))
 
 
 def silver_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two Silver loads (the Kafka source, then all sources a day later) and the log of both."""
-    store = silver.SilverStore(prepare(spark), run_dir(spark, "silver"))
-    bronze_df, versions = _bronze(spark, tables_dir), _versions(spark, tables_dir)
-    initial_marks = read_table(spark, tables_dir, "ingest_marks")
-    silver.load_sources(bronze_df, store, ["bronze_orders_kafka"], versions, initial_marks, _as_of(spark))
-    silver.load_sources(bronze_df, store, list(marks.SOURCE_SYSTEMS), versions, initial_marks, "2026-10-02 00:00:00")
+    store, bronze = _silver(spark, tables_dir), _bronze(spark, tables_dir)
+    silver.load_sources(bronze, store, ["bronze_orders_kafka"], _as_of(spark))
+    silver.load_sources(bronze, store, list(marks.SOURCE_SYSTEMS), "2026-10-02 00:00:00")
     return silver.load_log(store)
 
 
 def bronze_to_silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze streamed into the history micro-batch by micro-batch; the final current versions."""
-    spark = prepare(spark)
-    root = run_dir(spark, "silver_stream")
-    bronze = _bronze(spark, tables_dir)
-    stream = landing.stream_table(spark, f"{tables_dir}/bronze_orders.parquet", bronze.schema)
-    store = silver_stream.StreamHistory(spark, root)
-    q = silver_stream.keep_silver_current(stream, store, _versions(spark, tables_dir), f"{root}/_checkpoint")
-    landing.drain(q)
-    return silver_stream.current_versions(store.read("history", _versions(spark, tables_dir)))
+    """Bronze streamed into the order states micro-batch by micro-batch; the final current versions."""
+    store, versions = lake(spark), _versions(spark, tables_dir)
+    silver_stream.begin_states(store, versions)
+    stream = landing.stream_table(spark, f"{tables_dir}/bronze_orders.parquet", _bronze(spark, tables_dir).schema)
+    landing.drain(silver_stream.keep_silver_current(stream, store, f"{store.folder}/_checkpoints/silver"))
+    return silver_stream.current_orders(store, versions)
 
 
 # --- Bronze landings -------------------------------------------------------------
@@ -554,7 +606,7 @@ def _land_topic(spark, tables_dir, continuous: bool) -> DataFrame:
     else:
         for _ in range(2):  # the second run resumes from the checkpoint and adds nothing
             landing.drain(landing.land_topic(messages, target, checkpoint))
-    return spark.read.parquet(target).select(*landing.TOPIC_BRONZE_COLUMNS)
+    return spark.read.schema(landing.bronze_schema(messages)).parquet(target)
 
 
 def kafka_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -569,13 +621,17 @@ def kafka_to_bronze_continuous(spark: SparkSession, tables_dir: str) -> DataFram
 
 def files_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files loaded into the Bronze file table, twice: the rerun adds nothing."""
-    root = run_dir(prepare(spark), "files")
-    target = f"{root}/bronze_orders_files"
-    files_df = _landing(spark, tables_dir)
+    store = lake(spark)
     for _ in range(2):
-        out = landing.land_files_once(spark, files_df, target, f"{root}/_schema")
-    cols = ["order_id", "user_id", "amount", "order_date", "status"]
-    extra = [c for c in out.columns if c not in cols and not c.startswith("_")]
-    lineage = ["_rescued_data", "_file_path", "_bronze_ingestion_time", "_bronze_ingestion_date",
-               "_source_system", "_processing_timestamp", "_load_id"]
-    return out.select(*cols, *extra, *lineage)
+        out = landing.land_files_once(store, _landing(spark, tables_dir))
+    columns = list(files.BASE_COLUMNS)
+    extra = [c for c in out.columns if c not in columns and not c.startswith("_")]
+    return out.select(*columns, *extra, *files.LINEAGE_COLUMNS)
+
+
+def live_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed orders and revenue per hour, kept current from the order topic."""
+    store = lake(spark)
+    messages = landing.read_topic(spark, path=f"{tables_dir}/order_messages.parquet")
+    landing.drain(sales_stream.keep_hourly_sales(messages, store, f"{store.folder}/_checkpoints/sales"))
+    return store.read(sales_stream.HOURLY)

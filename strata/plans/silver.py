@@ -1,374 +1,150 @@
 """Incremental Silver loads: Bronze rows after each source's mark become type-2 history.
 
-History is stored by order month. A load rewrites only the months it touches:
-those holding a current version of a key in its batch, and those receiving a
-new version. Orders change mostly while they are young, so a load rewrites a
-few recent months, not the whole history. A manifest per load names, for every
-month, the load folder that holds its latest rows.
-
-Without a transactional table format, each load writes in an order that makes
-retries safe. Load ``n`` writes, in this order:
-
-1. ``quarantine/load=n/attempt=a`` - rejected rows of the batch;
-2. ``history/load=n/attempt=a/order_month=...`` - the touched months, merged;
-3. ``manifests/load=n/`` - a new version naming, for every month, its history folder;
-4. ``metrics/load=n/attempt=a`` - the history profile;
-5. ``marks/load=n/attempt=a`` - the moved marks. Its ``_SUCCESS`` file commits the load.
-
-Readers use the newest load whose marks are committed, and that attempt's
-folders. A failed load is simply run again: it gets the same number and a new
-attempt, so nothing is repeated, and nothing an earlier attempt wrote is
-overwritten or deleted. An empty batch writes nothing. There must be one
-writer at a time, as for any table without a transaction log.
+The Silver layer is a set of named tables (see ``strata.sources.lake``):
+
+* ``silver_orders``: the history, partitioned by order month;
+* ``silver_orders_quarantine``: rejected rows, partitioned by load;
+* ``silver_load_log``: one row per load, partitioned by load;
+* ``silver_watermarks``: how far each source is loaded.
+
+A load rewrites only the months it touches: those holding a current version of a key
+in its batch, and those receiving a new version. Orders change mostly while they are
+young, so these are few. The marks are written last. A load that fails before is run
+again from the same marks; it then replaces its own quarantine rows and log entry,
+and merging the same batch again changes nothing. There must be one load at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators import cleanse, health, history, marks
-from strata.plans.clock import as_datetime
-from strata.sources.tables import path_exists, read_latest, write_version
+from strata.plans.clock import as_datetime, as_timestamp
+from strata.sources.lake import Lake
 
-HISTORY_SCHEMA_COLUMNS = history.HISTORY_COLUMNS
+HISTORY, QUARANTINE, LOADS, MARKS = "silver_orders", "silver_orders_quarantine", "silver_load_log", "silver_watermarks"
 
-# Folder-level grouping of history rows; a load rewrites whole months.
+# Partition columns of the history, and of quarantine and log.
 MONTH = "order_month"
+LOAD = "silver_load"
 
 
-def _month(col: str = "order_date"):
-    return F.trunc(F.col(col), "month")
+def _month() -> Column:
+    return F.trunc("order_date", "month")
 
 
-class SilverStore:
-    """Folder layout of the Silver layer under ``root``.
+def order_history(lake: Lake) -> DataFrame:
+    """The whole history, all versions of all orders."""
+    return lake.read(HISTORY).select(*history.HISTORY_COLUMNS)
 
-    Every attempt at a load writes into its own ``load=<n>/attempt=<id>``
-    folders, so a retry never overwrites or deletes what an earlier attempt
-    left; the commit marker names the attempt readers use.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def folder(self, kind: str, load: int, attempt: str) -> str:
-        return f"{self.root}/{self.relative(kind, load, attempt)}"
-
-    @staticmethod
-    def relative(kind: str, load: int, attempt: str) -> str:
-        return f"{kind}/load={load}/attempt={attempt}"
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-    def committed(self) -> dict[int, str]:
-        """Committed loads and the attempt each committed: marks with a ``_SUCCESS`` file."""
-        fs_path = f"{self.root}/marks"
-        if not path_exists(self.spark, fs_path):
-            return {}
-        fs, p, jvm = self._fs(fs_path)
-        out = {}
-        for load_dir in fs.listStatus(p):
-            name = load_dir.getPath().getName()
-            if not name.startswith("load="):
-                continue
-            for attempt_dir in fs.listStatus(load_dir.getPath()):
-                attempt = attempt_dir.getPath().getName()
-                if attempt.startswith("attempt=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(attempt_dir.getPath(), "_SUCCESS")
-                ):
-                    out[int(name.split("=", 1)[1])] = attempt.split("=", 1)[1]
-        return out
-
-    def committed_load(self) -> int | None:
-        """The newest committed load."""
-        loads = self.committed()
-        return max(loads) if loads else None
-
-    def _manifest_doc(self, load: int | None) -> dict | None:
-        if load is None:
-            return None
-        text = read_latest(self.spark, f"{self.root}/manifests/load={load}")
-        return json.loads(text) if text else None
-
-    def manifest(self, load: int | None) -> dict[str, str] | None:
-        """Month folder name -> history folder holding its rows, as of ``load``."""
-        doc = self._manifest_doc(load)
-        return None if doc is None else doc["months"]
-
-    def manifest_attempt(self, load: int) -> str | None:
-        """The attempt whose manifest version is the newest for ``load``."""
-        doc = self._manifest_doc(load)
-        return None if doc is None else doc.get("attempt")
-
-    def history_paths(self, manifest: Mapping[str, str], months: set[str] | None = None) -> list[str]:
-        return [
-            f"{self.root}/{rel}/{month}"
-            for month, rel in sorted(manifest.items())
-            if months is None or month in months
-        ]
-
-    def history(self, initial: DataFrame | None = None, months: set[str] | None = None) -> DataFrame | None:
-        """The committed history (all months, or only ``months``); ``initial`` before any load."""
-        manifest = self.manifest(self.committed_load())
-        if manifest is None:
-            return initial
-        return self.history_from(manifest, months)
-
-    def history_from(self, manifest: Mapping[str, str], months: set[str] | None = None) -> DataFrame:
-        """The history a manifest describes (all months, or only ``months``)."""
-        paths = self.history_paths(manifest, months)
-        if not paths:
-            return self.spark.createDataFrame([], _history_schema(self.spark))
-        return self.spark.read.parquet(*paths).select(*HISTORY_SCHEMA_COLUMNS)
-
-    def read(self, kind: str, initial: DataFrame | None = None) -> DataFrame | None:
-        if kind == "history":
-            return self.history(initial)
-        loads = self.committed()
-        if not loads:
-            return initial
-        n = max(loads)
-        return self.spark.read.parquet(self.folder(kind, n, loads[n]))
-
-    def _all_committed(self, kind: str) -> DataFrame:
-        paths = [self.folder(kind, n, a) for n, a in sorted(self.committed().items())]
-        paths = [p for p in paths if path_exists(self.spark, p)]
-        return self.spark.read.option("basePath", f"{self.root}/{kind}").parquet(*paths)
-
-    def quarantine(self) -> DataFrame:
-        """Quarantine rows of every committed load (with ``load`` and ``attempt`` columns)."""
-        return self._all_committed("quarantine")
-
-    def metrics(self) -> DataFrame:
-        """History profiles of every committed load (with ``load`` and ``attempt`` columns)."""
-        return self._all_committed("metrics")
-
-    def written_months(self, load: int, attempt: str) -> list[str]:
-        fs, p, _ = self._fs(self.folder("history", load, attempt))
-        if not fs.exists(p):
-            return []
-        return [st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith(f"{MONTH}=")]
-
-
-def _history_schema(spark: SparkSession):
-    from pyspark.sql.types import StructType
-
-    fields = {
-        "order_id": "string", "user_id": "string", "amount": "double", "order_date": "date",
-        "order_timestamp": "timestamp", "status": "string", "order_key": "string", "valid_from": "timestamp",
-        "valid_to": "timestamp", "is_current": "boolean", "_silver_processing_time": "timestamp",
-        "_load_id": "string",
-    }
-    return StructType.fromDDL(", ".join(f"{k} {fields[k]}" for k in HISTORY_SCHEMA_COLUMNS))
-
-
-def _write(df: DataFrame, path: str) -> None:
-    # Attempt folders are always new, so a write never replaces anything.
-    df.write.mode("errorifexists").parquet(path)
-
-
-def _month_folder(value) -> str:
-    return f"{MONTH}={value}" if value is not None else f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
-
-
-def _touched_months(previous: DataFrame, finalized: DataFrame) -> set[str]:
-    """Months holding a current version of a batch key, or receiving a new version.
-
-    Only key columns, flags and dates of the history are scanned; the distinct
-    months that reach the driver are bounded by the history's time span.
-    """
-    keys = list(cleanse.ORDER_KEY)
-    holders = (
-        history.current_rows(previous)
-        .select(*keys, _month().alias(MONTH))
-        .join(finalized.select(*keys).distinct(), keys, "left_semi")
-        .select(MONTH)
-    )
-    incoming = finalized.select(_month().alias(MONTH))
-    rows = holders.unionByName(incoming).distinct().collect()
-    return {_month_folder(r[MONTH]) for r in rows}
-
-
-def merge_into(
-    store: SilverStore,
-    finalized: DataFrame,
-    load: int,
-    attempt: str,
-    manifest: Mapping[str, str] | None,
-    initial_history: DataFrame,
-    effective_at=None,
-) -> dict[str, str]:
-    """Merge a finalized batch into the history of ``manifest`` as load ``load``.
+def replace_history(lake: Lake, versions: DataFrame) -> None:
+    """Store ``versions`` as the history. The old one stays in place until they are written."""
+    lake.replace(HISTORY, versions.select(*history.HISTORY_COLUMNS, _month().alias(MONTH)), MONTH)
+
 
-    Writes the touched months to this attempt's history folder and a new
-    manifest version, and returns the manifest. Without a manifest the whole
-    ``initial_history`` is merged and written.
+def begin(lake: Lake, versions: DataFrame, initial_marks: DataFrame) -> None:
+    """Give the layer its first history and marks; tables that exist stay as they are."""
+    if not lake.has(HISTORY):
+        replace_history(lake, versions)
+    if not lake.has(MARKS):
+        lake.replace(MARKS, initial_marks)
+
+
+def _touched(current: DataFrame, finalized: DataFrame) -> Column:
+    """Whether a history row lies in a month that holds a current version of a batch key or receives a new one.
+
+    The distinct months that reach the driver are bounded by the history's time span.
     """
-    if manifest is None:
-        previous, touched = initial_history, None
-    else:
-        touched = _touched_months(store.history_from(manifest), finalized)
-        previous = store.history_from(manifest, touched)
-    merged = history.scd2_merge(previous, finalized, effective_at).select(*HISTORY_SCHEMA_COLUMNS)
-    (
-        merged.withColumn(MONTH, _month())
-        # Group rows by month for few files per folder; adaptive execution splits a
-        # month that holds a large share of the rows over several tasks.
-        .hint("rebalance", MONTH)
-        # Current versions cluster at the end of each file, so the is_current filter
-        # of the next load's month lookup skips row groups of closed versions.
-        .sortWithinPartitions(MONTH, "is_current", "order_id", "user_id")
-        .write.mode("errorifexists")
-        .partitionBy(MONTH)
-        .parquet(store.folder("history", load, attempt))
-    )
-    rel = store.relative("history", load, attempt)
-    new_manifest = {} if manifest is None else {m: r for m, r in manifest.items() if touched is None or m not in touched}
-    new_manifest.update({m: rel for m in store.written_months(load, attempt)})
-    write_manifest(store, load, new_manifest, attempt)
-    return new_manifest
+    keys = list(cleanse.ORDER_KEY)
+    holders = history.current_rows(current).join(finalized.select(*keys), keys, "left_semi").select(MONTH)
+    months = {r[0] for r in holders.union(finalized.select(_month())).distinct().collect()}
+    touched = F.col(MONTH).isin(*[m for m in months if m is not None]) if months - {None} else F.lit(False)
+    return F.coalesce(touched, F.lit(None in months))
 
 
-def write_manifest(store: SilverStore, load: int, manifest: Mapping[str, str], attempt: str) -> None:
-    """Add a manifest version for ``load``: its months and the attempt that wrote them."""
-    doc = {"attempt": attempt, "months": dict(manifest)}
-    write_version(store.spark, f"{store.root}/manifests/load={load}", json.dumps(doc, sort_keys=True))
+def merge_batch(lake: Lake, finalized: DataFrame, effective_at=None) -> int:
+    """Merge a finalized batch into the stored history; returns how many months were rewritten."""
+    stored = lake.read(HISTORY)
+    affected = stored.filter(_touched(stored, finalized))
+    merged = history.scd2_merge(affected, finalized, effective_at)
+    lake.rewrite(HISTORY, merged.withColumn(MONTH, _month()), MONTH)
+    return affected.select(MONTH).union(finalized.select(_month())).distinct().count()
 
 
 def load_sources(
     bronze: DataFrame,
-    store: SilverStore,
-    source_tables: list[str],
-    initial_history: DataFrame,
-    initial_marks: DataFrame,
+    lake: Lake,
+    source_tables: Sequence[str],
     effective_at=None,
     systems: Mapping[str, str] = marks.SOURCE_SYSTEMS,
 ) -> DataFrame:
-    """One Silver load over ``source_tables``, each read from its own mark.
+    """One Silver load over ``source_tables``, each read from its own mark; returns the history after it.
 
-    Returns the history after the load (unchanged when no source has new rows).
-    Deduplication runs over the union of the sources, so a key seen in two
-    sources keeps its latest row.
+    Deduplication runs over all sources together, so a key seen in two of them keeps
+    its latest row. Without new rows nothing is written.
     """
-    spark = bronze.sparkSession
     effective_at = as_datetime(effective_at)  # one time for all steps of the load
-    committed = store.committed_load()
-    manifest = store.manifest(committed)
-    current_marks = store.read("marks", initial_marks)
+    current_marks = lake.read(MARKS)
+    known = marks.read_marks(current_marks)
     chosen = {t: systems[t] for t in source_tables}
-    bounds = (
-        marks.batch_bounds(bronze, current_marks, chosen)
-        .select("source_table", "batch_rows", F.unix_micros("max_ingestion_time").alias("upper"))
-        .collect()
-    )
-    pending = {r["source_table"]: r["upper"] for r in bounds if r["batch_rows"] > 0}
+    sizes = marks.batch_bounds(bronze, current_marks, chosen).select("source_table", F.unix_micros("max_ingestion_time").alias("upper"))
+    # One row per source. Each reads exactly (mark, newest row at this moment], even if rows keep arriving.
+    pending = {r["source_table"]: r["upper"] for r in marks.collect_small(sizes) if r["upper"] is not None}
     if not pending:
-        return store.history(initial_history)
-    mark_values = marks.read_marks(current_marks)
-    ts = F.col("_bronze_ingestion_time")
-    cond = F.lit(False)
+        return order_history(lake)
+    condition = F.lit(False)
     for table, upper in pending.items():
-        # Each source reads exactly (mark, newest row at sizing time], even if rows keep arriving.
-        sel = (F.col("_source_system") == chosen[table]) & (ts <= F.timestamp_micros(F.lit(upper)))
-        if mark_values.get(table) is not None:
-            sel = sel & (ts > F.timestamp_micros(F.lit(mark_values[table])))
-        cond = cond | sel
-    batch = bronze.filter(cond)
-
-    load = (committed or 0) + 1
-    attempt = uuid.uuid4().hex[:12]
-    validated = cleanse.validate_orders(cleanse.normalize_orders(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        condition |= marks.after_mark(chosen[table], known.get(table), upper)
+    load = hashlib.sha256(repr(sorted(known.items())).encode()).hexdigest()[:16]
+
+    validated = cleanse.validate_orders(cleanse.normalize_orders(bronze.filter(condition))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write(cleanse.quarantine_records(validated, effective_at), store.folder("quarantine", load, attempt))
-        finalized = cleanse.finalize_orders(cleanse.dedup_latest(cleanse.valid_rows(validated)), effective_at)
-        finalized = finalized.persist(StorageLevel.MEMORY_AND_DISK)
+        lake.rewrite(QUARANTINE, cleanse.quarantine_records(validated, effective_at).withColumn(LOAD, F.lit(load)), LOAD)
+        finalized = cleanse.finalize_orders(cleanse.dedup_latest(cleanse.valid_rows(validated)), effective_at).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new_manifest = merge_into(store, finalized, load, attempt, manifest, initial_history, effective_at)
+            months = merge_batch(lake, finalized, effective_at)
         finally:
             finalized.unpersist()
     finally:
         validated.unpersist()
-    new_history = store.history_from(new_manifest)
-    _write(health.history_metrics(new_history, effective_at), store.folder("metrics", load, attempt))
-    sized = spark.createDataFrame(list(pending.items()), "source_table string, upper long").select(
-        "source_table", F.lit(1).alias("batch_rows"), F.timestamp_micros("upper").alias("max_ingestion_time")
-    )
-    moved = marks.watermark_upsert(current_marks, sized, effective_at)
-    _write(moved, store.folder("marks", load, attempt))
-    return new_history
 
+    moved = marks.watermark_upsert(current_marks, _moved_bounds(lake, pending), effective_at)
+    lake.rewrite(LOADS, _log_entry(lake, moved, load, months, effective_at), LOAD)
+    lake.replace(MARKS, moved)
+    return order_history(lake)
 
-def load_log(store: SilverStore) -> DataFrame:
-    """One row per committed load: when it took effect, its marks, quarantine and history changes.
 
-    ``versions_opened`` and ``versions_closed`` count history rows whose
-    ``valid_from`` or ``valid_to`` is the load's effective time; both come from
-    one aggregation of the committed history by those two columns, joined to
-    the (small) list of loads.
-    """
-    spark = store.spark
-    committed = store.committed()
-    loads = sorted(committed)
-    if not loads:
-        schema = (
-            "load int, effective_at timestamp, marks map<string,timestamp>, quarantined_rows bigint, "
-            "months_rewritten int, versions_opened bigint, versions_closed bigint, total_rows bigint, "
-            "current_rows bigint"
-        )
-        return spark.createDataFrame([], schema)
-    metrics = store.metrics().select(
-        F.col("load").cast("int").alias("load"),
-        F.col("metric_time").alias("effective_at"),
-        "total_rows",
-        "current_rows",
-    ).filter(F.col("load").isin(*loads))
-    marks_by_load = (
-        store._all_committed("marks")
-        .groupBy(F.col("load").cast("int").alias("load"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("source_table", "last_processed_time"))).alias("marks"))
-    )
-    quarantined = store.quarantine().groupBy(F.col("load").cast("int").alias("load")).agg(
-        F.count(F.lit(1)).alias("quarantined_rows")
-    )
-    rewritten = spark.createDataFrame(
-        [(n, sum(1 for v in (store.manifest(n) or {}).values() if v == store.relative("history", n, committed[n])))
-         for n in loads],
-        "load int, months_rewritten int",
-    )
-    hist = store.history()
-    opened = hist.groupBy(F.col("valid_from").alias("effective_at")).agg(F.count(F.lit(1)).alias("versions_opened"))
-    closed = hist.filter(F.col("valid_to").isNotNull()).groupBy(F.col("valid_to").alias("effective_at")).agg(
-        F.count(F.lit(1)).alias("versions_closed")
-    )
-    return (
-        metrics.join(marks_by_load, "load", "left")
-        .join(quarantined, "load", "left")
-        .join(rewritten, "load", "left")
-        .join(opened, "effective_at", "left")
-        .join(closed, "effective_at", "left")
-        .select(
-            "load",
-            "effective_at",
-            "marks",
-            F.coalesce("quarantined_rows", F.lit(0)).alias("quarantined_rows"),
-            "months_rewritten",
-            F.coalesce("versions_opened", F.lit(0)).alias("versions_opened"),
-            F.coalesce("versions_closed", F.lit(0)).alias("versions_closed"),
-            "total_rows",
-            "current_rows",
-        )
+def _moved_bounds(lake: Lake, pending: Mapping[str, int]) -> DataFrame:
+    return lake.spark.createDataFrame(list(pending.items()), "source_table string, upper long").select(
+        "source_table", F.lit(1).alias("batch_rows"), F.timestamp_micros("upper").alias("max_ingestion_time")
     )
 
 
-def marks_table(spark: SparkSession, store: SilverStore, initial_marks: DataFrame) -> DataFrame:
-    return store.read("marks", initial_marks)
+def _log_entry(lake: Lake, moved: DataFrame, load: str, months: int, effective_at) -> DataFrame:
+    """What a load did: its marks, rejected rows, changed versions and the history's profile afterwards."""
+    at = as_timestamp(effective_at)
+    stored = order_history(lake)
+    changes = stored.agg(F.count_if(F.col("valid_from") == at).alias("versions_opened"), F.count_if(F.col("valid_to") == at).alias("versions_closed"))
+    rejected = lake.read(QUARANTINE).filter(F.col(LOAD) == load).agg(F.count("*").alias("quarantined_rows"))
+    reached = moved.agg(F.map_from_entries(F.collect_list(F.struct("source_table", "last_processed_time"))).alias("marks"))
+    # Each of these is a single row.
+    entry = health.history_metrics(stored, effective_at)
+    for one in (changes, rejected, reached):
+        entry = entry.join(F.broadcast(one), how="cross")
+    return entry.withColumns({"months_rewritten": F.lit(months), LOAD: F.lit(load)})
+
+
+def load_log(lake: Lake) -> DataFrame:
+    """One row per load: when it took effect, its marks, rejected rows and what it changed in the history."""
+    # As many rows as there were loads.
+    number = F.row_number().over(Window.orderBy("metric_time"))
+    return lake.read(LOADS).select(
+        number.alias("load"), F.col("metric_time").alias("effective_at"), "marks", "quarantined_rows", "months_rewritten",
+        "versions_opened", "versions_closed", "total_rows", "current_rows",
+    )

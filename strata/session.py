@@ -15,6 +15,7 @@ PIPELINE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
@@ -47,6 +48,7 @@ def prepare(spark: SparkSession) -> SparkSession:
         spark.conf.set(k, v)
     # JSON objects repeating a member are valid JSON; the last value wins.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 

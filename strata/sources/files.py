@@ -27,6 +27,9 @@ from strata.plans.clock import as_timestamp
 # Columns the Bronze file table always has, in order; amount is the one number.
 BASE_COLUMNS = ("order_id", "user_id", "amount", "order_date", "status")
 NUMERIC_COLUMNS = ("amount",)
+LINEAGE_COLUMNS = (
+    "_rescued_data", "_file_path", "_bronze_ingestion_time", "_bronze_ingestion_date", "_source_system", "_processing_timestamp", "_load_id",
+)
 
 # A plain decimal number, optionally signed, with an optional exponent.
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -158,6 +161,44 @@ def observed_columns(files: DataFrame) -> list[str]:
     return list(columns.values())
 
 
+def json_records(lines: DataFrame) -> DataFrame:
+    """JSON lines (``path``, ``value``) as one map of raw texts each; a line that is no object is kept whole."""
+    values = F.from_json("value", "map<string,string>")
+    return lines.filter(F.trim("value") != "").select("path", values.alias("_values"), F.when(values.isNull(), F.col("value")).alias("_line"))
+
+
+def typed_records(rows: DataFrame) -> DataFrame:
+    """Rows of typed columns beside ``path`` as one map of texts each; nested values become JSON."""
+    fields = [f for f in rows.schema.fields if f.name != "path"]
+    texts = [
+        F.to_json(F.col(f"`{f.name}`")) if f.dataType.typeName() in ("struct", "array", "map", "variant") else F.col(f"`{f.name}`").cast("string")
+        for f in fields
+    ]
+    values = F.map_from_arrays(F.array(*[F.lit(f.name) for f in fields]), F.array(*texts))
+    return rows.select("path", values.alias("_values"), F.lit(None).cast("string").alias("_line"))
+
+
+def record_columns(records: DataFrame) -> list[str]:
+    """Every member of the records, base columns first. Only distinct names reach the driver."""
+    names = [r[0] for r in records.select(F.explode(F.map_keys("_values"))).distinct().collect()]
+    columns = {c.lower(): c for c in BASE_COLUMNS}
+    for name in sorted(filter(None, names)):
+        columns.setdefault(name.lower(), name)
+    return list(columns.values())
+
+
+def bind_records(records: DataFrame, columns: Sequence[str], numeric: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+    """Bind records to ``columns`` by name, in any case. An amount that is no number, and a broken line, are rescued."""
+    by_name = F.transform_keys("_values", lambda name, _: F.lower(name))
+    bound = records.withColumn("_by_name", by_name)
+    raw = {c: F.try_element_at("_by_name", F.lit(c.lower())) for c in columns}
+    values = {c: raw[c].try_cast("double") if c in numeric else raw[c] for c in columns}
+    misfit = {c: F.when(raw[c].isNotNull() & values[c].isNull(), raw[c]) for c in columns if c in numeric}
+    rescued = F.struct(*[m.alias(c) for c, m in misfit.items()], F.col("_line"))
+    any_misfit = F.coalesce(*misfit.values(), "_line").isNotNull()
+    return bound.select("path", *[v.alias(c) for c, v in values.items()], F.when(any_misfit, F.to_json(rescued)).alias("_rescued_data"))
+
+
 def to_bronze(parsed: DataFrame, columns: Sequence[str], as_of=None) -> DataFrame:
     """Parsed lines as Bronze file rows with lineage columns."""
     ts = as_timestamp(as_of)
@@ -173,13 +214,6 @@ def to_bronze(parsed: DataFrame, columns: Sequence[str], as_of=None) -> DataFram
     )
 
 
-def unseen_files(files: DataFrame, ingested_paths: DataFrame | None) -> DataFrame:
-    """Files whose path is not yet in the ledger of ingested paths (an anti-join)."""
-    if ingested_paths is None:
-        return files
-    return files.join(ingested_paths.select(F.col("_file_path").alias("path")).distinct(), "path", "left_anti")
-
-
 def header_drift(files: DataFrame) -> DataFrame:
     """Files grouped by exact header line, with first and last arrival and the column list."""
     return (

@@ -1,17 +1,7 @@
-"""Layer tables: definitions, creation, evolving appends, replacing writes and views.
-
-Tables are Parquet folders. Appends add columns (``mergeSchema``). A
-replacing write never touches the files readers use: it writes a new version
-folder and then adds a new manifest version naming it, so a failed write leaves
-the table as it was and a rerun does not accumulate rows. Nothing is deleted.
-"""
+"""Layer tables: their definitions, creation and evolving appends."""
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -124,6 +114,16 @@ def create_layer_tables(spark: SparkSession, root: str, specs: Sequence[TableSpe
     return spark.createDataFrame(rows, "layer string, table_name string, comment string, partition_by string")
 
 
+def fill_bronze_tables(bronze: DataFrame, systems: Mapping[str, str]) -> None:
+    """Put the rows of each source system into its Bronze table, unless that already has some."""
+    spark = bronze.sparkSession
+    for table, system in systems.items():
+        target = spark.table(f"bronze.{table}")
+        if target.isEmpty():
+            columns = [F.col(f.name) if f.name in bronze.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema.fields]
+            bronze.filter(F.col("_source_system") == system).select(*columns).write.insertInto(f"bronze.{table}")
+
+
 def append_evolving(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows, adding any new columns; earlier rows read them as null."""
     w = df.write.mode("append").option("mergeSchema", "true")
@@ -136,128 +136,6 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-# --- Versioned replacing writes -------------------------------------------------
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def write_version(spark: SparkSession, folder: str, text: str) -> str:
-    """Add a new version of a small text file to ``folder``; nothing is overwritten.
-
-    The text is written under a hidden name and then renamed to a fresh name
-    that sorts after every earlier version (time first), so readers see either
-    no new version or a complete one.
-    """
-    jvm = spark.sparkContext._jvm
-    fs, base = _fs(spark, folder)
-    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f"_{name}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(base, name)):
-        raise OSError(f"could not publish {name} in {folder}")
-    return name
-
-
-def read_latest(spark: SparkSession, folder: str) -> str | None:
-    """The newest version written by ``write_version`` in ``folder``, or None."""
-    fs, base = _fs(spark, folder)
-    if not fs.exists(base):
-        return None
-    names = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(base)
-        if st.getPath().getName().endswith(".json") and not st.getPath().getName().startswith(("_", "."))
-    )
-    if not names:
-        return None
-    return read_text(spark, f"{folder.rstrip('/')}/{names[-1]}")
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-class VersionedTables:
-    """A set of tables replaced together: version folders plus one manifest.
-
-    ``replace`` writes every table to a fresh version folder and only then
-    rewrites the manifest, so readers see either all old or all new tables.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.manifests = f"{self.root}/_manifests"
-
-    def versions(self) -> dict[str, str]:
-        text = read_latest(self.spark, self.manifests)
-        return json.loads(text) if text else {}
-
-    def path(self, name: str) -> str:
-        v = self.versions().get(name)
-        if v is None:
-            raise KeyError(f"table {name} has no committed version under {self.root}")
-        return f"{self.root}/{name}/{v}"
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def replace(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None,
-                parallel: int = 4) -> dict:
-        """Write all tables as new versions, then commit them in one manifest write.
-
-        The writes are independent Spark jobs, so up to ``parallel`` of them are
-        submitted at once and share the cluster; the manifest is written only
-        after every write succeeded.
-        """
-        version = f"v-{uuid.uuid4().hex[:16]}"
-
-        def write(item):
-            name, df = item
-            cols = (partition_by or {}).get(name) or ()
-            if cols:
-                # Rows are grouped by partition value, so each folder gets few files;
-                # adaptive execution splits a value holding a large share of rows.
-                df = df.hint("rebalance", *cols)
-            w = df.write.mode("errorifexists")
-            if cols:
-                w = w.partitionBy(*cols)
-            w.parquet(f"{self.root}/{name}/{version}")
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            for future in [pool.submit(write, item) for item in tables.items()]:
-                future.result()
-        committed = {**self.versions(), **{name: version for name in tables}}
-        write_version(self.spark, self.manifests, json.dumps(committed, sort_keys=True))
-        return committed
-
-
 def row_counts(named: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per DataFrame with its row count, as a single union of aggregates."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias(label), "rows") for n, df in named.items()]

@@ -1,20 +1,23 @@
-"""Bronze landings with Structured Streaming: the order topic and the CSV landing folder.
+"""Bronze landings with Structured Streaming: the order topic and order files.
 
 The topic landing is a stateless projection, written with Spark's file sink:
 the checkpoint records which offsets (or files) each micro-batch took and the
 sink's metadata log records which output files each batch committed, so a
 stopped or failed run resumes without losing or repeating a message.
 
-The landing folder is read with the ``binaryFile`` stream source, one file per
-row, so each file is taken once; the CSV is parsed by ``strata.sources.files``.
-Because the column set may grow from one file to the next, each micro-batch
-binds the columns it sees and appends with schema merging.
+Order files arrive in landing paths, each with its format. Every path has a stream of
+its own, which takes each file once. CSV files are read whole, one file per row, and
+parsed by ``strata.sources.files``. Because the column set may grow from one file to
+the next, each micro-batch binds the columns it sees and widens the table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import hashlib
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.sources import files, kafka
-from strata.sources.tables import read_latest, write_version
+from strata.sources.lake import Lake
 
 # Kafka source columns, as the stand-in file source must provide them.
 MESSAGE_SCHEMA = (
@@ -92,6 +95,11 @@ def topic_to_bronze_rows(messages: DataFrame) -> DataFrame:
     return kafka.stamp_lineage(decoded, None).select(*TOPIC_BRONZE_COLUMNS)
 
 
+def bronze_schema(messages: DataFrame) -> StructType:
+    """The Bronze table's schema, which an empty topic leaves no file to tell."""
+    return topic_to_bronze_rows(messages).schema
+
+
 def land_topic(
     messages: DataFrame,
     target: str,
@@ -122,132 +130,93 @@ def drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-# --- Landing folder --------------------------------------------------------------
-
-
-def read_landing_folder(spark: SparkSession, landing_dir: str, glob: str = "*.csv",
-                        max_files: int | None = None) -> DataFrame:
-    """New files of the landing folder (recursively) as ``binaryFile`` rows."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-    )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(landing_dir)
-
+# --- Landing files ----------------------------------------------------------------
 
-class SchemaLocation:
-    """The landing table's known column list, kept apart from the checkpoint."""
+FILES_TABLE = "bronze_orders_files"
+# Files that were landed, so that one without any rows is not looked at again.
+LEDGER = "landed_files"
+# Each batch of files is a partition of its own, which a second attempt replaces.
+BATCH = "_landing_batch"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
 
-    def columns(self) -> list[str]:
-        text = read_latest(self.spark, self.folder)
-        return json.loads(text) if text else list(files.BASE_COLUMNS)
+@dataclass(frozen=True)
+class LandingPath:
+    """A folder where order files arrive, all in one format: ``csv``, ``json`` (lines) or ``parquet``."""
 
-    def widen(self, seen: list[str]) -> list[str]:
-        known = self.columns()
-        names = {c.lower() for c in known}
-        grown = [*known, *[c for c in seen if c.lower() not in names]]
-        if grown != known:
-            write_version(self.spark, self.folder, json.dumps(grown))
-        return grown
+    folder: str
+    file_format: str = "csv"
 
 
-def land_file_batch(batch: DataFrame, target: str, schema: SchemaLocation, as_of=None,
-                    batch_id: int | None = None) -> None:
-    """Parse one batch of landing files and append it, widening the table if needed.
-
-    With a ``batch_id`` (a stream's micro-batch) the rows go to their own
-    ``_landing_batch`` partition and replace it, so a micro-batch that Spark
-    runs again after a failure rewrites its output instead of adding it twice.
-    """
+def _stream_files(spark: SparkSession, place: LandingPath, max_files: int | None) -> DataFrame:
+    """New files as a stream: CSV files whole, lines of JSON and rows of Parquet files with their ``path``."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if place.file_format == "csv":
+        return reader.format("binaryFile").schema(FILE_SCHEMA).load(place.folder)
+    path = F.col("_metadata.file_path").alias("path")
+    if place.file_format == "json":
+        return reader.text(place.folder).select("value", path)
+    if place.file_format == "parquet":
+        # A stream needs its columns beforehand; they come from the footers of all files, new ones included.
+        schema = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(place.folder).schema
+        return reader.schema(schema).parquet(place.folder).select("*", path)
+    raise ValueError(f"unknown file format: {place.file_format}")
+
+
+def land_batch(lake: Lake, batch: DataFrame, file_format: str, name: str, as_of=None) -> None:
+    """Append one batch of files to the Bronze files table under ``name``; the table is widened if they bring new columns."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        columns = schema.widen(files.observed_columns(batch))
-        rows = files.to_bronze(files.parse_files(batch, columns), columns, as_of)
-        writer = rows.write.option("mergeSchema", "true")
-        if batch_id is None:
-            writer.mode("append").partitionBy("_bronze_ingestion_date").parquet(target)
+        if file_format == "csv":
+            columns = files.observed_columns(batch)
+            parsed = files.parse_files(batch, columns)
         else:
-            (
-                rows.withColumn("_landing_batch", F.lit(int(batch_id)))
-                .write.option("mergeSchema", "true")
-                .option("partitionOverwriteMode", "dynamic")
-                .mode("overwrite")
-                .partitionBy("_landing_batch", "_bronze_ingestion_date")
-                .parquet(target)
-            )
+            records = files.json_records(batch) if file_format == "json" else files.typed_records(batch)
+            columns = files.record_columns(records)
+            parsed = files.bind_records(records, columns)
+        rows = files.to_bronze(parsed, columns, as_of).withColumn(BATCH, F.lit(name))
+        lake.rewrite(FILES_TABLE, rows, BATCH, "_bronze_ingestion_date")
     finally:
         batch.unpersist()
 
 
-def land_folder(
-    spark: SparkSession,
-    landing_dirs: list[str],
-    target: str,
-    checkpoint_root: str,
-    schema_dir: str,
-) -> None:
-    """Drain every landing folder into the Bronze file table, trying all before failing.
-
-    Each folder has its own checkpoint (``checkpoint_root/<n>``); files already
-    taken are never read again, and a file re-dropped under a new name is new.
-    Each micro-batch replaces its own ``_landing_batch`` partition, so a batch
-    run again after a failure is not landed twice.
+def land_paths(lake: Lake, places: Sequence[LandingPath], checkpoints: str, as_of=None, max_files: int | None = None) -> None:
+    """Land the new files of every path, each with a stream and a checkpoint of its own, into one Bronze table.
+
+    Every path is tried before the run fails. A file is taken once; under another name it is new.
     """
-    schema = SchemaLocation(spark, schema_dir)
-    errors = []
-    for i, folder in enumerate(landing_dirs):
-        def batch_fn(df: DataFrame, batch_id: int, folder_no: int = i) -> None:
-            if not df.isEmpty():
-                stamp = dt.datetime.now(dt.timezone.utc)
-                land_file_batch(df, target, schema, stamp, batch_id=folder_no * 1_000_000_000 + batch_id)
+    failed = []
+    for place in places:
+        own = hashlib.sha256(f"{place.file_format} {place.folder}".encode()).hexdigest()[:12]
+
+        def land(batch: DataFrame, batch_id: int, place: LandingPath = place, own: str = own) -> None:
+            if not batch.isEmpty():
+                land_batch(lake, batch, place.file_format, f"{own}-{batch_id}", as_of or dt.datetime.now(dt.timezone.utc))
 
         try:
-            q = (
-                read_landing_folder(spark, folder)
-                .writeStream.foreachBatch(batch_fn)
-                .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{i}")
-                .trigger(availableNow=True)
-                .start()
-            )
-            drain(q)
-        except Exception as exc:  # keep going: every folder is tried before the run fails
-            errors.append(f"{folder}: {exc}")
-    if errors:
-        raise RuntimeError("landing failed for: " + "; ".join(errors))
-
-
-def land_files_once(spark: SparkSession, landing: DataFrame, target: str, schema_dir: str, as_of=None) -> DataFrame:
-    """Batch landing of file rows not yet in the target (matched by path).
-
-    For replays from a table of files: a rerun adds nothing, while the same
-    content under a new path is landed again. Returns the table read back.
+            new = _stream_files(lake.spark, place, max_files)
+            checkpoint = f"{checkpoints.rstrip('/')}/{own}"
+            drain(new.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        except Exception as error:
+            failed.append(f"{place.folder}: {error}")
+    if failed:
+        raise RuntimeError("landing failed for: " + "; ".join(failed))
+
+
+def land_files_once(lake: Lake, landing: DataFrame, as_of=None) -> DataFrame:
+    """Land those of a table of whole CSV files that were not landed before; returns the Bronze files table.
+
+    A rerun adds nothing, while the same content under a new path is landed again.
     """
-    from strata.sources.tables import path_exists
-
-    seen = spark.read.option("mergeSchema", "true").parquet(target) if path_exists(spark, target) else None
-    fresh = files.unseen_files(landing, seen)
-    if not fresh.isEmpty():
-        land_file_batch(fresh, target, SchemaLocation(spark, schema_dir), as_of)
-    return spark.read.option("mergeSchema", "true").parquet(target)
-
-
-__all__ = [
-    "MESSAGE_SCHEMA",
-    "TOPIC_BRONZE_COLUMNS",
-    "drain",
-    "land_file_batch",
-    "land_files_once",
-    "land_folder",
-    "land_topic",
-    "read_landing_folder",
-    "read_topic",
-    "topic_to_bronze_rows",
-]
+    paths = landing.select("path")
+    if lake.has(LEDGER):
+        landing = landing.join(lake.read(LEDGER), "path", "left_anti")
+    if lake.has(FILES_TABLE):
+        # A run that ended between its two writes left rows, but no entry in the ledger.
+        landed = lake.read(FILES_TABLE).select(F.col("_file_path").alias("path")).distinct()
+        landing = landing.join(landed, "path", "left_anti")
+    if not lake.has(FILES_TABLE) or not landing.isEmpty():
+        land_batch(lake, landing, "csv", f"files-{uuid.uuid4().hex[:12]}", as_of)
+        lake.append(LEDGER, paths.join(lake.read(LEDGER), "path", "left_anti") if lake.has(LEDGER) else paths)
+    return lake.read(FILES_TABLE).drop(BATCH)

@@ -1,21 +1,15 @@
-"""Continuous Silver: each micro-batch of Bronze is merged into the history as one load.
-
-Micro-batch ``n`` merges into the history committed by batch ``n - 1`` (or
-the initial history) and writes, as load ``n + 1`` in a fresh attempt folder,
-its quarantine rows, the order months it touches and a manifest version, which
-commits the batch's history. Spark commits the batch in its checkpoint only
-after that, so a restart re-runs an uncommitted batch as a new attempt whose
-manifest supersedes any earlier one: nothing is lost, nothing is repeated and
-nothing is overwritten. An empty micro-batch only copies the manifest. The source
-must deliver Bronze in ingestion order (the file source takes files oldest
-first).
+"""Continuous Silver: Bronze is read as a stream, and every row finds its place in the history.
+
+Bronze files overlap in ingestion time, so an older row may come after a newer one. A
+micro-batch therefore only adds its valid rows to the table ``order_states``, each
+with the moment it was ingested, and its rejected rows to the quarantine, both in
+partitions of its own. A batch that is run again after a failure replaces them. The
+history and the current orders follow from all states together, in whatever order
+and batches they came.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,89 +17,61 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.columns import md5_key
 from strata.operators import cleanse, history
-from strata.plans.silver import SilverStore, merge_into, write_manifest
-
-
-class StreamHistory(SilverStore):
-    """History loads committed by their manifest (a stream keeps marks in its checkpoint)."""
-
-    def committed_load(self) -> int | None:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifests")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return None
-        loads = [
-            int(st.getPath().getName()[len("load="):])
-            for st in fs.listStatus(p)
-            if st.getPath().getName().startswith("load=") and self.manifest(int(st.getPath().getName()[5:])) is not None
-        ]
-        return max(loads) if loads else None
-
-    def committed(self) -> dict[int, str]:
-        """Loads with a manifest, and the attempt that wrote the newest one."""
-        last = self.committed_load()
-        if last is None:
-            return {}
-        return {n: a for n in range(1, last + 1) if (a := self.manifest_attempt(n)) is not None}
-
-
-def merge_micro_batch(batch: DataFrame, batch_id: int, store: StreamHistory, initial_history: DataFrame) -> None:
-    """Validate, quarantine, deduplicate, finalize and merge one micro-batch."""
-    previous = None if batch_id == 0 else store.manifest(batch_id)
-    load = batch_id + 1
-    attempt = uuid.uuid4().hex[:12]
-    effective_at = dt.datetime.now(dt.timezone.utc)
-    validated = cleanse.validate_orders(cleanse.normalize_orders(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+from strata.plans import silver
+from strata.sources.lake import Lake
+
+STATES = "order_states"
+BATCH = "arrived_with"
+
+
+def add_states(lake: Lake, bronze: DataFrame, batch: str) -> None:
+    """Add the states of one batch of Bronze rows and quarantine its invalid rows, replacing an earlier attempt.
+
+    Rows that arrived at one moment stay apart here; the timeline picks one of them.
+    """
+    validated = cleanse.validate_orders(cleanse.normalize_orders(bronze)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        quarantine = cleanse.quarantine_records(validated, effective_at)
-        quarantine.write.mode("errorifexists").parquet(store.folder("quarantine", load, attempt))
-        finalized = cleanse.finalize_orders(cleanse.dedup_latest(cleanse.valid_rows(validated)), effective_at)
-        merge_into(store, finalized, load, attempt, previous, initial_history, effective_at)
+        lake.rewrite(silver.QUARANTINE, cleanse.quarantine_records(validated).withColumn(silver.LOAD, F.lit(batch)), silver.LOAD)
+        lake.rewrite(STATES, history.bronze_states(cleanse.valid_rows(validated)).withColumn(BATCH, F.lit(batch)), BATCH)
     finally:
         validated.unpersist()
 
 
+def begin_states(lake: Lake, versions: DataFrame) -> None:
+    """Let the stored ``versions`` be the first states, unless there are some."""
+    if not lake.has(STATES):
+        lake.replace(STATES, history.version_states(versions).withColumn(BATCH, F.lit("history")), BATCH)
+
+
 def keep_silver_current(
-    bronze_stream: DataFrame,
-    store: StreamHistory,
-    initial_history: DataFrame,
-    checkpoint: str,
-    continuous: bool = False,
-    interval: str = "30 seconds",
+    bronze_stream: DataFrame, lake: Lake, checkpoint: str, continuous: bool = False, interval: str = "30 seconds"
 ) -> StreamingQuery:
-    """Start merging Bronze micro-batches into the history."""
-
-    def run(df: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and store.manifest(batch_id) is None:
-            raise RuntimeError(f"history of micro-batch {batch_id - 1} is missing under {store.root}")
-        if df.isEmpty():
-            _carry_forward(store, batch_id, initial_history)
-            return
-        merge_micro_batch(df, batch_id, store, initial_history)
-
-    w = bronze_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    w = w.trigger(processingTime=interval) if continuous else w.trigger(availableNow=True)
-    return w.start()
-
-
-def _carry_forward(store: StreamHistory, batch_id: int, initial_history: DataFrame) -> None:
-    if batch_id > 0:
-        write_manifest(store, batch_id + 1, store.manifest(batch_id), uuid.uuid4().hex[:12])
-        return
-    # Nothing merged yet: the initial history becomes load 1 unchanged.
-    no_rows = initial_history.select(*cleanse.SILVER_COLUMNS).limit(0)
-    merge_into(store, no_rows, 1, uuid.uuid4().hex[:12], None, initial_history)
-
-
-def current_versions(order_history: DataFrame) -> DataFrame:
-    """One row per key: its current version with the latest ``valid_from``, keyed by the hash rule."""
-    keys = list(cleanse.ORDER_KEY)
-    latest = F.max(F.struct("valid_from", "amount", "order_date", "status")).alias("_v")
-    return (
-        history.current_rows(order_history)
-        .groupBy(*keys)
-        .agg(latest)
-        .select(*keys, "_v.amount", "_v.order_date", "_v.status", md5_key(*keys).alias("order_key"))
-    )
+    """Start adding Bronze micro-batches to the order states; ``begin_states`` comes first."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        add_states(lake, batch, f"stream-{batch_id}")
+
+    writer = bronze_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if continuous else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def merged_history(lake: Lake) -> DataFrame:
+    """The type-2 history that all states so far make."""
+    return history.state_timeline(lake.read(STATES).drop(BATCH))
+
+
+def current_orders(lake: Lake, initial: DataFrame) -> DataFrame:
+    """Each order as its preferred Bronze row shows it, or else its current version in ``initial``.
 
+    Only one row per order and map task is shuffled.
+    """
+    values = F.struct("amount", "order_date", "status")
+    arrived = lake.read(STATES).filter("preference.bronze").select(*cleanse.ORDER_KEY, F.struct(F.lit(1).alias("source"), "preference", values.alias("values")).alias("state"))
+    preference = F.struct(
+        F.lit(False).alias("bronze"), F.col("valid_from").alias("ingested"), F.lit(None).cast("long").alias("position"),
+        F.lit(None).cast("int").alias("part"), F.col("_silver_processing_time").alias("processed"),
+    )
+    stored = history.current_rows(initial).select(*cleanse.ORDER_KEY, F.struct(F.lit(0).alias("source"), preference.alias("preference"), values.alias("values")).alias("state"))
+    latest = arrived.union(stored).groupBy(*cleanse.ORDER_KEY).agg(F.max("state").alias("state"))
+    return latest.select(*cleanse.ORDER_KEY, "state.values.amount", "state.values.order_date", "state.values.status", md5_key(*cleanse.ORDER_KEY).alias("order_key"))

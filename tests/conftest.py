@@ -1,6 +1,7 @@
 import importlib
 import os
 import sys
+import uuid
 
 import pytest
 
@@ -31,3 +32,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    """An empty database of named tables."""
+    return importlib.import_module("strata.sources.lake").Lake(spark, f"lake_{uuid.uuid4().hex[:12]}", str(tmp_path / "lake"))

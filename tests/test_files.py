@@ -4,6 +4,9 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from strata.sources import files
 from strata.streaming import landing
 
@@ -50,42 +53,69 @@ def test_header_drift_and_schema_growth(spark):
     assert grown["amount"]["data_type"] == "double" and grown["order_id"]["files"] == 4
 
 
-def test_streaming_landing_takes_each_file_once(spark, tmp_path):
-    folder = tmp_path / "landing"
+def test_streaming_landing_takes_each_file_once(spark, lake, tmp_path):
+    folder, ck = tmp_path / "landing", str(tmp_path / "ck")
     os.makedirs(folder / "2026" / "09")
     (folder / "2026" / "09" / "a.csv").write_bytes(PLAIN)
-    target, ck, schema = str(tmp_path / "bronze"), str(tmp_path / "ck"), str(tmp_path / "schema")
-    landing.land_folder(spark, [str(folder)], target, ck, schema)
-    assert spark.read.parquet(target).count() == 2
+    landing.land_paths(lake, [landing.LandingPath(str(folder))], ck)
+    assert lake.read(landing.FILES_TABLE).count() == 2
     (folder / "2026" / "09" / "d.csv").write_bytes(CHANNEL)
     (folder / "2026" / "09" / "a-resend.csv").write_bytes(PLAIN)
-    landing.land_folder(spark, [str(folder)], target, ck, schema)
-    landing.land_folder(spark, [str(folder)], target, ck, schema)
-    out = spark.read.option("mergeSchema", "true").parquet(target)
+    for _ in range(2):
+        landing.land_paths(lake, [landing.LandingPath(str(folder))], ck)
+    out = lake.read(landing.FILES_TABLE)
     assert out.count() == 6
-    assert "channel" in out.columns
     assert out.filter("channel = 'web'").count() == 1
     assert {r["_source_system"] for r in out.collect()} == {"cloud_files"}
 
 
-def test_batch_landing_skips_seen_paths(spark, tmp_path):
-    df = _files(spark, [("a.csv", PLAIN), ("d.csv", CHANNEL)])
-    target = str(tmp_path / "bronze")
-    landing.land_files_once(spark, df, target, str(tmp_path / "schema"))
-    out = landing.land_files_once(spark, df, target, str(tmp_path / "schema"))
-    assert out.count() == 4
-
-
-def test_rerun_micro_batch_replaces_its_output(spark, tmp_path):
-    df = _files(spark, [("a.csv", PLAIN)])
-    target = str(tmp_path / "bronze")
-    schema = landing.SchemaLocation(spark, str(tmp_path / "schema"))
-    landing.land_file_batch(df, target, schema, "2026-10-01 00:00:00", batch_id=0)
-    landing.land_file_batch(df, target, schema, "2026-10-01 00:00:00", batch_id=0)
-    assert spark.read.parquet(target).count() == 2
-
-
-def test_odd_files_do_not_stop_the_others(spark, tmp_path):
+def test_batch_landing_skips_seen_paths(spark, lake):
+    header_only = ("e.csv", b"order_id,user_id,amount,order_date,status\n")
+    df = _files(spark, [("a.csv", PLAIN), ("d.csv", CHANNEL), header_only])
+    for _ in range(2):
+        assert landing.land_files_once(lake, df).count() == 4
+    assert lake.read(landing.LEDGER).count() == 3
+    assert landing.land_files_once(lake, _files(spark, [("again.csv", PLAIN)])).count() == 6
+
+
+def test_landing_begins_without_files(spark, lake):
+    assert landing.land_files_once(lake, _files(spark, [])).count() == 0
+    assert landing.land_files_once(lake, _files(spark, [("d.csv", CHANNEL)])).filter("channel IS NOT NULL").count() > 0
+
+
+def test_rerun_micro_batch_replaces_its_output(spark, lake):
+    for _ in range(2):
+        landing.land_batch(lake, _files(spark, [("a.csv", PLAIN)]), "csv", "first", "2026-10-01 00:00:00")
+    assert lake.read(landing.FILES_TABLE).count() == 2
+
+
+def test_paths_of_all_formats_feed_one_table(spark, lake, tmp_path):
+    # Made-up orders; the second delivery brings new columns, a broken line and an amount that is no number.
+    for name in ("csv", "json", "parquet"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "csv" / "a.csv").write_bytes(PLAIN)
+    (tmp_path / "json" / "a.json").write_text('{"order_id": "J1", "user_id": " u ", "amount": 1.5, "order_date": "2026-09-01", "status": ""}\n\n')
+    rows = spark.createDataFrame([("P1", None, float("nan"), "2026-09-01", "\t")], "order_id string, user_id string, amount double, order_date string, status string")
+    rows.write.mode("append").parquet(str(tmp_path / "parquet"))
+    places = [landing.LandingPath(str(tmp_path / n), n) for n in ("csv", "json", "parquet")]
+    places.insert(1, landing.LandingPath(str(tmp_path / "nowhere"), "json"))
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="nowhere"):
+            landing.land_paths(lake, places, str(tmp_path / "ck"))
+        assert lake.read(landing.FILES_TABLE).count() == 4
+    (tmp_path / "json" / "b.json").write_text('{"ORDER_ID": "J2", "amount": "n/a", "tags": ["x"], "order_id": "J2"}\nnot json\n')
+    rows.withColumn("shop", F.lit(7)).write.mode("append").parquet(str(tmp_path / "parquet"))
+    landing.land_paths(lake, [p for p in places if "nowhere" not in p.folder], str(tmp_path / "ck"))
+    got = lake.read(landing.FILES_TABLE)
+    assert got.count() == 7 and {"tags", "shop"} <= set(got.columns)
+    by_id = {r.order_id: r for r in got.filter("order_id LIKE 'J%' OR _rescued_data IS NOT NULL").collect()}
+    assert (by_id["J1"].user_id, by_id["J1"].amount, by_id["J1"].status, by_id["J1"].tags) == (" u ", 1.5, "", None)
+    assert by_id["J2"].tags == '["x"]' and by_id["J2"]._rescued_data == '{"amount":"n/a"}'
+    assert by_id[None]._rescued_data == '{"_line":"not json"}'
+    assert [(r.amount != r.amount, r.status) for r in got.filter("shop = '7'").collect()] == [(True, "\t")]
+
+
+def test_odd_files_do_not_stop_the_others(spark, lake):
     # Made-up files: a Latin-1 byte, very many quotes, nothing at all, only a header, names in another case.
     head = b"order_id,user_id,amount,order_date,status\n"
     items = [
@@ -96,7 +126,7 @@ def test_odd_files_do_not_stop_the_others(spark, tmp_path):
         ("upper.csv", b"Order_ID,user_id,amount,order_date,STATUS,Channel\nO3,U3,3,2026-09-01,pending,web\n"),
         ("lower.csv", b"order_id,user_id,amount,order_date,status,channel\nO4,U4,4,2026-09-01,pending,app\n"),
     ]
-    out = landing.land_files_once(spark, _files(spark, items), str(tmp_path / "bronze"), str(tmp_path / "schema"))
+    out = landing.land_files_once(lake, _files(spark, items))
     got = {r["order_id"]: r for r in out.collect()}
     assert set(got) == {"O1", "O2", "O3", "O4"}
     assert got["O1"]["user_id"] == "Andr\ufffd"

@@ -1,14 +1,17 @@
 """Streaming landings, incremental Silver loads, the continuous Silver stream and Gold refresh."""
 
 import datetime as dt
+import uuid
 
 import pytest
 from helpers import bronze, bronze_row, history, version
+from pyspark.sql import functions as F
 
 from strata.operators import history as h
 from strata.plans import gold, silver
 from strata.sources import kafka, tables
-from strata.streaming import landing, silver_stream
+from strata.sources.lake import Lake
+from strata.streaming import landing, sales_stream, silver_stream
 
 AS_OF = "2026-10-01 00:00:00"
 
@@ -51,78 +54,109 @@ FEED = [
 ]
 
 
-def test_silver_load_writes_in_order_and_replays_cleanly(spark, tmp_path):
-    hist, marks = _initial(spark)
-    store = silver.SilverStore(spark, str(tmp_path / "silver"))
+def _silver(spark, lake, initial=None):
+    hist, marks = initial or _initial(spark)
+    silver.begin(lake, hist, marks)
+    return lake
+
+
+def test_silver_load_replays_cleanly(spark, lake):
+    _silver(spark, lake)
     b = bronze(spark, FEED)
-    out = silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
+    out = silver.load_sources(b, lake, ["bronze_orders_kafka"], AS_OF)
     rows = sorted((r["order_id"], r["amount"], r["is_current"]) for r in out.collect())
     assert rows == [("A", 1.0, False), ("A", 2.0, True), ("B", 3.0, True)]
-    assert store.committed_load() == 1
-    assert store.quarantine().count() == 1
-    mark = store.read("marks").collect()[0]
-    assert str(mark["last_processed_time"]) == "2026-09-01 11:30:00"
-    again = silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
-    assert store.committed_load() == 1
-    assert again.count() == 3
-    assert store.metrics().count() == 1
-
-
-def test_failed_load_is_rerun_as_a_new_attempt(spark, tmp_path):
-    hist, marks = _initial(spark)
-    root = str(tmp_path / "silver")
-    store = silver.SilverStore(spark, root)
+    assert lake.read(silver.QUARANTINE).count() == 1
+    assert str(lake.read(silver.MARKS).first()["last_processed_time"]) == "2026-09-01 11:30:00"
+    again = silver.load_sources(b, lake, ["bronze_orders_kafka"], AS_OF)
+    assert again.count() == 3 and silver.load_log(lake).count() == 1
+
+
+@pytest.mark.parametrize("failing", [silver.QUARANTINE, silver.HISTORY, silver.LOADS, silver.MARKS])
+def test_rerun_after_a_failure_at_each_write(spark, lake, monkeypatch, failing):
+    _silver(spark, lake)
     b = bronze(spark, FEED)
-    silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
-    first = sorted(tuple(r) for r in store.read("history").collect())
-    # Simulate a crash before the marks were committed: the load is not visible.
-    jvm = spark.sparkContext._jvm
-    attempt = store.committed()[1]
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/marks/load=1/attempt={attempt}/_SUCCESS")
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)
-    assert store.committed_load() is None
-    silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
-    assert store.committed_load() == 1
-    assert sorted(tuple(r) for r in store.read("history").collect()) == first
-    assert store.quarantine().count() == 1
-
-
-def test_stream_merges_each_micro_batch(spark, tmp_path):
+
+    def broken(write):
+        def run(self, table, *args):
+            if table == failing:
+                raise OSError("disk full")
+            return write(self, table, *args)
+
+        return run
+
+    with monkeypatch.context() as m:
+        m.setattr(Lake, "rewrite", broken(Lake.rewrite))
+        m.setattr(Lake, "replace", broken(Lake.replace))
+        with pytest.raises(OSError):
+            silver.load_sources(b, lake, ["bronze_orders_kafka"], AS_OF)
+    out = silver.load_sources(b, lake, ["bronze_orders_kafka"], AS_OF)
+    rows = sorted((r["order_id"], r["amount"], r["is_current"]) for r in out.collect())
+    assert rows == [("A", 1.0, False), ("A", 2.0, True), ("B", 3.0, True)]
+    assert lake.read(silver.QUARANTINE).count() == 1
+    assert [(r.load, r.versions_opened, r.versions_closed) for r in silver.load_log(lake).collect()] == [(1, 2, 1)]
+
+
+def test_a_load_rewrites_only_touched_months(spark, lake):
+    hist = history(spark, [
+        version("A", "U", 1.0, "2026-06-15", "pending", "2026-08-01 00:00:00"),
+        version("B", "U", 2.0, "2026-09-01", "pending", "2026-08-01 00:00:00"),
+        version("N", "U", 2.0, None, "pending", "2026-08-01 00:00:00"),
+    ])
+    _silver(spark, lake, (hist, _initial(spark)[1]))
+    files = {r[0]: r[1] for r in lake.read(silver.HISTORY).select("order_id", F.input_file_name()).collect()}
+    feed = [bronze_row("B", "U", 3.0, "2026-09-01", "pending", at="2026-09-01 10:00:00", offset=1)]
+    out = silver.load_sources(bronze(spark, feed), lake, ["bronze_orders_kafka"], AS_OF)
+    after = {(r[0], r[1]): r[2] for r in lake.read(silver.HISTORY).select("order_id", "amount", F.input_file_name()).collect()}
+    assert after["A", 1.0] == files["A"] and after["N", 2.0] == files["N"] and after["B", 2.0] != files["B"]
+    assert h.history_integrity(out).count() == 0
+
+
+def test_silver_starts_from_nothing_with_only_rejected_rows(spark, lake):
+    rows = bronze(spark, [bronze_row(None, "U", 1.0, "2026-09-01", "pending")])
+    no_marks = spark.createDataFrame([], "source_table string, last_processed_time timestamp, updated_at timestamp")
+    _silver(spark, lake, (history(spark, []), no_marks))
+    for _ in range(2):
+        assert silver.load_sources(rows, lake, ["bronze_orders_kafka"]).count() == 0
+        assert silver.load_log(lake).count() == 1 and lake.read(silver.QUARANTINE).count() == 1
+
+
+def test_an_older_row_in_a_later_batch_replaces_nothing(spark, lake, tmp_path):
     hist, _ = _initial(spark)
-    feed_dir = str(tmp_path / "feed")
-    bronze(spark, FEED[:2]).write.parquet(f"{feed_dir}/a")
-    bronze(spark, [bronze_row("A", "U", 5.0, "2026-09-01", "failed", at="2026-09-02 10:00:00", offset=5)]).write.parquet(
-        f"{feed_dir}/b")
-    schema = bronze(spark, FEED).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{feed_dir}/*")
-    store = silver_stream.StreamHistory(spark, str(tmp_path / "silver"))
-    landing.drain(silver_stream.keep_silver_current(stream, store, hist, str(tmp_path / "ck")))
-    current = {r["order_id"]: r for r in silver_stream.current_versions(store.read("history", hist)).collect()}
-    assert current["A"]["amount"] == 5.0 and current["A"]["status"] == "failed"
-    assert current["B"]["amount"] == 3.0
-    final = store.read("history", hist)
-    assert h.history_integrity(final).count() == 0
-    assert store.quarantine().count() == 0
-
-
-def test_gold_refresh_replaces_and_survives_a_failed_write(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    newer = [bronze_row("A", "U", 9.0, "2026-09-01", "completed", at="2026-09-02 10:00:00", offset=5), FEED[2]]
+    bronze(spark, newer).write.parquet(f"{feed}/a")
+    bronze(spark, [bronze_row("A", "U", 3.0, "2026-09-01", "pending", at="2026-09-01 10:00:00", offset=1)]).write.parquet(f"{feed}/b")
+    stream = spark.readStream.schema(bronze(spark, FEED).schema).option("maxFilesPerTrigger", 1).parquet(f"{feed}/*")
+    silver_stream.begin_states(lake, hist)
+    for _ in range(2):
+        landing.drain(silver_stream.keep_silver_current(stream, lake, str(tmp_path / "ck")))
+    assert [(r.order_id, r.amount, r.status) for r in silver_stream.current_orders(lake, hist).collect()] == [("A", 9.0, "completed")]
+    merged = silver_stream.merged_history(lake)
+    assert [r.amount for r in merged.orderBy("valid_from").collect()] == [1.0, 3.0, 9.0]
+    assert h.history_integrity(merged).count() == 0
+    assert lake.read(silver.QUARANTINE).count() == 1
+
+
+def test_gold_refresh_replaces_and_survives_a_failed_write(spark, lake):
     hist = history(spark, [
         version("A", "U", 1.0, "2026-09-01", "completed", "2026-09-01 10:00:00"),
         version("B", "V", 2.0, "2026-09-02", "failed", "2026-09-02 11:00:00"),
     ])
-    root = str(tmp_path / "gold")
-    store = gold.refresh_gold(spark, hist, root, AS_OF)
-    store = gold.refresh_gold(spark, hist, root, AS_OF)
-    counts = {r["table_name"]: r["rows"] for r in gold.gold_table_counts(store).collect()}
+    for _ in range(2):
+        gold.refresh_gold(lake, hist, AS_OF)
+    counts = {r["table_name"]: r["rows"] for r in gold.table_counts(lake, gold.GOLD_TABLES).collect()}
     assert counts == {"gold_orders_daily": 2, "gold_orders_by_user": 2, "gold_orders_hourly": 2, "dim_date": 3651}
-    gold.publish_views(store)
-    assert spark.table("v_top_customers").count() == 1
-    before = store.versions()
+    gold.publish_views(lake)
+    other = spark.newSession()
+    assert other.table(lake.named("v_top_customers")).count() == 1
     broken = spark.range(1).selectExpr("raise_error('disk full') AS x")
-    with pytest.raises(Exception):
-        tables.VersionedTables(spark, root).replace({"gold_orders_daily": broken})
-    assert tables.VersionedTables(spark, root).versions() == before
-    assert store.read("gold_orders_daily").count() == 2
+    with pytest.raises(Exception, match="disk full"):
+        lake.replace_all({"dim_date": spark.range(3), "gold_orders_daily": broken})
+    assert lake.read("gold_orders_daily").count() == 2 and lake.read("dim_date").count() == 3651
+    gold.refresh_gold(lake, hist.limit(0), AS_OF)
+    gold.publish_views(lake)
+    assert other.table(lake.named("v_top_customers")).count() == 0
 
 
 def test_layer_tables_are_created_once(spark, tmp_path):
@@ -139,30 +173,6 @@ def test_stamp_lineage(spark):
     assert str(r["_bronze_ingestion_date"]) == "2026-10-01" and r["_load_id"] is None and r["_source_system"] == "kafka"
 
 
-def test_second_load_rewrites_only_touched_months(spark, tmp_path):
-    hist = history(spark, [
-        version("A", "U", 1.0, "2026-06-15", "pending", "2026-08-01 00:00:00"),
-        version("B", "U", 2.0, "2026-09-01", "pending", "2026-08-01 00:00:00"),
-    ])
-    marks = spark.createDataFrame(
-        [("bronze_orders_kafka", dt.datetime(2026, 9, 1, 9), dt.datetime(2026, 9, 1, 9))],
-        "source_table string, last_processed_time timestamp, updated_at timestamp",
-    )
-    store = silver.SilverStore(spark, str(tmp_path / "silver"))
-    first = [bronze_row("B", "U", 3.0, "2026-09-01", "pending", at="2026-09-01 10:00:00", offset=1)]
-    silver.load_sources(bronze(spark, first), store, ["bronze_orders_kafka"], hist, marks, AS_OF)
-    assert set(store.manifest(1)) == {"order_month=2026-06-01", "order_month=2026-09-01"}
-    first_folder = store.manifest(1)["order_month=2026-06-01"]
-    second = first + [bronze_row("C", "U", 4.0, "2026-09-02", "pending", at="2026-09-02 10:00:00", offset=2)]
-    out = silver.load_sources(bronze(spark, second), store, ["bronze_orders_kafka"], hist, marks, "2026-10-02")
-    m2 = store.manifest(2)
-    assert m2["order_month=2026-06-01"] == first_folder
-    assert m2["order_month=2026-09-01"].startswith("history/load=2/")
-    rows = sorted((r["order_id"], r["amount"], r["is_current"]) for r in out.collect())
-    assert rows == [("A", 1.0, True), ("B", 2.0, False), ("B", 3.0, True), ("C", 4.0, True)]
-    assert h.history_integrity(out).count() == 0
-
-
 def test_load_log_is_consistent(spark, data_root):
     from compare import data_dir
 
@@ -177,29 +187,6 @@ def test_load_log_is_consistent(spark, data_root):
     assert "bronze_orders_api" in log[1]["marks"] and "bronze_orders_api" not in log[0]["marks"]
 
 
-@pytest.mark.parametrize("kept", ["quarantine", "history", "manifests", "metrics"])
-def test_rerun_after_a_crash_at_each_write(spark, tmp_path, kept):
-    hist, marks = _initial(spark)
-    root = str(tmp_path / "silver")
-    store = silver.SilverStore(spark, root)
-    b = bronze(spark, FEED)
-    silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
-    expected = sorted(map(str, store.read("history").collect()))
-    # Undo every write after ``kept``, as if the load had stopped right after it.
-    order = ["quarantine", "history", "manifests", "metrics", "marks"]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for kind in order[order.index(kept) + 1:]:
-        path = f"{root}/{kind}/load=1"
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
-    assert store.committed_load() is None
-    silver.load_sources(b, store, ["bronze_orders_kafka"], hist, marks, AS_OF)
-    assert store.committed_load() == 1
-    assert sorted(map(str, store.read("history").collect())) == expected
-    assert store.quarantine().count() == 1 and store.metrics().count() == 1
-
-
 def test_topic_landing_reads_files_and_folders_alike(spark, data_root, tmp_path):
     from strata.plans import jobs
 
@@ -209,15 +196,28 @@ def test_topic_landing_reads_files_and_folders_alike(spark, data_root, tmp_path)
     assert jobs.kafka_to_bronze(spark, f"{data_root}/sf0.001").count() == whole.count()
 
 
-def test_silver_starts_from_nothing_with_only_rejected_rows(spark, tmp_path):
-    from helpers import bronze, bronze_row, history
-
-    from strata.plans import silver
-
-    rows = bronze(spark, [bronze_row(None, "U", 1.0, "2026-09-01", "pending")])
-    store = silver.SilverStore(spark, str(tmp_path / "silver"))
-    no_marks = spark.createDataFrame([], "source_table string, last_processed_time timestamp, updated_at timestamp")
-    load = [rows, store, ["bronze_orders_kafka"], history(spark, []), no_marks]
-    assert silver.load_sources(*load).count() == 0
-    assert store.committed_load() == 1 and store.quarantine().count() == 1
-    assert silver.load_sources(*load).count() == 0 and store.committed_load() == 1
+def test_hourly_sales_do_not_depend_on_batches(spark, data_root, tmp_path):
+    messages = spark.read.parquet(f"{data_root}/sf0.001/order_messages.parquet")
+    sold = {}
+    for r in sales_stream.completed_sales(messages).collect():
+        key = r.order_id, r.user_id
+        sold[key] = min(sold.get(key, tuple(r.sale)), tuple(r.sale))
+    expected = {}
+    for at, _, _, amount in sold.values():
+        hour = at.replace(minute=0, second=0, microsecond=0)
+        n, cents = expected.get(hour, (0, 0))
+        expected[hour] = n + 1, cents + round(amount * 100) if amount == amount else float("nan")
+    results = []
+    for cut in (1, 7):
+        topic = str(tmp_path / f"topic-{cut}")
+        # Messages in random order, so that many orders' earliest message comes in a later batch.
+        messages.repartition(cut, F.xxhash64("offset", F.lit(cut))).write.parquet(topic)
+        lake = Lake(spark, f"sales_{uuid.uuid4().hex[:8]}", str(tmp_path / f"lake-{cut}"))
+        for _ in range(2):
+            stream = landing.read_topic(spark, path=topic, max_files=1)
+            landing.drain(sales_stream.keep_hourly_sales(stream, lake, str(tmp_path / f"ck-{cut}")))
+        results.append(sorted(map(str, lake.read("hourly_sales").collect())))
+    assert results[0] == results[1]
+    got = {r.hour_start: (r.orders, r.revenue * 100) for r in lake.read("hourly_sales").collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[h][0] == n and got[h][1] == pytest.approx(cents, nan_ok=True) for h, (n, cents) in expected.items())
