@@ -12,15 +12,20 @@ and most say nothing new, so first each document's best few are confirmed and
 connected.
 
 That leaves documents that share a prefix, a region of an order, but lie in
-different components. All of them are compared by their labels, which rules out
-the dissimilar ones. An original may have thousands of copies that resemble it but
-not each other, so each document is first confirmed with the one that most others
-of its region resemble. All pairs that are still open then follow.
+different components. A region is compared as a whole in one task; where it is too
+large for that, the depth adapts again and further hashes split it. First the labels
+tell which members resemble one of another component at all. Only these bring their full
+sets, and the task returns no pairs but the links that join two components.
+
+An original may have so many edited copies that they don't fit one task and are split
+from it. In a crowd like this, each member is also compared with the one that most
+others resemble.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +46,8 @@ NEIGHBOURS = 3
 LEAST_DEPTH = 3
 # Candidates of each document that are confirmed first.
 FIRST = 3
-# Members of a region that are compared with as many others at once.
-CHUNK = 512
+# Members of a region that one task compares.
+LARGEST = 4096
 # Hashes that two labels must share over all orders. Texts at the limit of similarity share 120 of 160 on
 # average and fewer than this about once in 20,000 pairs.
 LEAST_SHARED = 98
@@ -91,6 +96,7 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "doc_id": batch.column("doc_id"),
+                "text_key": batch.column("text_key"),
                 "copies": pa.array(_sequence_hashes(words).view(np.int64), mask=~full),
                 "n_shingles": sizes,
                 "labels": pa.array([x.tobytes() for x in labels], pa.binary()),
@@ -146,75 +152,116 @@ def _whole_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _look_alikes(every: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of a unit that lie in different components and share enough hashes.
+def _resembling(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of a unit whose labels resemble others', and how much in all; ``open`` if one of these is of another component.
 
-    Without ``every``, only each row's pair with the row that most others resemble.
+    Outside crowds, members of one component need no comparison.
     """
-
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_units(batches):
-            unit, node, component = (table.column(x).to_numpy() for x in ("unit", "copies", "component"))
-            labels = np.frombuffer(b"".join(table.column("labels").to_pylist()), ">u2").reshape(len(unit), -1).astype(np.uint8)
-            found, resembled = [], np.zeros(len(unit), np.int64)
-            for k in range(1, len(unit)):
-                same = unit[k:] == unit[:-k]
-                if not same.any():
-                    break
-                x = np.flatnonzero(same & (component[k:] != component[:-k]))
-                shared = np.count_nonzero(labels[x] == labels[x + k], axis=1)
-                x, shared = x[shared >= LEAST_SHARED], shared[shared >= LEAST_SHARED]
-                if len(x):
-                    found.append((x, x + k, shared))
-                    resembled[x] += 1
-                    resembled[x + k] += 1
-            if not found:
-                continue
-            if every:
-                a, b = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-            else:
-                best = np.zeros(len(unit), np.int64)
-                for x, y, shared in found:
-                    best[x] = np.maximum(best[x], (resembled[y] << 8 | shared) << 32 | y)
-                    best[y] = np.maximum(best[y], (resembled[x] << 8 | shared) << 32 | x)
-                a = np.flatnonzero(best)
-                b = best[a] & 0xFFFFFFFF
-            yield pa.record_batch({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
-
-    return find
-
-
-def _open_pairs(classes: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
-    """Pairs (a, b) of copy classes that share a prefix in some order and look alike, but lie in different components.
-
-    Large regions are cut into chunks, and each two chunks make a unit of their own.
+    for table in _whole_units(batches):
+        unit, component, origin = (table.column(x).to_numpy() for x in ("unit", "component", "origin"))
+        labels = np.frombuffer(b"".join(table.column("labels").to_pylist()), ">u2").reshape(len(unit), -1).astype(np.uint8)
+        resembled, is_open = np.zeros(len(unit), np.int64), np.zeros(len(unit), bool)
+        for k in range(1, len(unit)):
+            same = unit[k:] == unit[:-k]
+            if not same.any():
+                break
+            x = np.flatnonzero(same & ((component[k:] != component[:-k]) | (unit != origin)[k:]))
+            shared = np.count_nonzero(labels[x] == labels[x + k], axis=1)
+            x, shared = x[shared >= LEAST_SHARED], shared[shared >= LEAST_SHARED]
+            resembled[x] += shared
+            resembled[x + k] += shared
+            x = x[component[x] != component[x + k]]
+            is_open[x] = is_open[x + k] = True
+        found = pa.array(resembled > 0)
+        kept = table.select(["copies", "component", "unit", "origin"]).filter(found)
+        for name, values in (("resembled", resembled), ("open", is_open)):
+            kept = kept.append_column(name, pa.array(values).filter(found))
+        yield from kept.combine_chunks().to_batches()
+
+
+def _joining_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between similar members of a unit, by their full sets: one for each two components that they join."""
+    for table in _whole_units(batches):
+        unit = table.column("unit").to_numpy()
+        borders = np.concatenate(([0], np.flatnonzero(unit[1:] != unit[:-1]) + 1, [len(unit)]))
+        for begin, end in zip(borders[:-1], borders[1:], strict=True):
+            members = table.slice(begin, end - begin)
+            node, component = members.column("copies").to_numpy(), members.column("component").to_numpy().copy()
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in members.column("shingles")]
+            sizes = np.array([len(x) for x in sets])
+            owner = np.repeat(np.arange(len(sets)), sizes)
+            _, value = np.unique(np.concatenate(sets), return_inverse=True)
+            # Members by shingle: those of shingle v are ``holders[starts[v]:starts[v + 1]]``.
+            order = np.argsort(value, kind="stable")
+            holders, starts = owner[order], np.concatenate(([0], np.cumsum(np.bincount(value))))
+            firsts = np.concatenate(([0], np.cumsum(sizes)))
+            names, counts = np.unique(component, return_counts=True)
+            u, v = [], []
+            # Members of the largest component meet all others when it is their turn.
+            for i in np.flatnonzero(component != names[np.argmax(counts)]):
+                own = value[firsts[i] : firsts[i + 1]]
+                lengths = starts[own + 1] - starts[own]
+                at = np.arange(lengths.sum()) + np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths)
+                common = np.bincount(holders[at], minlength=len(sets))
+                for j in np.flatnonzero(100 * common >= SIMILARITY_PERCENT * (sizes + sizes[i] - common)):
+                    if component[i] != component[j]:
+                        u.append(node[i])
+                        v.append(node[j])
+                        component[component == component[j]] = component[i]
+            yield pa.record_batch({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+
+def _with_components(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    return classes.join(groups, classes["copies"] == groups["node"], "left").withColumn("component", F.coalesce("component", "copies")).drop("node")
+
+
+def _regions(classes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of regions with several components, in units that fit one task, and those of regions that had to be split.
+
+    ``origin`` is the region, ``unit`` the part of it. Each order goes on through the hashes of the next.
     """
-    prefix = f"substring(labels, tree * {2 * DEPTH} + 1, {2 * LEAST_DEPTH})"
-    members = (
-        classes.join(groups, classes["copies"] == groups["node"], "left")
-        .select("copies", "labels", F.coalesce("component", "copies").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-        .selectExpr("copies", "component", f"xxhash64(tree, {prefix}) AS region")
-    )
-    regions = members.groupBy("region").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    chunks = regions.filter("low < high").selectExpr("region", f"ceil(n / {CHUNK}) AS chunks")
-    return (
-        members.join(chunks, "region")
-        .withColumn("own", F.expr("pmod(xxhash64(copies), chunks)"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, chunks - 1)")))
-        .select("copies", "component", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
-        .join(classes, "copies")
-        .repartition("unit")
-        .sortWithinPartitions("unit")
-        .mapInArrow(_look_alikes(every), "a long, b long")
-        .distinct()
-    )
 
+    def unit(depth: int) -> str:
+        return f"xxhash64(tree, substring(concat(labels, labels), tree * {2 * DEPTH} + 1, {2 * depth})) AS unit"
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough, as edges (u, v)."""
-    needed = docs.sparkSession.sparkContext.broadcast(
-        bit_set(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
-    )
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
+    members = _with_components(classes, groups).select("*", trees).selectExpr("copies", "component", "tree", unit(LEAST_DEPTH))
+    members = members.withColumn("origin", F.col("unit"))
+    fitting, crowds = [], None
+    for depth in range(LEAST_DEPTH, TREES * DEPTH + 1):
+        sizes = members.groupBy("unit").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        # Every part of a crowd is compared, since its centre may be in one without open members.
+        sizes = sizes.filter("low < high") if depth == LEAST_DEPTH else sizes
+        sized = stage(members.join(sizes.select("unit", "n"), "unit"), "regions")
+        large = sized.filter(F.col("n") > LARGEST)
+        fitting.append(sized.filter(F.col("n") <= LARGEST))
+        crowds = large if crowds is None else crowds
+        if large.isEmpty():
+            break
+        members = large.join(classes, "copies").selectExpr("copies", "component", "tree", unit(depth + 1), "origin")
+    return reduce(DataFrame.union, fitting).select("copies", "component", "unit", "origin"), crowds
+
+
+def _in_units(rows: DataFrame) -> DataFrame:
+    return rows.repartition("unit").sortWithinPartitions("unit")
+
+
+def _resembling_members(classes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    members, crowds = _regions(classes, groups)
+    schema = "copies long, component long, unit long, origin long, resembled long, open boolean"
+    return stage(_in_units(members.join(classes, "copies")).mapInArrow(_resembling, schema), "resembling"), crowds
+
+
+def _pairs_with_centres(found: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each member of a crowd with the one that most of its region resemble."""
+    centres = found.filter("unit <> origin").groupBy("origin").agg(F.max_by("copies", "resembled").alias("centre"))
+    pairs = crowds.join(centres, "origin").filter("copies <> centre")
+    return pairs.select(F.least("copies", "centre").alias("a"), F.greatest("copies", "centre").alias("b")).distinct()
+
+
+def _shingles_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle sets (node, shingles) of at least the copy classes in ``nodes`` (node)."""
+    needed = docs.sparkSession.sparkContext.broadcast(bit_set(nodes, "node"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
@@ -230,6 +277,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     }
                 )
 
+    return docs.select("text").mapInArrow(sets, "node long, shingles binary").groupBy("node").agg(F.min("shingles").alias("shingles"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough, as edges (u, v)."""
+
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -240,7 +293,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * common >= SIMILARITY_PERCENT * (len(both) - common))
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    shingles = docs.select("text").mapInArrow(sets, "node long, shingles binary").groupBy("node").agg(F.min("shingles").alias("shingles"))
+    shingles = _shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs)
     return (
         pairs.select("a", "b")
         .join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -250,47 +303,65 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Each row of ``docs`` (doc_id, text) with the number of its shingles and its group.
+def _linked(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after ``links`` (u, v) joined some of them."""
+    known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    return stage(components(known.union(links)), "groups")
 
-    ``component_id`` is the smallest ``doc_id`` that links of at least 75 percent
-    similarity lead to. A text without words is in no group but its own. Of rows
-    without a ``doc_id``, a group takes the others' smallest.
-    """
-    signed = stage(docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, copies long, n_shingles long, labels binary"), "signatures")
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` (doc_id, text) with its ``text_key``, group and number of shingles."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    signed = stage(keyed.mapInArrow(_sign, "doc_id long, text_key long, copies long, n_shingles long, labels binary"), "signatures")
     classes = stage(signed.filter("copies IS NOT NULL").groupBy("copies").agg(F.min("labels").alias("labels")), "copy-classes")
     ranked = stage(_candidates(classes), "candidates").select("a", "b", "depth", F.explode(F.array("a", "b")).alias("of"))
     best = Window.partitionBy("of").orderBy(F.desc("depth"), F.xxhash64("a", "b"))
     tried = stage(ranked.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= FIRST).select("a", "b").distinct(), "best-candidates")
     groups = stage(components(_confirmed(tried, docs)), "groups")
-    for every in (False, True):
-        pairs = stage(_open_pairs(classes, groups, every).join(tried, ["a", "b"], "left_anti"), "open-pairs")
-        if not pairs.isEmpty():
-            known = groups.select(F.col("node").alias("u"), F.col("component").alias("v"))
-            groups = stage(components(known.union(_confirmed(pairs, docs))), "groups")
-            tried = tried.union(pairs)
+    found, crowds = _resembling_members(classes, groups)
+    if not crowds.isEmpty():
+        groups = _linked(groups, _confirmed(stage(_pairs_with_centres(found, crowds), "centres"), docs))
+        found, _ = _resembling_members(classes, groups)
+    found = found.filter("open")
+    if not found.isEmpty():
+        shingles = _shingles_of(found.select(F.col("copies").alias("node")), docs)
+        compared = found.join(shingles, found["copies"] == shingles["node"]).select("copies", "component", "unit", "shingles")
+        groups = _linked(groups, stage(_in_units(compared).mapInArrow(_joining_links, "u long, v long"), "links"))
 
     copies = signed.groupBy("copies").agg(F.min("doc_id").alias("least")).filter("copies IS NOT NULL")
     grouped = copies.join(groups, copies["copies"] == groups["node"], "left").select(
         "copies", "least", F.coalesce("component", "copies").alias("component")
     )
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (
-        signed.select("doc_id", "copies", "n_shingles")
-        .join(grouped.join(least, "component").select("copies", "component_id"), "copies", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
-    )
+    of_class = grouped.join(least, "component").select("copies", "component", "component_id")
+    component_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return signed.drop("labels").join(of_class, "copies", "left").withColumn("component_id", component_id)
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` (doc_id, text) with the number of its shingles and its group.
+
+    ``component_id`` is the smallest ``doc_id`` that links of at least 75 percent
+    similarity lead to. A text without words is in no group but its own. Of rows
+    without a ``doc_id``, a group takes the others' smallest. No rows give no rows.
+    """
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates, with all columns of ``docs``: that with the smallest ``doc_id``.
 
-    Repeated rows with one ``doc_id`` are one document. Rows without an id stay.
+    Rows equal in ``doc_id`` and text are one document; different texts with one id are
+    two. Rows without an id stay, and so do texts without words. Columns of ``docs`` may
+    have any names.
     """
-    kept = near_duplicate_groups(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    once = Window.partitionBy("_kept").orderBy(F.xxhash64("text"))
-    named = docs.join(kept, docs["doc_id"] == kept["_kept"]).withColumn("_copy", F.row_number().over(once)).filter("_copy = 1")
-    return named.drop("_kept", "_copy").unionByName(docs.filter("doc_id IS NULL"))
+    groups = _grouped(docs).filter("doc_id IS NOT NULL")
+    first = groups.filter("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    kept = first.union(groups.filter("component IS NULL").select("doc_id", "text_key").distinct())
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    once = Window.partitionBy("doc_id", "text_key").orderBy(F.lit(0))
+    named = rows.join(kept, ["doc_id", "text_key"]).withColumn("copy", F.row_number().over(once)).filter("copy = 1")
+    return named.select("row.*").union(rows.filter("doc_id IS NULL").select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

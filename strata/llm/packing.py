@@ -93,31 +93,31 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = 1024, keep_ids: bo
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
         end = np.uint32(END_ID).tobytes()
-        for batch in batches:
-            for begin in range(0, len(batch), 500):
-                rows = batch.slice(begin, 500)
-                of, piece, start, ids = [], [], [], []
-                for row, whole in enumerate(encode(rows.column("text").fill_null("").to_pylist())):
-                    whole += end
-                    n = len(whole) // 4
-                    first = (n - 1) % most + 1
-                    for k, at in enumerate([0, *range(first, n, most)]):
-                        of.append(row)
-                        piece.append(k)
-                        start.append(at)
-                        ids.append(whole[4 * at : 4 * (at + most if k else first)])
-                yield pa.record_batch(
-                    {
-                        "doc_id": rows.column("doc_id").take(pa.array(of, pa.int64())),
-                        "piece": pa.array(piece, pa.int32()),
-                        "start": pa.array(start, pa.int64()),
-                        "length": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                        "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64()),
-                    }
-                    | ({"ids": pa.array(ids, pa.binary())} if keep_ids else {})
-                )
+        with encoder(tokenizer) as tokens:
+            for batch in batches:
+                for begin in range(0, len(batch), 500):
+                    rows = batch.slice(begin, 500)
+                    of, piece, start, ids = [], [], [], []
+                    for row, whole in enumerate(tokens.encode(rows.column("text").fill_null("").to_pylist())):
+                        whole += end
+                        n = len(whole) // 4
+                        first = (n - 1) % most + 1
+                        for k, at in enumerate([0, *range(first, n, most)]):
+                            of.append(row)
+                            piece.append(k)
+                            start.append(at)
+                            ids.append(whole[4 * at : 4 * (at + most if k else first)])
+                    yield pa.record_batch(
+                        {
+                            "doc_id": rows.column("doc_id").take(pa.array(of, pa.int64())),
+                            "piece": pa.array(piece, pa.int32()),
+                            "start": pa.array(start, pa.int64()),
+                            "length": pa.array([len(x) // 4 for x in ids], pa.int64()),
+                            "ids_crc32": pa.array([zlib.crc32(x) for x in ids], pa.int64()),
+                        }
+                        | ({"ids": pa.array(ids, pa.binary())} if keep_ids else {})
+                    )
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
     return docs.select("doc_id", "text").mapInArrow(cut, schema + ", ids binary" * keep_ids)

@@ -131,19 +131,20 @@ def write_token_files(docs: DataFrame, tokenizer: str) -> DataFrame:
     folder = run_dir(docs.sparkSession, "token-files")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, out, n = encoder(tokenizer).encode, None, 0
+        out, n = None, 0
         end = np.uint32(END_ID).tobytes()
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.ids"
-        for batch in batches:
-            out = out or TokenFileWriter(path, batch.schema.field("doc_id").type)
-            for begin in range(0, len(batch), 500):
-                rows = batch.slice(begin, 500)
-                encoded = encode(rows.column("text").fill_null("").to_pylist())
-                for key, whole in zip(rows.column("doc_id").to_pylist(), encoded, strict=True):
-                    ids = np.frombuffer(whole + end, np.uint32)
-                    out.add(key, ids)
-                    n += len(ids)
+        with encoder(tokenizer) as tokens:
+            for batch in batches:
+                out = out or TokenFileWriter(path, batch.schema.field("doc_id").type)
+                for begin in range(0, len(batch), 500):
+                    rows = batch.slice(begin, 500)
+                    encoded = tokens.encode(rows.column("text").fill_null("").to_pylist())
+                    for key, whole in zip(rows.column("doc_id").to_pylist(), encoded, strict=True):
+                        ids = np.frombuffer(whole + end, np.uint32)
+                        out.add(key, ids)
+                        n += len(ids)
         if out:
             out.close()
             yield pa.record_batch({"part": pa.array([part], pa.int32()), "path": [path], "n_ids": [n]})

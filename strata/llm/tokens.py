@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from tokenizers import Tokenizer
@@ -35,11 +37,11 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer; special tokens in a text are ordinary text."""
+    """Encodes texts with a byte-level BPE tokenizer; a special token spelled out in a text is that token."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = self.tokenizer.model
         self.letters = _byte_letters()
         self.words: dict[str, bytes] = {}
@@ -57,7 +59,7 @@ class TextEncoder:
         hard = []
         for part in parts:
             words = _SIMPLE.findall(part)
-            if sum(map(len, words)) == len(part):
+            if sum(map(len, words)) == len(part) and not any(t in part for t in self.special):
                 self.parts[part] = b"".join(map(self._word, words))
             else:
                 hard.append(part)
@@ -74,6 +76,15 @@ class TextEncoder:
 
 
 @cache
-def encoder(path: str) -> TextEncoder:
-    """One encoder for all tasks of a Python worker."""
+def _loaded(path: str) -> TextEncoder:
     return TextEncoder(path)
+
+
+@contextmanager
+def encoder(path: str) -> Iterator[TextEncoder]:
+    """An encoder for one task. The vocabulary stays with the Python worker, what the task learnt does not."""
+    loaded = _loaded(path)
+    try:
+        yield loaded
+    finally:
+        loaded.words, loaded.parts = {}, {}

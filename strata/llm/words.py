@@ -1,6 +1,6 @@
 """Words of many texts at once, as numpy arrays over Arrow's text buffers.
 
-Texts are read in slices of a few megabytes, so memory does not depend on the
+Texts are read in slices of half a megabyte, so memory does not depend on the
 size of a batch; one text longer than a slice makes a slice of its own. A word
 is a run of bytes outside a set of separators, which are all ASCII, so this
 agrees with splitting the decoded text.
@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BYTES = np.arange(256)
 SPACE = np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
@@ -30,16 +30,18 @@ _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
 def _grown_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2 ** 64, kept for the next slices."""
+    """Powers of the hash base and of its inverse, modulo 2 ** 64, kept for the next slices unless one is very long."""
     global _powers
-    if len(_powers[0]) < n:
-        made = []
-        for base in (_BASE, pow(_BASE, -1, 2**64)):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            made.append(np.multiply.accumulate(steps))
+    if len(_powers[0]) >= n:
+        return _powers
+    made = []
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        steps = np.full(n, base, np.uint64)
+        steps[0] = 1
+        made.append(np.multiply.accumulate(steps))
+    if n <= 2 * SLICE_BYTES:
         _powers = made[0], made[1]
-    return _powers
+    return made[0], made[1]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ def text(n, begin=0):
 def texts():
     long = text(400, 3)
     return [
-        None, "", "   \n\t ", "one", "One  two\nTHREE", "é\x00ß 日本語 \U0001f600", long, long, long.upper(), long.replace("honey", "wax", 2),
+        None, "", "   \n\t ", "one", "One  two\nTHREE", "é\x00ß 日本語 \U0001f600 x <|endoftext|> y<|endoftext|>", long, long, long.upper(), long.replace("honey", "wax", 2),
         text(90, 11), text(90, 12), text(60, 30) + "\nUnder the MIT License.", "again and again " * 60, "x" * 5000,
         # Made-up credentials.
         'api_key = "Zx8Qp2Lm9Vt4Rk7W" token: short AKIA' + "Q7" * 8 + " " + "0f9a" * 10,
@@ -76,7 +76,6 @@ def test_page_text_leaves_out_furniture():
 
 def test_ids_equal_the_tokenizers(texts):
     whole = Tokenizer.from_file(TOKENIZER)
-    whole.encode_special_tokens = True
     odd = [t or "" for t in texts] + ["a  b", " it's  x", "\n\n y", "<|endoftext|>", "a\x00 b", "1st--2nd  "]
     got = [np.frombuffer(x, np.uint32).tolist() for x in TextEncoder(TOKENIZER).encode(odd)]
     assert got == [x.ids for x in whole.encode_batch(odd, add_special_tokens=False)]
@@ -165,7 +164,10 @@ def test_groups_equal_a_comparison_of_all(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
-def test_independent_copies_of_one_text_are_one_group(spark):
+@pytest.mark.parametrize("largest", [near_duplicates.LARGEST, 150])
+def test_independent_copies_of_one_text_are_one_group(spark, monkeypatch, largest):
+    # With the small limit no task can compare them all.
+    monkeypatch.setattr(near_duplicates, "LARGEST", largest)
     # Made-up copies: each has 16 words of its own, so it resembles the original (0.82) but no other copy.
     words = [f"w{i}" for i in range(800)]
     rows = [(0, " ".join(words))]
@@ -176,6 +178,33 @@ def test_independent_copies_of_one_text_are_one_group(spark):
     assert len(got) == 501 and {r["component_id"] for r in got} == {0}
 
 
+def test_links_between_all_but_similar_texts_are_found(spark):
+    # Made-up copies with so many changes that some are below the limit: 75 percent of the shingles or less in common.
+    rng = np.random.default_rng(4)
+    words = [f"w{i}" for i in range(150)]
+    texts = [[w if rng.random() > 0.035 else f"own{rng.integers(1e9)}" for w in words] for _ in range(300)]
+    sets = [{tuple(t[i : i + 5]) for i in range(146)} for t in texts]
+    group = list(range(300))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) < 280
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    right = sum(r["component_id"] == group[r["doc_id"]] for r in got)
+    assert right >= 0.99 * len(group)
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    rows = [(1, text(50, 1), 0, "a"), (1, text(50, 2), 0, "b"), (2, text(50, 2), 0, "c"), (2, text(50, 2), 0, "c"), (1, text(50, 1), 0, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _kept int, copy string")
+    once = near_duplicates.first_of_each_group(docs)
+    assert once.columns == docs.columns
+    assert sorted(r["copy"] for r in once.collect()) == ["a", "b"]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 300).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
     assert {(r["node"], r["component"]) for r in components(chain).collect()} == {(i, 1) for i in range(1, 301)}
