@@ -297,3 +297,60 @@ def customer_cohorts(current: DataFrame) -> DataFrame:
             .alias("completed_revenue"),
         )
     )
+
+
+# An order keeps its customer active on its own date and for this many days after.
+ACTIVE_DAYS = 30
+
+
+def active_customers(current: DataFrame) -> DataFrame:
+    """Per order date: customers with an order on it or in the ``ACTIVE_DAYS`` before, new ones, and those back after a break.
+
+    A customer's dates merge into runs of activity, and each run adds one on its first day
+    and takes one away after its last, so no customer is counted on every single day.
+    """
+    days = current.filter("user_id IS NOT NULL AND order_date IS NOT NULL").select("user_id", "order_date").distinct()
+    by_day = Window.partitionBy("user_id").orderBy("order_date")
+    previous, following = F.lag("order_date").over(by_day), F.lead("order_date").over(by_day)
+    visits = days.select("order_date", previous.alias("previous"), following.alias("following")).withColumns(
+        {
+            "begins": F.coalesce(F.datediff("order_date", "previous") > ACTIVE_DAYS, F.lit(True)),
+            "ends": F.coalesce(F.datediff("following", "order_date") > ACTIVE_DAYS, F.lit(True)),
+        }
+    )
+    counts = visits.groupBy("order_date").agg(
+        F.count_if("begins").alias("begun"),
+        F.count_if(F.col("previous").isNull()).alias("new_customers"),
+        F.count_if(F.col("begins") & F.col("previous").isNotNull()).alias("returned_customers"),
+    )
+    ended = visits.filter("ends").groupBy(F.date_add("order_date", ACTIVE_DAYS + 1).alias("order_date")).agg((-F.count("*")).alias("begun"))
+    changes = counts.withColumn("has_orders", F.lit(True)).unionByName(ended, allowMissingColumns=True)
+    # One row or two for each day of the feed's time span, whatever the number of orders.
+    so_far = F.sum("begun").over(Window.orderBy("order_date")).alias("active_customers")
+    return changes.select("order_date", so_far, "new_customers", "returned_customers", "has_orders").filter("has_orders").drop("has_orders")
+
+
+def pending_times(valid: DataFrame) -> DataFrame:
+    """Per week: orders that became pending, how many of them left that status, and how long that took.
+
+    An order becomes pending with its first pending row and is settled by the first later row
+    of another status; a row at the very same moment settles nothing.
+    """
+    at = F.col("_bronze_ingestion_time")
+    moments = valid.groupBy("order_id", "user_id", "status", at.alias("at")).agg(F.count("*").alias("rows"))
+    since = F.min(F.when(F.col("status") == "pending", F.col("at"))).over(Window.partitionBy("order_id", "user_id"))
+    waits = (
+        moments.withColumn("since", since)
+        .filter("since IS NOT NULL")
+        .groupBy("order_id", "user_id", "since")
+        .agg(F.min(F.when((F.col("status") != "pending") & (F.col("at") > F.col("since")), F.col("at"))).alias("until"))
+        .withColumn("hours", (F.unix_micros("until") - F.unix_micros("since")) / F.lit(3_600_000_000.0))
+    )
+    week = F.to_date(F.date_trunc("week", "since")).alias("week_start")
+    return waits.groupBy(week).agg(
+        F.count("*").alias("orders"),
+        F.count("until").alias("settled"),
+        F.count_if(F.col("until").isNull()).alias("still_pending"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY hours)").alias("p95_hours"),
+    )

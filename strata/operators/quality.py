@@ -33,6 +33,11 @@ DEFAULT_LAYER = "silver"
 DEFAULT_MAX_AGE_HOURS = 24.0
 
 
+RESULT_SCHEMA = (
+    "rule_id int, check_name string, table_name string, layer string, passed boolean, message string, checked_at timestamp"
+)
+
+
 class QualityCheckFailed(RuntimeError):
     """Raised after the results are saved when at least one check failed."""
 
@@ -258,7 +263,7 @@ def evaluate_rules(
         except Exception:  # find out which of them
             parts.extend(_evaluate_each(group, resolve, as_of, spark))
     if not parts:
-        raise ValueError("no known quality rules to run")
+        return spark.createDataFrame([], RESULT_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -531,6 +531,28 @@ FROM cohorts GROUP BY cohort_month, order_month
 """
 
 # Query name -> SQL stating its result.
+ACTIVE_CUSTOMERS_SQL = f"""
+WITH days AS (SELECT DISTINCT user_id, order_date FROM ({CURRENT_VERSIONS_SQL}) c WHERE user_id IS NOT NULL AND order_date IS NOT NULL),
+visits AS (SELECT *, lag(order_date) OVER (PARTITION BY user_id ORDER BY order_date) AS previous FROM days)
+SELECT order_date,
+       (SELECT count(DISTINCT a.user_id) FROM days a WHERE a.order_date BETWEEN v.order_date - 30 AND v.order_date) AS active_customers,
+       count(*) FILTER (previous IS NULL) AS new_customers, count(*) FILTER (order_date - previous > 30) AS returned_customers
+FROM visits v GROUP BY order_date
+"""
+
+PENDING_TIMES_SQL = f"""
+WITH valid AS (SELECT order_id, user_id, status, _bronze_ingestion_time AS seen FROM ({VALIDATED_ORDERS_SQL}) v WHERE reason IS NULL),
+since AS (SELECT order_id, user_id, min(seen) AS since FROM valid WHERE status = 'pending' GROUP BY ALL),
+waits AS (
+  SELECT s.order_id, s.user_id, s.since, min(v.seen) AS until
+  FROM since s LEFT JOIN valid v ON v.order_id = s.order_id AND v.user_id = s.user_id AND v.status <> 'pending' AND v.seen > s.since GROUP BY ALL
+),
+hours AS (SELECT *, (epoch_us(until) - epoch_us(since)) / 3600000000.0 AS hours FROM waits)
+SELECT CAST(date_trunc('week', timezone('UTC', since)) AS DATE) AS week_start, count(*) AS orders, count(until) AS settled,
+       count(*) - count(until) AS still_pending, quantile_disc(hours, 0.5) AS median_hours, quantile_disc(hours, 0.95) AS p95_hours
+FROM hours GROUP BY 1
+"""
+
 BY_QUERY = {
     "normalize_orders": NORMALIZED_ORDERS_SQL,
     "validate_orders": VALIDATED_ORDERS_SQL,
@@ -548,6 +570,8 @@ BY_QUERY = {
     "hourly_trend": HOURLY_TREND_SQL,
     "daily_orders_from_raw": DAILY_FACTS_FROM_RAW_SQL,
     "late_orders_report": LATE_ORDERS_SQL,
+    "active_customers": ACTIVE_CUSTOMERS_SQL,
+    "pending_times": PENDING_TIMES_SQL,
     "current_rows": CURRENT_VERSIONS_SQL,
     "history_as_of": HISTORY_AS_OF_SQL,
     "history_integrity": HISTORY_PROBLEMS_SQL,

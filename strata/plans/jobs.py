@@ -208,6 +208,16 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.customer_cohorts(_current(spark, tables_dir))
 
 
+def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per day who are active, new, or back after a break."""
+    return marts.active_customers(_current(spark, tables_dir))
+
+
+def pending_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long orders stay pending, per week, and how many never left that status."""
+    return marts.pending_times(cleanse.valid_rows(_validated(spark, tables_dir)))
+
+
 def approx_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct customers per order date."""
     return marts.approx_daily_customers(_current(spark, tables_dir))

@@ -140,8 +140,16 @@ def _log_entry(lake: Lake, moved: DataFrame, load: str, months: int, effective_a
     return entry.withColumns({"months_rewritten": F.lit(months), LOAD: F.lit(load)})
 
 
+LOG_SCHEMA = (
+    "load int, effective_at timestamp, marks map<string,timestamp>, quarantined_rows bigint, months_rewritten int, "
+    "versions_opened bigint, versions_closed bigint, total_rows bigint, current_rows bigint"
+)
+
+
 def load_log(lake: Lake) -> DataFrame:
     """One row per load: when it took effect, its marks, rejected rows and what it changed in the history."""
+    if not lake.has(LOADS):
+        return lake.spark.createDataFrame([], LOG_SCHEMA)
     # As many rows as there were loads.
     number = F.row_number().over(Window.orderBy("metric_time"))
     return lake.read(LOADS).select(

@@ -186,6 +186,8 @@ def land_paths(lake: Lake, places: Sequence[LandingPath], checkpoints: str, as_o
 
     Every path is tried before the run fails. A file is taken once; under another name it is new.
     """
+    if not lake.has(FILES_TABLE):
+        land_batch(lake, lake.spark.createDataFrame([], FILE_SCHEMA), "csv", "none", as_of)
     failed = []
     for place in places:
         own = hashlib.sha256(f"{place.file_format} {place.folder}".encode()).hexdigest()[:12]

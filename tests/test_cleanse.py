@@ -125,3 +125,18 @@ def test_counts_per_reason_and_per_day(spark):
     out = cleanse.load_outcomes(v).collect()[0]
     assert (out["received"], out["valid"], out["quarantined"]) == (10, 3, 7)
     assert not math.isnan(out["received"])
+
+
+def test_quarantined_rows_are_judged_by_todays_rules(spark):
+    # Made-up records: the old reason does not count, a repeated text is one row, and broken text never passes.
+    good = '{"order_id": " a1 ", "user_id": "u", "amount": 0, "order_date": "2026-09-01", "status": "Pending", "_bronze_ingestion_time": "2026-09-01T10:00:00.123456Z"}'
+    nan = '{"order_id": "A2", "user_id": "U", "amount": "NaN", "order_date": "2026-09-01", "status": "failed"}'
+    rows = [(good, "b", 1), (good, "c", 2), (good, "a", 2), (nan, "x", 1), (good[:-9], "a", 1), (f"[{good}]", "a", 1), ('{"order_id": "A3"}', "a", 1), ("", "a", 1)]
+    records = spark.createDataFrame(rows, "original_data string, error_message string, day int").selectExpr(
+        "original_data", "error_message", "timestamp_seconds(86400 * day) AS quarantine_timestamp"
+    )
+    got = {r["order_id"]: r for r in cleanse.replayed_quarantine(records).collect()}
+    assert got.keys() == {"A1", "A2"}
+    first = got["A1"]
+    assert (first["amount"], first["status"], first["rejected_by"], first["rejected_at"].day) == (0.0, "pending", "a", 3)
+    assert first["ingested_at"].microsecond == 123456 and got["A2"]["amount"] != got["A2"]["amount"]

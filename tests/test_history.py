@@ -1,11 +1,15 @@
 """Type-2 merges, the day-by-day replay, point-in-time views and history audits."""
 
 import datetime as dt
+import random
+import uuid
 
-from helpers import HISTORY_SCHEMA, bronze, bronze_row, history, version
+from helpers import HISTORY_SCHEMA, bronze, bronze_row, history, ts, version
 
-from strata.operators import cleanse
+from strata.operators import audit, cleanse
 from strata.operators import history as h
+from strata.sources.lake import Lake
+from strata.streaming import silver_stream
 
 EFF = "2026-10-01 00:00:00"
 
@@ -157,3 +161,50 @@ def test_merge_outcomes_classify_batch_keys(spark):
     ])
     got = {r["order_id"]: r["outcome"] for r in h.merge_outcomes(hist, batch).collect()}
     assert got == {"A": "changed", "B": "unchanged", "C": "new"}
+
+
+def _values(df):
+    return sorted(str(tuple(r)) for r in df.collect())
+
+
+def test_late_loads_give_one_history_in_any_order(spark, tmp_path):
+    rng = random.Random(7)
+    rows = [
+        bronze_row(f"O{rng.randrange(6)}", "U", float(rng.randrange(3)), "2026-09-01", rng.choice(["pending", "completed"]),
+                   at=f"2026-09-{rng.randrange(1, 20):02d} 10:00:00", offset=i)
+        for i in range(80)
+    ]
+    versions = history(spark, [version("O1", "U", 5.0, "2026-09-01", "pending", "2026-09-04 10:00:00"), version("X", None, 1.0, None, "failed", "2026-09-04 10:00:00")])
+    results = []
+    for seed, loads in ((0, 1), (1, 4), (2, 7)):
+        random.Random(seed).shuffle(rows)
+        lake = Lake(spark, f"late_{uuid.uuid4().hex[:8]}", str(tmp_path / str(seed)))
+        silver_stream.begin_states(lake, versions)
+        for i in [*range(loads), 0]:  # the first load comes twice
+            silver_stream.add_states(lake, bronze(spark, rows[i::loads]), f"load-{i}")
+        merged = silver_stream.merged_history(lake)
+        assert h.history_integrity(merged).count() == 0
+        results.append(_values(merged))
+    assert results[0] == results[1] == results[2]
+
+
+def test_repair_leaves_nothing_to_repair(spark, data_root):
+    repaired = h.repaired_history(spark.read.parquet(f"{data_root}/odd/order_versions.parquet"))
+    assert h.history_integrity(repaired).count() == 0
+    assert _values(h.repaired_history(repaired)) == _values(repaired)
+
+
+def test_restoring_undoes_later_changes(spark):
+    before = [version("A", "U", 1.0, "2026-09-01", "pending", "2026-08-01 00:00:00")]
+    batch = cleanse.silver_batch(bronze(spark, [bronze_row("A", "U", 2.0, "2026-09-01", "failed"), bronze_row("B", "U", 3.0, "2026-09-01", "failed")]), "2026-08-20")
+    changed = h.scd2_merge(history(spark, before), batch, "2026-08-20")
+    assert changed.count() == 3
+    assert _values(h.restored_history(changed, "2026-08-10")) == _values(history(spark, before))
+
+
+def test_lost_and_outdated_orders_are_found(spark):
+    rows = [bronze_row(f"O{i}", "U", float(i), "2026-09-01", "pending", at=f"2026-09-0{1 + i} 10:00:00") for i in range(4)]
+    marks = spark.createDataFrame([("bronze_orders_kafka", ts("2026-09-03 10:00:00"))], "source_table string, last_processed_time timestamp")
+    versions = history(spark, [version("O0", "U", 0.0, "2026-09-01", "pending", "2026-09-02"), version("O1", "U", 9.0, "2026-09-01", "pending", "2026-09-02")])
+    gaps = audit.silver_gaps(bronze(spark, rows), versions, marks)
+    assert sorted((r.order_id, r.problem) for r in gaps.collect()) == [("O1", "differs"), ("O2", "missing")]

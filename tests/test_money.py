@@ -67,3 +67,11 @@ def test_huge_and_special_amounts_never_stop_a_sum(spark):
     assert got["b"] == (1e17, 1e17) and got["c"] == (1e300, 1e300)
     assert all(x != x for x in got["d"]) and got["e"] == (float("inf"),) * 2
     assert got["f"] == (0.3, 0.15)
+
+
+def test_means_of_very_large_totals_are_right_to_the_cent(spark):
+    # Totals of about 4e12 with an odd number of amounts, where a division of doubles is a cent off now and then.
+    for i in range(5):
+        cents = [400_000_000_000_000 // 7 + 13 * i + k for k in range(7)]
+        exact = (2 * sum(cents) + 7) // 14 / 100
+        assert _agg(spark, [c / 100 for c in cents], money_avg) == exact
