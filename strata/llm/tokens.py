@@ -54,12 +54,13 @@ class TextEncoder:
             ids = self.words[word] = array("I", [t.id for t in tokens]).tobytes()
         return ids
 
-    def _learn(self, parts: set[str]) -> None:
-        """Keep the ids of new parts."""
+    def _learn(self, parts: set[str], special: bool) -> None:
+        """Keep the ids of new parts, some of which may hold ``special`` tokens."""
+        self.tokenizer.encode_special_tokens = not special
         hard = []
         for part in parts:
             words = _SIMPLE.findall(part)
-            if sum(map(len, words)) == len(part) and not any(t in part for t in self.special):
+            if sum(map(len, words)) == len(part) and not (special and any(t in part for t in self.special)):
                 self.parts[part] = b"".join(map(self._word, words))
             else:
                 hard.append(part)
@@ -71,7 +72,7 @@ class TextEncoder:
         if len(self.parts) + len(self.words) > KEPT_PARTS:
             self.parts, self.words = {}, {}
         cut = [_CUT.split(t) if _UNEVEN.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for t in texts]
-        self._learn(set().union(*cut) - self.parts.keys())
+        self._learn(set().union(*cut) - self.parts.keys(), any(s in t for t in texts for s in self.special))
         return [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
 
 
