@@ -286,7 +286,7 @@ def run_suite(
     run_id = uuid.uuid4().hex
     results = evaluate_rules(rules, resolve, as_of).withColumn("run_id", F.lit(run_id))
     results.write.mode("append").partitionBy("run_id").option("mergeSchema", "true").parquet(results_path)
-    saved = results.sparkSession.read.parquet(results_path).filter(F.col("run_id") == run_id).drop("run_id")
+    saved = results.sparkSession.read.schema(results.schema).parquet(results_path).filter(F.col("run_id") == run_id).drop("run_id")
     if raise_on_failure:
         failed = [r["check_name"] for r in saved.filter(~F.col("passed")).select("check_name").collect()]
         if failed:
