@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -244,14 +245,28 @@ def test_every_shared_window_is_found(spark, docs, none):
     assert decontamination.clean_documents(docs, items.limit(0)).count() == docs.count()
 
 
-def test_scores_beat_a_unigram_model(spark, none):
+def test_scores_equal_a_plain_backoff_model(spark, none):
     rows = [(i, text(80, i % 9), i % 10 == 0) for i in range(200)] + [(None, None, False), (201, "", True), (202, "unseen words", True)]
-    got = {r["doc_id"]: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(5)
+    got = {r["doc_id"]: r for r in language_model.score_texts(docs).collect()}
     train = Counter(w for _, t, h in rows if not h for w in [*plain(t), None])
+    pairs = Counter(p for _, t, h in rows if not h for p in pairwise([None, *plain(t), None]))
     total, norm = sum(train.values()), np.log10(sum(train.values()) + 0.1 * (len(train) + 1))
+    once, twice = (sum(n == k for n in train.values()) for k in (1, 2))
+    discount = once / (once + 2 * twice) if once else 0.5
+    root = {w: (n - discount) / total for w, n in train.items()}
+    unknown = discount * len(train) / total
+    prior = language_model.PRIOR
+
+    def weight(state, word):
+        return (pairs[state, word] + prior * root.get(word, unknown)) / (train[state] + prior)
+
     for i, t, _ in rows:
         assert got[i]["train_tokens"] == total and got[i]["n_tokens"] == len(plain(t)) + 1
         assert np.isclose(got[i]["base_score"], sum(np.log10(train[w] + 0.1) - norm for w in [*plain(t), None]))
+        assert np.isclose(got[i]["score"], sum(np.log10(weight(a, b)) for a, b in pairwise([None, *plain(t), None])))
+    for state in [None, "unseen", *plain(rows[1][1])[:5]]:
+        assert np.isclose(sum(weight(state, w) for w in [*train, "unseen"]), 1)
     assert sum(got[i]["score"] - got[i]["base_score"] for i, _, h in rows if h) > 0
     assert language_model.score_texts(none.selectExpr("doc_id", "text", "false AS held_out")).count() == 0
 
