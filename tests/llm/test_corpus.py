@@ -246,7 +246,7 @@ def test_every_shared_window_is_found(spark, docs, none):
 
 
 def test_scores_equal_a_plain_backoff_model(spark, none):
-    rows = [(i, text(80, i % 9), i % 10 == 0) for i in range(200)] + [(None, None, False), (201, "", True), (202, "unseen words", True)]
+    rows = [(i, f"{text(40, i % 9)} rare{i % 40} {text(40, i % 7)}", i % 10 == 0) for i in range(200)] + [(None, None, False), (201, "", True), (202, "unseen words", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(5)
     got = {r["doc_id"]: r for r in language_model.score_texts(docs).collect()}
     train = Counter(w for _, t, h in rows if not h for w in [*plain(t), None])
@@ -258,14 +258,23 @@ def test_scores_equal_a_plain_backoff_model(spark, none):
     unknown = discount * len(train) / total
     prior = language_model.PRIOR
 
+    frequent = {w for w, n in train.items() if n >= total**0.5} | {None}
+    rare = Counter()
+    for (a, b), n in pairs.items():
+        rare[a] += n * (b not in frequent)
+
     def weight(state, word):
-        return (pairs[state, word] + prior * root.get(word, unknown)) / (train[state] + prior)
+        below = root.get(word, unknown)
+        if state not in frequent:
+            return below
+        return (pairs[state, word] * (word in frequent) + (rare[state] + prior) * below) / (train[state] + prior)
 
     for i, t, _ in rows:
         assert got[i]["train_tokens"] == total and got[i]["n_tokens"] == len(plain(t)) + 1
         assert np.isclose(got[i]["base_score"], sum(np.log10(train[w] + 0.1) - norm for w in [*plain(t), None]))
         assert np.isclose(got[i]["score"], sum(np.log10(weight(a, b)) for a, b in pairwise([None, *plain(t), None])))
-    for state in [None, "unseen", *plain(rows[1][1])[:5]]:
+    assert 1 < len(frequent) < len(train)
+    for state in [None, "unseen", *train]:
         assert np.isclose(sum(weight(state, w) for w in [*train, "unseen"]), 1)
     assert sum(got[i]["score"] - got[i]["base_score"] for i, _, h in rows if h) > 0
     assert language_model.score_texts(none.selectExpr("doc_id", "text", "false AS held_out")).count() == 0
