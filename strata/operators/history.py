@@ -199,15 +199,17 @@ def replay_daily_loads(
 
 
 # An order's state from a moment on, as one Bronze row or one stored version gives it.
+# Where Bronze rows have this column, the later row of one file or answer wins.
+ROW_NUMBER = "_row_number"
 STATE_COLUMNS = (*ORDER_KEY, "amount", "order_date", "status", "order_key", "starts_at", "preference")
 
 
 def bronze_states(valid: DataFrame) -> DataFrame:
     """States that valid Bronze rows give from their ingestion on."""
     # Later rows win as in ``dedup_latest``; any Bronze row wins over a stored version.
-    order = [F.col(c) if c in valid.columns else F.lit(None) for c in LATEST_ORDER]
-    types = ("timestamp", "long", "int", "timestamp")
-    names = ("ingested", "position", "part", "processed")
+    order = [F.col(c) if c in valid.columns else F.lit(None) for c in (*LATEST_ORDER, ROW_NUMBER)]
+    types = ("timestamp", "long", "int", "timestamp", "int")
+    names = ("ingested", "position", "part", "processed", "row")
     preference = F.struct(F.lit(True).alias("bronze"), *[c.cast(t).alias(n) for c, t, n in zip(order, types, names, strict=True)])
     return valid.withColumns(
         {"order_key": md5_key(*ORDER_KEY), "starts_at": F.col("_bronze_ingestion_time"), "preference": preference}
@@ -218,7 +220,7 @@ def version_states(history: DataFrame) -> DataFrame:
     """States that stored versions give from their start on, whatever their end and flag say."""
     preference = F.struct(
         F.lit(False).alias("bronze"), F.lit(None).cast("timestamp").alias("ingested"), F.lit(None).cast("long").alias("position"),
-        F.lit(None).cast("int").alias("part"), F.col("_silver_processing_time").alias("processed"),
+        F.lit(None).cast("int").alias("part"), F.col("_silver_processing_time").alias("processed"), F.lit(None).cast("int").alias("row"),
     )
     return history.withColumns({"starts_at": F.col("valid_from"), "preference": preference}).select(*STATE_COLUMNS)
 

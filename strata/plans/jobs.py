@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import audit, cleanse, health, history, marks, marts, quality
-from strata.plans import gold, silver
+from strata.plans import gold, layers, silver
 from strata.session import prepare, run_dir, shared_dir
 from strata.sources import api, files, kafka, tables
 from strata.sources.lake import Lake
@@ -645,3 +645,11 @@ def live_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = landing.read_topic(spark, path=f"{tables_dir}/order_messages.parquet")
     landing.drain(sales_stream.keep_hourly_sales(messages, store, f"{store.folder}/_checkpoints/sales"))
     return store.read(sales_stream.HOURLY)
+
+
+def raw_feeds_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All layers in one run from the raw feeds; the daily Gold table."""
+    store = lake(spark)
+    messages = landing.read_topic(spark, path=f"{tables_dir}/order_messages.parquet")
+    rules, limits = read_table(spark, tables_dir, "quality_rules"), read_table(spark, tables_dir, "freshness_slas")
+    return layers.run_layers(store, messages, _landing(spark, tables_dir), _responses(spark, tables_dir), rules, limits, _as_of(spark))

@@ -71,6 +71,7 @@ def current_orders(lake: Lake, initial: DataFrame) -> DataFrame:
     preference = F.struct(
         F.lit(False).alias("bronze"), F.col("valid_from").alias("ingested"), F.lit(None).cast("long").alias("position"),
         F.lit(None).cast("int").alias("part"), F.col("_silver_processing_time").alias("processed"),
+        F.lit(None).cast("int").alias("row"),
     )
     stored = history.current_rows(initial).select(*cleanse.ORDER_KEY, F.struct(F.lit(0).alias("source"), preference.alias("preference"), values.alias("values")).alias("state"))
     latest = arrived.union(stored).groupBy(*cleanse.ORDER_KEY).agg(F.max("state").alias("state"))
