@@ -2,32 +2,28 @@
 
 The automaton reads words. Its root has an arc for every word of the training
 texts, weighted by the word's count less a discount, and one arc for all unknown
-words, which takes what the discount sets free. A frequent word also has a state of
-its own, entered when the word is read, with an arc for each frequent word that
-follows it in training. All else takes the state's failure arc to the root, which
-weighs as much as those followers without an arc and ``PRIOR`` more, so that the
-probabilities of a state add up to one. A text is read once from left to right,
-carrying the state from word to word.
-
-A word is frequent if it makes up at least the square root of all tokens: two such
-words meet at least once even by chance, so their pairs say something. A larger
-corpus has more of them, but never more than that square root, which is little
-enough to give to every task (4 million words for 100 TB).
-
-Words and pairs themselves are never held in one place. Texts lie in blocks of about
-``BLOCK_BYTES``. A block asks for the counts of its own words and pairs, Spark adds
-them up by word and pair, and the block is answered where others have counts to add.
+words, which takes what the discount sets free. Every word also has a state of its
+own, entered when the word is read, with an arc for each word that follows it in
+training. Any other word takes the state's failure arc to the root. A failure arc
+weighs as much as ``PRIOR`` further occurrences of the state's word would, and the
+arcs of a state share the rest, so its probabilities add up to one. A text is read
+once from left to right, carrying the state from word to word.
+
+Words and pairs grow with the corpus and are never held in one place. Texts lie in
+blocks of about ``BLOCK_BYTES``. A block asks for its own words and pairs, each once,
+in ascending order of their keys and cut into ranges. Spark brings the same range of
+all blocks together, where the counts are added up. The answer to a block is its sums
+in the same order, so keys travel only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.staging import read_table, stage
@@ -39,7 +35,7 @@ BLOCK_BYTES = 8 << 20
 END = np.uint64(0)
 # Added to every count of the plain unigram score.
 ADDED = 0.1
-# How many followers of a word the root's probabilities are worth.
+# How many occurrences of a word the root's opinion of its followers is worth.
 PRIOR = 50.0
 
 # The lowest bit of a key tells pairs from words.
@@ -57,131 +53,104 @@ def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' words with ``END`` after each text's last, and where each text begins."""
+    """The texts' words with ``END`` after each text's last, and the number of these tokens in each text."""
     words = texts.words()
-    return np.insert(words.hashes & ~_PAIR, words.first[1:], END), words.first + np.arange(len(words.first))
+    return np.insert(words.hashes & ~_PAIR, words.first[1:], END), words.counts + 1
 
 
-def _training(batch: pa.RecordBatch, first: np.ndarray) -> np.ndarray:
-    return np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(first))
+def _pairs(word: np.ndarray) -> np.ndarray:
+    """The key of each token's pair with the token before. A text begins as if after an end."""
+    # Inverted, as 0 mixes to 0 and the pair of two ends would meet the end itself.
+    return mix(mix(~np.concatenate(([END], word[:-1]))) + word) | _PAIR
 
 
-@dataclass
-class Arcs:
-    """The tokens that are read in a frequent word's state. A text begins as if after an end."""
-
-    at: np.ndarray  # places of these tokens
-    frequent: np.ndarray  # whether each is itself frequent
-    own: np.ndarray  # key of the pair of state and token
-    other: np.ndarray  # key of the state with all its followers that are not frequent
-
-
-def _arcs(word: np.ndarray, states: np.ndarray) -> Arcs:
-    """``states`` has the frequent words, ascending, with ``END`` first."""
-    frequent = states[np.searchsorted(states, word, "right") - 1] == word
-    at = np.flatnonzero(np.concatenate(([True], frequent[:-1])))
-    # Inverted, as 0 mixes to 0 and the end's two kinds of key would meet.
-    state = mix(~np.concatenate(([END], word[:-1]))[at])
-    return Arcs(at, frequent[at], mix(state + word[at]) | _PAIR, state | _PAIR)
-
-
-def _keys(word: np.ndarray, training: np.ndarray, states: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The words, or with ``states`` the pairs, to ask for, and whether each is an occurrence in training."""
-    if states is None:
-        return word, training
-    arcs = _arcs(word, states)
-    trained = training[arcs.at]
-    return np.concatenate((arcs.own[arcs.frequent], arcs.other)), np.concatenate((trained[arcs.frequent], trained & ~arcs.frequent))
-
-
-def _asking(states: np.ndarray | None = None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every block's keys with their counts in its training texts, 0 where only held-out texts have them.
-
-    A block read by two tasks has some keys twice, which changes neither sums nor answers.
-    """
+def _asking(ranges: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every block's keys, ascending, with their counts in its training texts, 0 where only held-out texts have them."""
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
         block = None
 
         def flush() -> pa.RecordBatch:
-            keys, training = (np.concatenate(parts) for parts in zip(*waiting, strict=True))
-            different, where = np.unique(keys, return_inverse=True)
-            counts = np.bincount(where, training, minlength=len(different)).astype(np.int64)
-            return pa.record_batch({"block": np.full(len(different), block), "key": different.view(np.int64), "n": counts})
+            word, training = (np.concatenate(parts) for parts in zip(*waiting, strict=True))
+            keys, training = np.concatenate((word, _pairs(word))), np.tile(training, 2)
+            different = np.unique(keys)
+            trained, times = np.unique(keys[training], return_counts=True)
+            counts = np.zeros(len(different), np.uint32)
+            counts[np.searchsorted(different, trained)] = times
+            place = (different >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            used, first = np.unique(place, return_index=True)
+            cuts = list(zip(first, [*first[1:], len(different)], strict=True))
+            return pa.record_batch(
+                {
+                    "range": used.astype(np.int64),
+                    "block": np.full(len(used), block),
+                    "keys": pa.array([different[a:b].tobytes() for a, b in cuts], pa.binary()),
+                    "counts": pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary()),
+                }
+            )
 
         for batch, texts in text_slices(batches):
-            word, first = _tokens(texts)
-            training, blocks = _training(batch, first), batch.column("block").to_numpy()
+            word, n_tokens = _tokens(texts)
+            training, blocks = ~batch.column("held_out").to_numpy(zero_copy_only=False), batch.column("block").to_numpy()
             for now in np.unique(blocks):
                 if now != block and waiting:
                     yield flush()
                     waiting = []
                 # A block's texts are consecutive, and each ends with END, so its tokens can be read alone.
-                block, rows = now, np.repeat(blocks == now, np.diff(first))
-                waiting.append(_keys(word[rows], training[rows], states))
+                block, rows = now, blocks == now
+                waiting.append((word[np.repeat(rows, n_tokens)], np.repeat(training[rows], n_tokens[rows])))
         if waiting:
             yield flush()
 
     return ask
 
 
-def _all_counts(docs: pa.Table, answers: pa.Table, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The block's keys, ascending, with their counts in all training texts; those not listed have none."""
-    trained = [np.empty(0, np.uint64)]
-    for batch, texts in text_slices(docs.to_batches()):
-        word, first = _tokens(texts)
-        for kind in (None, states):
-            keys, training = _keys(word, _training(batch, first), kind)
-            trained.append(keys[training])
-    own, n_own = np.unique(np.concatenate(trained), return_counts=True)
-    answered, at = np.unique(answers.column("key").to_numpy().view(np.uint64), return_index=True)
-    alone = ~np.isin(own, answered, assume_unique=True)
-    keys = np.concatenate((own[alone], answered))
-    counts = np.concatenate((n_own[alone], answers.column("n").to_numpy()[at]))
-    order = np.argsort(keys)
-    return keys[order], counts[order]
-
-
-def _scorer(total: int, different: int, discount: float, states: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _add_up(asked: pa.Table) -> pa.Table:
+    """For each block the sums over all blocks of its keys in one range, and what the range adds to the figures of all words."""
+    asked = asked.sort_by("block")
+    keys, counts = (np.frombuffer(b"".join(asked.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.uint32)))
+    different, where = np.unique(keys, return_inverse=True)
+    sums = np.bincount(where, counts, minlength=len(different)).astype(np.int64)
+    blocks, first = np.unique(asked.column("block").to_numpy(), return_index=True)
+    ends = np.cumsum([len(x) // 8 for x in asked.column("keys").to_pylist()])
+    cuts = np.concatenate(([0], ends))[[*first, len(ends)]]
+    words = sums[different & _PAIR == 0]
+    figures = {"total": words.sum(), "different": (words > 0).sum(), "once": (words == 1).sum(), "twice": (words == 2).sum()}
+    return pa.table(
+        {
+            "block": blocks,
+            "range": np.full(len(blocks), asked.column("range")[0].as_py()),
+            # A block that two tasks read has asked twice; its keys are put together again.
+            "sums": pa.array([sums[np.unique(where[a:b])].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
+        }
+        | {name: np.concatenate(([n], np.zeros(len(blocks) - 1, np.int64))) for name, n in figures.items()}
+    )
+
+
+def _scorer(total: int, different: int, discount: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     norm = np.log10(total + ADDED * (different + 1))
     unknown = max(discount * different, ADDED) / max(total, 1)
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts = _all_counts(docs, answers, states)
-
-        def count(wanted: np.ndarray) -> np.ndarray:
-            if not len(keys):
-                return np.zeros(len(wanted), np.int64)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            return np.where(keys[at] == wanted, counts[at], 0)
-
-        parts = []
-        for batch, texts in text_slices(docs.to_batches()):
-            word, first = _tokens(texts)
-            c, arcs = count(word), _arcs(word, states)
-            path = np.where(c > 0, (c - discount) / max(total, 1), unknown)
-            before = np.concatenate((count(np.array([END])), c[:-1]))[arcs.at]
-            followed = np.where(arcs.frequent, count(arcs.own), 0)
-            path[arcs.at] = (followed + (count(arcs.other) + PRIOR) * path[arcs.at]) / (before + PRIOR)
-
-            def added(values: np.ndarray, first: np.ndarray = first) -> np.ndarray:
-                return np.add.reduceat(values, first[:-1])
-
-            parts.append(
-                pa.table(
-                    {
-                        "doc_id": batch.column("doc_id"),
-                        "held_out": batch.column("held_out"),
-                        "n_tokens": np.diff(first),
-                        "n_known": added((c > 0).astype(np.int64)),
-                        "train_tokens": np.full(len(batch), total),
-                        "base_score": added(np.log10(c + ADDED) - norm),
-                        "score": added(np.log10(path)),
-                    }
-                )
-            )
-        return pa.concat_tables(parts)
+        word, n_tokens = (np.concatenate(x) for x in zip(*(_tokens(t) for _, t in text_slices(docs.to_batches())), strict=True))
+        sums = np.frombuffer(b"".join(answers.sort_by("range").column("sums").to_pylist()), np.int64)
+        _, where = np.unique(np.concatenate((word, _pairs(word), [END])), return_inverse=True)
+        c, followed, ends = np.split(sums[where], [len(word), 2 * len(word)])
+        root = np.where(c > 0, (c - discount) / max(total, 1), unknown)
+        path = (followed + PRIOR * root) / (np.concatenate((ends, c[:-1])) + PRIOR)
+        first = np.cumsum(n_tokens) - n_tokens
+        return pa.table(
+            {
+                "doc_id": docs.column("doc_id"),
+                "held_out": docs.column("held_out"),
+                "n_tokens": n_tokens,
+                "n_known": np.add.reduceat((c > 0).astype(np.int64), first),
+                "train_tokens": np.full(len(docs), total),
+                "base_score": np.add.reduceat(np.log10(c + ADDED) - norm, first),
+                "score": np.add.reduceat(np.log10(path), first),
+            }
+        )
 
     return score
 
@@ -198,44 +167,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "text", "held_out").mapInArrow(_in_blocks, f"doc_id {id_type}, text string, held_out boolean, block long"),
         "text-blocks",
     )
-    counts = _answers(blocks, _asking(), "word-counts")
-    total, different, once, twice = (
-        counts.filter("first").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    # As many ranges as full blocks, so that a range has about as many keys as a block.
+    ranges = 1 + (blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    counts = stage(
+        blocks.select("text", "held_out", "block")
+        .mapInArrow(_asking(ranges), "range long, block long, keys binary, counts binary")
+        .groupBy("range")
+        .applyInArrow(_add_up, "block long, range long, sums binary, total long, different long, once long, twice long"),
+        "token-counts",
     )
-    total, discount = total or 0, once / (once + 2 * twice) if once else 0.5
-    frequent = counts.filter(F.col("first") & (F.col("n") >= total**0.5)).select("key").toPandas()["key"]
-    states = np.union1d(frequent.to_numpy(np.int64).view(np.uint64), np.array([END]))
-    counts = counts.filter("shared").union(_answers(blocks, _asking(states), "pair-counts").filter("shared"))
+    total, different, once, twice = (x or 0 for x in counts.agg(*(F.sum(c) for c in ("total", "different", "once", "twice"))).first())
+    discount = once / (once + 2 * twice) if once else 0.5
     return (
         blocks.groupBy("block")
-        .cogroup(counts.select("block", "key", "n").groupBy("block"))
+        .cogroup(counts.select("block", "range", "sums").groupBy("block"))
         .applyInArrow(
-            _scorer(total, different, discount, states),
+            _scorer(total, different, discount),
             f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )
 
 
-def _answers(blocks: DataFrame, ask: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], name: str) -> DataFrame:
-    """What blocks asked for with its count in all blocks.
-
-    ``first`` marks one row for each key seen in training, ``shared`` those that tell a block more than it knew.
-    """
-    same_key = Window.partitionBy("key")
-    summed = (
-        blocks.select("text", "held_out", "block")
-        .mapInArrow(ask, "block long, key long, n long")
-        .select(
-            "block",
-            "key",
-            F.sum("n").over(same_key).alias("n"),
-            (F.sum("n").over(same_key) > F.col("n")).alias("shared"),
-            (F.row_number().over(same_key.orderBy("block")) == 1).alias("first"),
-        )
-    )
-    return stage(summed.withColumn("first", F.expr("first AND n > 0")).filter("first OR shared"), name)
-
-
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's score, with one in ten documents held out of training by the checksum of its id."""
     docs = read_table(spark, tables_dir, "documents")

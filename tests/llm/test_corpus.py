@@ -258,28 +258,31 @@ def test_scores_equal_a_plain_backoff_model(spark, none):
     unknown = discount * len(train) / total
     prior = language_model.PRIOR
 
-    frequent = {w for w, n in train.items() if n >= total**0.5} | {None}
-    rare = Counter()
-    for (a, b), n in pairs.items():
-        rare[a] += n * (b not in frequent)
-
     def weight(state, word):
-        below = root.get(word, unknown)
-        if state not in frequent:
-            return below
-        return (pairs[state, word] * (word in frequent) + (rare[state] + prior) * below) / (train[state] + prior)
+        return (pairs[state, word] + prior * root.get(word, unknown)) / (train[state] + prior)
 
     for i, t, _ in rows:
         assert got[i]["train_tokens"] == total and got[i]["n_tokens"] == len(plain(t)) + 1
         assert np.isclose(got[i]["base_score"], sum(np.log10(train[w] + 0.1) - norm for w in [*plain(t), None]))
         assert np.isclose(got[i]["score"], sum(np.log10(weight(a, b)) for a, b in pairwise([None, *plain(t), None])))
-    assert 1 < len(frequent) < len(train)
+    # A rare word has a state too, which tells what follows it.
+    rare = [p for p in pairs if p[0] and p[0].startswith("rare")]
+    assert rare and all(train[a] < total**0.5 and weight(a, b) > root[b] for a, b in rare)
     for state in [None, "unseen", *train]:
         assert np.isclose(sum(weight(state, w) for w in [*train, "unseen"]), 1)
     assert sum(got[i]["score"] - got[i]["base_score"] for i, _, h in rows if h) > 0
     assert language_model.score_texts(none.selectExpr("doc_id", "text", "false AS held_out")).count() == 0
 
 
+def test_scores_do_not_depend_on_ranges(docs, monkeypatch):
+    texts = docs.selectExpr("doc_id", "text", "doc_id % 5 <=> 0 AS held_out")
+    want, got = [], []
+    for block_bytes, rows in ((1 << 30, want), (100, got)):
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+        rows += sorted(language_model.score_texts(texts.repartition(3)).collect(), key=str)
+    assert len(want) == docs.count() and got == want
+
+
 def test_pipeline_keeps_the_columns(spark, docs):
     items = spark.createDataFrame([(1, text(30, 11))], "item_id long, text string")
     out = docs
