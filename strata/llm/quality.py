@@ -1,203 +1,267 @@
 """Quality rules: short or repetitive texts, and texts whose letters read unlike their language.
 
-A model of three successive symbols is counted over the different texts of each
-language, however many copies they have, and smoothed by modified Kneser-Ney. Its perplexity is high for noise
-and low for monotonous text. A document is rejected outside the band that its
-language's own texts set.
-
-Symbols are 64 classes of bytes, so a language's model has at most 64 ** 3
-entries, and the models of ``LANGUAGES`` languages and of all others together fit
-on the driver and in each task whatever the size of the corpus.
+A model of three successive characters is counted over the different texts of each
+language, however many copies they have, and smoothed by modified Kneser-Ney. Its
+perplexity is high for noise and low for monotonous text. A document is rejected
+outside the band that its language's own texts set. Texts without a language are
+taken as a language of their own.
+
+Trigrams grow with the corpus and its alphabets, so Spark counts and smooths them as
+tables. Every task gets the most frequent ones, at most ``COMMON``, as an array sorted
+by their hashes. The others that a text contains are looked up by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from strata.llm.bitsets import among, bit_set
-from strata.llm.staging import read_table
+from strata.llm.staging import read_table, stage
 from strata.llm.words import AS_IS, NEW_LINE, SPACE, Texts, mix, text_slices
 
-SYMBOLS = 64
-# The most frequent languages get a model each; the others share one.
-LANGUAGES = 32
-OTHERS = "other languages"
+# Trigrams are counted in parts of about this many bytes of text.
+PART_BYTES = 8 << 20
+# The most trigrams that every task gets, in 8 MB.
+COMMON = 1 << 19
+# Successive characters are put together in one number, which has room for three of any code point.
+CHARACTER_BITS = 21
 
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 # Half the width of a band, in distances from the median to the upper or lower quartile.
 BAND = 5.0
-# Quartiles closer than this (in bits a symbol) are taken to be this far apart.
+# Quartiles closer than this (in bits a character) are taken to be this far apart.
 LEAST_SPREAD = 0.02
 
 SYMBOL_SIGNS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 
-
-def _symbol_classes() -> np.ndarray:
-    """Letters in either case, white space, digits, marks, signs one by one, and bytes beyond ASCII by their low bits."""
-    classes = np.full(256, 30)
-    classes[SPACE] = 0
-    for i in range(26):
-        classes[[65 + i, 97 + i]] = i + 1
-    classes[48:58] = 27
-    classes[[ord(c) for c in ".,;:!?"]] = 28
-    classes[[ord(c) for c in "\"'()[]-"]] = 29
-    classes[128:] = 32 + np.arange(128) % 16
-    classes[SYMBOL_SIGNS] = 48 + np.arange(SYMBOL_SIGNS.sum())
-    return classes.astype(np.int32)
-
-
-CLASSES = _symbol_classes()
-
-
-def symbol_runs(texts: Texts) -> np.ndarray:
-    """For every byte, the number of the three symbols that end there; a text begins after white space."""
-    now = CLASSES[texts.data]
-    before, earlier = np.zeros_like(now), np.zeros_like(now)
+# The bits of a character's first byte that belong to its code point.
+_LEADING = np.array([0x7F] * 192 + [0x1F] * 32 + [0x0F] * 16 + [0x07] * 16)
+
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_MEASURES = StructType(
+    [StructField(name, LongType()) for name in ("row", "language", "key", "n_characters", *_COUNTS)]
+    + [StructField("base_failed", BooleanType()), StructField("bits", DoubleType()), StructField("rare", ArrayType(LongType()))]
+)
+
+
+def text_trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """For every character the three that end there, and the number of characters of each text. A text begins after white space."""
+    begins = texts.data & 0xC0 != 0x80
+    at, lengths = np.flatnonzero(begins), texts.per_text(begins)
+    now, n_bytes = texts.data[at] & _LEADING[texts.data[at]], np.diff(at, append=len(texts.data))
+    for k in range(1, 4):
+        longer = np.flatnonzero(n_bytes > k)
+        now[longer] = now[longer] << 6 | texts.data[at[longer] + k] & 0x3F
+    before, earlier = np.full_like(now, 0x20), np.full_like(now, 0x20)
     before[1:], earlier[2:] = now[:-1], now[:-2]
-    first = texts.bounds[:-1][np.diff(texts.bounds) > 0]
-    before[first] = earlier[first] = 0
-    second = first + 1
-    earlier[second[second < len(now)]] = 0
-    return (earlier * SYMBOLS + before) * SYMBOLS + now
+    first = (np.cumsum(lengths) - lengths)[lengths > 0]
+    before[first] = earlier[first] = 0x20
+    earlier[first[lengths[lengths > 0] > 1] + 1] = 0x20
+    return (earlier << CHARACTER_BITS | before) << CHARACTER_BITS | now, lengths
+
+
+def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each language's different trigrams with their counts, in parts."""
+    waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    size = 0
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for language, parts in waiting.items():
+            trigrams, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+            different, where = np.unique(trigrams, return_inverse=True)
+            counts = np.bincount(where, n, minlength=len(different)).astype(np.int64)
+            yield pa.record_batch({"language": np.full(len(different), language), "run": different, "n": counts})
+
+    for batch, texts in text_slices(batches):
+        trigrams, lengths = text_trigrams(texts)
+        languages = batch.column("quality_language").to_numpy()
+        for language in np.unique(languages).tolist():
+            own = np.repeat(languages == language, lengths)
+            waiting.setdefault(language, []).append(np.unique(trigrams[own], return_counts=True))
+        size += len(texts.data)
+        if size >= PART_BYTES:
+            yield from flush()
+            waiting, size = {}, 0
+    yield from flush()
+
+
+def _smoothed(counts: DataFrame, length: int, lower: DataFrame | None) -> DataFrame:
+    """The probability ``p`` of the last character of each run after the others.
+
+    ``counts`` has runs of ``length`` characters (language, run, n), ``lower`` the
+    probabilities of the runs without their first. What modified Kneser-Ney takes off
+    counts of 1, 2 and 3 or more is shared out as ``lower`` says, or else evenly.
+    """
+    n1, n2, n3, n4 = (F.greatest(F.lit(1), F.count_if(F.col("n") == k)) for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    steps = ((1 - 2 * y * n2 / n1, 0.9), (2 - 3 * y * n3 / n2, 1.8), (3 - 4 * y * n4 / n3, 2.7))
+    discounts = counts.groupBy("language").agg(F.array(*(F.least(F.greatest(x, F.lit(0.1)), F.lit(most)) for x, most in steps)).alias("discounts"))
+    after_same = Window.partitionBy("language", F.shiftright("run", CHARACTER_BITS))
+    runs = (
+        counts.join(discounts, "language")
+        .withColumn("off", F.element_at("discounts", F.least("n", F.lit(3)).cast("int")))
+        .withColumn("total", F.sum("n").over(after_same))
+        .withColumn("free", F.sum("off").over(after_same))
+    )
+    if lower is None:
+        runs = runs.withColumn("below", 1 / F.count("*").over(after_same))
+    else:
+        shorter = lower.select("language", F.col("run").alias("shorter"), F.col("p").alias("below"))
+        runs = runs.withColumn("shorter", _without_first(length)).join(shorter, ["language", "shorter"])
+    return runs.select("language", "run", "n", F.expr("(n - off + free * below) / total").alias("p"))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What modified Kneser-Ney takes off counts of 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    return np.array([0.0, *np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.9, 1.8, 2.7])])
+def _without_first(length: int) -> Column:
+    return F.col("run").bitwiseAND(2 ** (CHARACTER_BITS * (length - 1)) - 1)
 
 
-@dataclass
-class SymbolModel:
-    """Seen runs as a sorted array of numbers with their log2 probabilities; the rest backs off."""
-
-    runs: np.ndarray
-    log_p: np.ndarray
-    backoff: np.ndarray  # by context of two symbols
-    lower: np.ndarray  # of a symbol after one other
-
-    def table(self) -> np.ndarray:
-        """The log2 probability of every run, as 64 ** 3 numbers."""
-        full = self.backoff.reshape(SYMBOLS, SYMBOLS, 1) + self.lower.reshape(1, SYMBOLS, SYMBOLS)
-        full = full.astype(np.float32).reshape(-1)
-        full[self.runs] = self.log_p
-        return full
-
-
-def kneser_ney(runs: np.ndarray, counts: np.ndarray) -> SymbolModel:
-    """The smoothed model of runs, given sorted, and their counts."""
-    full = np.zeros(SYMBOLS**3, np.int64)
-    full[runs] = counts
-
-    def smoothed(counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By context (rows) and symbol; and the weight of ``lower`` in each context."""
-        off = _discounts(counts)[np.minimum(counts, 3)]
-        total = counts.sum(-1, keepdims=True)
-        weight = np.where(total > 0, off.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        return (counts - off) / np.maximum(total, 1) + weight * lower, weight
-
-    cube = full.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    pairs = (cube > 0).sum(0)
-    single, _ = smoothed((pairs > 0).sum(0), np.full(SYMBOLS, 1 / SYMBOLS))
-    double, _ = smoothed(pairs, single)
-    triple, weight = smoothed(cube, double)
-    return SymbolModel(runs, np.log2(triple.reshape(-1)[runs]).astype(np.float32), np.log2(weight[..., 0]), np.log2(double))
-
-
-def _by_language(batch: pa.RecordBatch, known: Iterable[str]) -> list[str]:
-    known = set(known)
-    return [x if x in known else OTHERS for x in batch.column("lang").to_pylist()]
-
-
-def _count_runs(languages: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
-        for batch, texts in text_slices(batches):
-            runs, names = symbol_runs(texts), np.array(_by_language(batch, languages))
-            for name in set(names.tolist()):
-                own = np.repeat(names == name, np.diff(texts.bounds))
-                sums[name] = sums.get(name, 0) + np.bincount(runs[own], minlength=SYMBOLS**3)
-        for name, counts in sums.items():
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"language": pa.array([name] * len(seen), pa.string()), "run": seen, "n": counts[seen]})
-
-    return count
-
-
-def _bits(batch: pa.RecordBatch, texts: Texts, tables: dict[str, np.ndarray]) -> np.ndarray:
-    """Bits a symbol for each text; 0 for an empty one."""
-    runs, names, lengths = symbol_runs(texts), np.array(_by_language(batch, tables)), np.diff(texts.bounds)
-    cost = np.zeros(len(runs))
-    for name in set(names.tolist()):
-        own = np.repeat(names == name, lengths)
-        cost[own] = tables[name][runs[own]]
-    return -np.diff(np.concatenate(([0.0], np.cumsum(cost)))[texts.bounds]) / np.maximum(lengths, 1)
+def kneser_ney(trigrams: DataFrame) -> DataFrame:
+    """The probability ``p`` of each trigram's last character, from counts (language, run, n).
+
+    Shorter runs count the different characters before them.
+    """
+    pairs = trigrams.groupBy("language", _without_first(3).alias("run")).agg(F.count("*").alias("n"))
+    single = pairs.groupBy("language", _without_first(2).alias("run")).agg(F.count("*").alias("n"))
+    return _smoothed(trigrams, 3, _smoothed(pairs, 2, _smoothed(single, 1, None)))
 
 
 @dataclass
 class QualityModel:
-    symbols: dict[str, SymbolModel]
-    bands: dict[str, tuple[float, float]]
-
-    def tables(self) -> dict[str, np.ndarray]:
-        return {OTHERS: np.zeros(SYMBOLS**3, np.float32)} | {k: m.table() for k, m in self.symbols.items()}
+    """``trigrams`` has each language's probabilities, ``measured`` the documents with their counts in a column ``quality``."""
+
+    trigrams: DataFrame
+    measured: DataFrame
+    bands: dict[int, tuple[float, float]]  # by hash of the language
+
+    def judged(self) -> DataFrame:
+        """``measured`` with a column ``quality_kept``."""
+        rows = [(language, *band) for language, band in self.bands.items()]
+        bands = self.measured.sparkSession.createDataFrame(rows, "quality_language long, quality_low double, quality_high double")
+        inside = F.col("quality.bits").between(F.col("quality_low"), F.col("quality_high"))
+        return (
+            self.measured.join(bands, F.col("quality.language") == F.col("quality_language"), "left")
+            .withColumn("quality_kept", ~F.col("quality.base_failed") & F.coalesce(inside, F.lit(False)))
+            .drop("quality_language", "quality_low", "quality_high")
+        )
 
 
 def _chosen(batches: Iterable[pa.RecordBatch], keys: np.ndarray, inside: bool) -> Iterator[pa.RecordBatch]:
     """The rows whose key may be in the set ``keys``, or those whose key is not."""
     for batch in batches:
-        yield batch.filter(pa.array(among(batch.column("key").to_numpy().view(np.uint64), keys) == inside))
+        yield batch.filter(pa.array(among(batch.column("quality_key").to_numpy().view(np.uint64), keys) == inside))
 
 
-def fit_quality(docs: DataFrame) -> QualityModel:
-    """Count the models over the different texts of ``docs`` (text, lang), then take each language's band from them.
+def fit_quality(docs: DataFrame, columns: list[str] | None = None) -> QualityModel:
+    """Count the trigrams of the different texts of ``docs`` (text, lang), measure all texts by them, and take each language's band.
 
-    Only texts that have copies are shuffled, to count each once.
+    ``columns`` are those of ``docs`` to keep beside the measures, by default all. Only
+    texts that have copies are shuffled to count each once.
     """
-    docs = docs.select("text", "lang", F.xxhash64("lang", "text").alias("key"))
-    top = docs.filter("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    languages = [r["lang"] for r in top.collect()]
-    repeated = docs.sparkSession.sparkContext.broadcast(bit_set(docs.groupBy("key").count().filter("count > 1"), "key"))
-    count, columns = _count_runs(languages), "language string, run long, n long"
-    copied = docs.mapInArrow(lambda batches: _chosen(batches, repeated.value, True), docs.schema).dropDuplicates(["key"])
-    counts = (
-        docs.mapInArrow(lambda batches: count(_chosen(batches, repeated.value, False)), columns)
-        .union(copied.mapInArrow(count, columns))
+    columns = columns or docs.columns
+    docs = docs.select("*", F.xxhash64("lang").alias("quality_language"), F.xxhash64("lang", "text").alias("quality_key"))
+    texts, broadcast = docs.select("text", "quality_language", "quality_key"), docs.sparkSession.sparkContext.broadcast
+    repeated = broadcast(bit_set(texts.groupBy("quality_key").count().filter("count > 1"), "quality_key"))
+    counted = "language long, run long, n long"
+    copied = texts.mapInArrow(lambda batches: _chosen(batches, repeated.value, True), texts.schema).dropDuplicates(["quality_key"])
+    counts = stage(
+        texts.mapInArrow(lambda batches: _count_trigrams(_chosen(batches, repeated.value, False)), counted)
+        .union(copied.mapInArrow(_count_trigrams, counted))
         .groupBy("language", "run")
-        .agg(F.sum("n").alias("n"))
-        .toPandas()
-        .sort_values("run")
+        .agg(F.sum("n").alias("n")),
+        "trigram-counts",
     )
-    model = QualityModel({k: kneser_ney(x["run"].to_numpy(), x["n"].to_numpy()) for k, x in counts.groupby("language")}, {})
-
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = model.tables()
-        for batch, texts in text_slices(batches):
-            long_enough = texts.words().counts >= LEAST_WORDS
-            yield pa.record_batch(
-                {"language": _by_language(batch, tables), "bits": _bits(batch, texts, tables), "key": batch.column("key")}
-            ).filter(pa.array(long_enough))
-
+    trigrams = stage(kneser_ney(counts), "trigrams")
+    common = broadcast(_common(trigrams))
+    measured = stage(
+        docs.mapInArrow(
+            lambda batches: _measure(batches, columns, *common.value), StructType([*docs.select(columns).schema, StructField("quality", _MEASURES)])
+        ),
+        "quality-measures",
+    )
+    measured = _with_rare(measured, trigrams)
+    bands = {}
     for language, (low, middle, high) in (
-        docs.mapInArrow(measure, "language string, bits double, key long")
+        measured.select("quality.*")
+        .filter(F.col("n_words") >= LEAST_WORDS)
         .dropDuplicates(["key"])
         .groupBy("language")
         .agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000))
         .collect()
     ):
-        model.bands[language] = (
+        bands[language] = (
             middle - BAND * max(middle - low, LEAST_SPREAD),
             middle + BAND * max(high - middle, LEAST_SPREAD),
         )
-    return model
+    return QualityModel(trigrams, measured, bands)
+
+
+def _common(trigrams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes, ascending, of the most frequent trigrams, and the bits that each costs."""
+    digits = F.length(F.bin("n"))
+    least, room = 65, COMMON
+    for n_digits, count in trigrams.groupBy(digits.alias("digits")).count().orderBy(F.desc("digits")).collect():
+        room -= count
+        if room < 0:
+            break
+        least = n_digits
+    found = trigrams.filter(digits >= least).select("language", "run", "p").toPandas()
+    hashes = _hashes(found["run"].to_numpy(np.int64), found["language"].to_numpy(np.int64))
+    order = np.argsort(hashes)
+    return hashes[order], -np.log2(found["p"].to_numpy(float)[order])
+
+
+def _measure(batches: Iterable[pa.RecordBatch], columns: list[str], hashes: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows with their counts, the bits of their common trigrams together, and all others in ``rare``."""
+    row = TaskContext.get().partitionId() << 40
+    # The last place stands for all that are not common.
+    hashes, bits = np.append(hashes, np.uint64(2**64 - 1)), np.append(bits, 0.0)
+    for batch, texts in text_slices(batches):
+        trigrams, lengths = text_trigrams(texts)
+        language = batch.column("quality_language").to_numpy()
+        wanted = _hashes(trigrams, np.repeat(language, lengths))
+        at = np.searchsorted(hashes[:-1], wanted)
+        rare = (hashes[at] != wanted) | (at == len(hashes) - 1)
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        measures = {
+            "row": row + np.arange(len(batch)),
+            "language": language,
+            "key": batch.column("quality_key"),
+            "n_characters": lengths,
+            **_counts(texts),
+            "bits": np.diff(np.concatenate(([0.0], np.cumsum(np.where(rare, 0.0, bits[at]))))[ends]),
+            "rare": pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(rare)))[ends].astype(np.int32), trigrams[rare]),
+        }
+        row += len(batch)
+        yield batch.select(columns).append_column("quality", pa.record_batch(measures).to_struct_array())
+
+
+def _with_rare(measured: DataFrame, trigrams: DataFrame) -> DataFrame:
+    """``measured`` with the bits of all trigrams, as a mean over the characters. Only rows with rare ones are joined."""
+    has_rare = F.size("quality.rare") > 0
+    rare = (
+        measured.filter(has_rare)
+        .select(F.col("quality.row").alias("quality_row"), F.col("quality.language").alias("language"), F.explode("quality.rare").alias("run"))
+        .join(trigrams, ["language", "run"])
+        .groupBy("quality_row")
+        .agg(F.sum(-F.log2("p")).alias("quality_more"))
+    )
+    joined = measured.filter(has_rare).join(rare, F.col("quality.row") == F.col("quality_row")).drop("quality_row")
+    rows = measured.filter(~has_rare).withColumn("quality_more", F.lit(0.0)).unionByName(joined)
+    mean = (F.col("quality.bits") + F.col("quality_more")) / F.greatest(F.col("quality.n_characters"), F.lit(1))
+    return rows.withColumn("quality", F.col("quality").withField("bits", mean).dropFields("rare")).drop("quality_more")
+
+
+def _hashes(trigrams: np.ndarray, language: np.ndarray) -> np.ndarray:
+    return mix(trigrams.view(np.uint64) + mix(language.view(np.uint64)))
 
 
 def _repeats(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -206,7 +270,7 @@ def _repeats(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return times[where] > 1
 
 
-def _rules(batch: pa.RecordBatch, texts: Texts, model: QualityModel, tables: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _counts(texts: Texts) -> dict[str, np.ndarray]:
     words = texts.words(SPACE, AS_IS)
     n = words.counts
     in_word = ~SPACE[texts.data]
@@ -225,8 +289,6 @@ def _rules(batch: pa.RecordBatch, texts: Texts, model: QualityModel, tables: dic
 
     n_repeat = np.bincount(words.text_of[repeated[: len(words.starts)]], minlength=len(n))
     failed = (n < LEAST_WORDS) | (n_repeat > MOST_REPEATED * n)
-    bits = _bits(batch, texts, tables)
-    low, high = np.array([model.bands.get(x, (0.0, np.inf)) for x in _by_language(batch, tables)]).reshape(-1, 2).T
     return {
         "n_words": n,
         "word_chars": texts.per_text(in_word & (texts.data & 0xC0 != 0x80)),
@@ -234,35 +296,20 @@ def _rules(batch: pa.RecordBatch, texts: Texts, model: QualityModel, tables: dic
         "n_dup_lines": np.bincount(owner, minlength=len(n)) - different,
         "n_repeat_words": n_repeat,
         "base_failed": failed,
-        "kept": ~failed & (bits >= low) & (bits <= high),
-        "perplexity": np.exp2(bits),
     }
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns. Null and empty texts do not pass."""
-    model = fit_quality(docs)
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = model.tables()
-        for batch, texts in text_slices(batches):
-            yield batch.filter(pa.array(_rules(batch, texts, model, tables)["kept"]))
+    """The rows of ``docs`` that pass, with all their columns, whose names must not begin with ``quality``.
 
-    return docs.mapInArrow(keep, docs.schema)
+    Null and empty texts do not pass. An empty table gives no rows.
+    """
+    return fit_quality(docs).judged().filter("quality_kept").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts, rule results and perplexity."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    model = fit_quality(docs)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = model.tables()
-        for batch, texts in text_slices(batches):
-            yield pa.record_batch({"doc_id": batch.column("doc_id")} | _rules(batch, texts, model, tables))
-
-    return docs.mapInArrow(
-        score,
-        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-        " base_failed boolean, kept boolean, perplexity double",
-    )
+    counts = [f"quality.{name}" for name in (*_COUNTS, "base_failed")]
+    perplexity = F.pow(F.lit(2.0), F.col("quality.bits")).alias("perplexity")
+    return fit_quality(docs, ["doc_id"]).judged().select("doc_id", *counts, F.col("quality_kept").alias("kept"), perplexity)

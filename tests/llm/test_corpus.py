@@ -106,13 +106,57 @@ def test_packing_respects_every_room(docs, none):
     assert all(sum(n * n for n, s in zip([1] * 6 + [5, 5, 7], sequence, strict=True) if s == k) <= 60 for k in set(sequence))
 
 
+def plain_kneser_ney(texts):
+    """For each language the chance of a trigram's last character, and the trigrams of its texts."""
+
+    def model(runs):
+        levels = {3: Counter(runs)}
+        for k in (2, 1):
+            levels[k] = Counter(run[1:] for run in levels[k + 1])
+        off = {}
+        for k, level in levels.items():
+            n = [0] + [max(1, sum(c == i for c in level.values())) for i in (1, 2, 3, 4)]
+            y = n[1] / (n[1] + 2 * n[2])
+            off[k] = [0, *(min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.1), 0.9 * i) for i in (1, 2, 3))]
+        after = {}
+        for level in levels.values():
+            for run, n in level.items():
+                after.setdefault(run[:-1] if len(run) > 1 else "", []).append((len(run), n))
+
+        def chance(run):
+            if not run:
+                return 1 / len(levels[1])
+            k, same = len(run), after.get(run[:-1], [])
+            if not same:
+                return chance(run[1:])
+            n = levels[k][run]
+            free = sum(off[k][min(c, 3)] for _, c in same)
+            return (n - off[k][min(n, 3)] + free * chance(run[1:])) / sum(c for _, c in same)
+
+        return chance
+
+    seen = {}
+    for lang, t in texts:
+        padded = "  " + (t or "")
+        seen.setdefault(lang, []).extend(padded[i : i + 3] for i in range(len(padded) - 2))
+    return {lang: model(runs) for lang, runs in seen.items()}, {lang: set(runs) for lang, runs in seen.items()}
+
+
 def test_quality_counts(docs, none):
     texts = [r["text"] for r in docs.collect()]
     tables = quality.fit_quality(docs)
     assert quality.fit_quality(none).bands == {}
     kept = [r["text"] for r in quality.kept_documents(docs).collect()]
     assert text(400, 3) in kept and "again and again " * 60 not in kept and None not in kept
-    assert all(np.isclose((2 ** t.astype(float)).reshape(-1, 64).sum(1), 1, atol=1e-3).all() for t in (m.table() for m in tables.symbols.values()))
+    chances, seen = plain_kneser_ney({(r["lang"], r["text"]) for r in docs.collect()})
+    got = {(r["language"], r["run"]): r["p"] for r in tables.trigrams.collect()}
+    language = {r["lang"]: r["h"] for r in docs.select("lang", F.xxhash64("lang").alias("h")).distinct().collect()}
+    for lang, chance in chances.items():
+        for run in seen[lang]:
+            assert np.isclose(got.pop((language[lang], sum(ord(c) << 21 * k for k, c in enumerate(reversed(run))))), chance(run))
+        signs = {run[-1] for run in seen[lang]}
+        assert all(np.isclose(sum(chance(before + c) for c in signs), 1) for before in {run[:2] for run in seen[lang]})
+    assert not got
     assert len(kept) <= len(texts)
 
 
@@ -123,6 +167,27 @@ def test_copies_do_not_set_the_band_of_a_language(spark):
     assert set(others) <= {r["text"] for r in quality.kept_documents(docs).collect()}
 
 
+def test_rare_trigrams_count_like_common_ones(docs, monkeypatch):
+    bits = []
+    for common in (1 << 19, 40, 0):
+        monkeypatch.setattr(quality, "COMMON", common)
+        rows = quality.fit_quality(docs).measured.select("text", "quality.bits").collect()
+        bits.append([r["bits"] for r in sorted(rows, key=lambda r: (r["text"] or "", r["bits"]))])
+    assert len(bits[0]) == docs.count() and np.allclose(bits[0], bits[1]) and np.allclose(bits[0], bits[2])
+
+
+def test_rare_languages_have_models_of_their_own(spark):
+    def spelt(t, shift):
+        return "".join(chr((ord(c) - 97 + shift) % 26 + 97 if shift < 26 else 0x400 + 32 * (shift - 26) + ord(c) - 97) if c != " " else c for c in t)
+
+    rows = [(spelt(text(120 + i, 50 * k + i), k), f"l{k}") for k in range(40) for i in range(40 if k else 10)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    kept = Counter(r["lang"] for r in quality.kept_documents(docs).collect())
+    assert len(kept) == 40 and kept["l0"] == 10
+    accents = spark.createDataFrame([("\u0101\u0111", "x"), ("\u0111\u0101", "x")], "text string, lang string")
+    assert quality.fit_quality(accents).trigrams.count() == 4
+
+
 def test_secrets_are_found_and_masked(docs, none):
     cut = credentials.text_likeness_cut(docs)
     row = docs.filter("doc_id = 15").select("text", credentials.secret_spans(F.col("text"), cut).alias("s")).first()
